@@ -31,6 +31,8 @@ def _norm(v, digits):
         return round(v, digits)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
