@@ -256,3 +256,32 @@ def var_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole comparison per court: align and fill the top five series, fit the five
     variants on training months, forecast 24 months and rank them by criteria and errors."""
     return model_leaderboard(spark, data_dir)
+
+
+# ---------------------------------------------------------------- regression and export
+
+def subset_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subset of a court's five VAR series as predictors of its monthly total, ranked by R squared."""
+    from panelcast.operators import regression as rg
+    from panelcast.plans.feeds import totals_panel
+    chosen = var_series(spark, data_dir)
+    cells = month_panel(spark, data_dir).join(chosen, ["court_id", "series"])
+    wide = (cells.groupBy("court_id", "ds")
+            .agg(F.array_sort(F.collect_list(F.struct("s_idx", "series", "value"))).alias("cells"))
+            .where(F.size("cells") == K)
+            .select("court_id", "ds", F.col("cells.series").alias("names"), F.col("cells.value").alias("x")))
+    target = totals_panel(spark, data_dir).select("court_id", "ds", F.col("value").alias("y"))
+    joined = wide.join(target, ["court_id", "ds"])
+    return rg.subset_fits(rg.moments(joined, K), K)
+
+
+def write_history_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write history with forecast as space-separated quoted text files, read them back and check them."""
+    from panelcast.session import work_dir
+    from panelcast.sources import text
+    rows = history_with_forecast(spark, data_dir)
+    path = out_dir or work_dir(spark, "history_forecast")
+    text.write_table(rows, path)
+    back = text.read_table(spark, path, rows.schema)
+    text.assert_same_rows(rows, back)
+    return back
