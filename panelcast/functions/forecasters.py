@@ -163,20 +163,47 @@ def choose_d(y, max_d: int = 2) -> int:
 
 
 def _arma_resid(w, ar, ma, mean):
-    z = w - mean
+    """Conditional residuals of an ARMA model; the AR part is vectorized, the MA part recursive."""
+    z = np.asarray(w, dtype=float) - mean
     n = len(z)
     p, q = len(ar), len(ma)
+    u = z.copy()
+    for i in range(p):
+        u[i + 1:] -= ar[i] * z[: n - i - 1]
+    if q == 0:
+        return u[p:]
     e = np.zeros(n)
+    ma_rev = np.asarray(ma, dtype=float)
     for t in range(n):
-        v = z[t]
-        for i in range(p):
-            if t - 1 - i >= 0:
-                v -= ar[i] * z[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                v -= ma[j] * e[t - 1 - j]
+        v = u[t]
+        for j in range(min(q, t)):
+            v -= ma_rev[j] * e[t - 1 - j]
         e[t] = v
-    return e[max(p, 0):]
+    return e[p:]
+
+
+def hannan_rissanen(w, p, q, with_mean):
+    """Closed-form ARMA starting values: a long autoregression's residuals stand in for the
+    innovations, then one least-squares regression on lagged values and lagged residuals."""
+    z = np.asarray(w, dtype=float)
+    mean = float(np.mean(z)) if with_mean else 0.0
+    z = z - mean
+    n = len(z)
+    if q == 0 and p == 0:
+        return np.zeros(0), np.zeros(0), mean
+    long_p = min(max(p + q, int(10 * math.log10(max(n, 10)))), n // 3)
+    e = np.zeros(n)
+    if q > 0 and long_p >= 1:
+        x = np.column_stack([z[long_p - i:n - i] for i in range(1, long_p + 1)])
+        fit = ols(x, z[long_p:])
+        if fit is not None:
+            e[long_p:] = z[long_p:] - x @ fit[0]
+    start = max(p, q) + (long_p if q > 0 else 0)
+    cols = [z[start - i:n - i] for i in range(1, p + 1)] + [e[start - j:n - j] for j in range(1, q + 1)]
+    fit = ols(np.column_stack(cols), z[start:]) if cols and n - start > p + q + 1 else None
+    if fit is None:
+        return np.zeros(p), np.zeros(q), mean
+    return fit[0][:p], fit[0][p:], mean
 
 
 def _stationary(ar) -> bool:
@@ -200,15 +227,19 @@ def fit_arma(w, p, q, with_mean):
         e = _arma_resid(w, ar, ma, mean)
         return len(e) * math.log(max(float(e @ e) / len(e), 1e-300))
 
-    x0 = np.zeros(p + q + (1 if with_mean else 0))
-    if with_mean:
-        x0[-1] = float(np.mean(w))
+    ar0, ma0, mean0 = hannan_rissanen(w, p, q, with_mean)
+    if not _stationary(ar0):
+        ar0 = np.zeros(p)
+    if not _stationary(-np.asarray(ma0)):
+        ma0 = np.zeros(q)
+    x0 = np.concatenate([ar0, ma0, [mean0] if with_mean else []])
     if len(x0) == 0:
         e = w.copy()
-        ll = len(e) * math.log(max(float(e @ e) / len(e), 1e-300))
-        x, val = x0, ll
+        x, val = x0, len(e) * math.log(max(float(e @ e) / len(e), 1e-300))
+    elif q == 0:
+        x, val = x0, loss(x0)
     else:
-        x, val = nelder_mead(loss, x0, step=0.1, max_iter=300)
+        x, val = nelder_mead(loss, x0, step=0.05, max_iter=120)
     if not np.isfinite(val):
         return None
     ar, ma = x[:p], x[p:p + q]

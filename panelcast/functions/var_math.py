@@ -99,7 +99,7 @@ def best_order(criteria, index: int = 1) -> int | None:
 class Fit:
     """Equation-wise least-squares fit with an optional mask of kept regressors."""
 
-    def __init__(self, x, yy, mask=None):
+    def __init__(self, x, yy, mask=None, pvalues: bool = True):
         tt, m = x.shape
         k = yy.shape[1]
         self.m = m
@@ -129,7 +129,8 @@ class Fit:
             with np.errstate(divide="ignore", invalid="ignore"):
                 tv = coef / se
             self.tval[j, keep] = tv
-            self.pval[j, keep] = [t_two_sided_p(v, df) for v in tv]
+            if pvalues:
+                self.pval[j, keep] = [t_two_sided_p(v, df) for v in tv]
             self.resid[:, j] = yy[:, j] - x[:, keep] @ coef
         self.fitted = yy - self.resid
 

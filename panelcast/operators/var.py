@@ -386,7 +386,7 @@ def bootstrap_responses(panel: DataFrame, specs: Sequence[Spec], runs: int = 100
                 lags = np.concatenate([ys[i - lag] for lag in range(1, p + 1)])
                 ys[i] = fit.coef @ np.concatenate([lags, det[i - p]]) + draw[i - p]
             xb, yb, _, _ = vm.design(ys, p, spec.deterministic)
-            refit = vm.Fit(xb, yb, fit.mask)
+            refit = vm.Fit(xb, yb, fit.mask, pvalues=False)
             if not refit.ok:
                 continue
             phi = vm.phi_matrices(vm.lag_matrices(refit.coef, k, p), k, irf_steps)
