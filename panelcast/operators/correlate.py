@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.stats import Z_975, ols, t_two_sided_p
+from panelcast.session import materialize
 
 BY = ("court_id",)
 
@@ -45,6 +46,8 @@ def cross_correlation(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     by = list(by)
     pk = by + ["series_x", "series_y"]
     w = Window.partitionBy(*pk)
+    # The panel feeds both sides of the self-join; compute it once.
+    panel = materialize(panel)
     centred = (pair_rows(panel, by=by)
                .withColumn("n", F.count(F.lit(1)).over(w))
                .withColumn("t", F.row_number().over(w.orderBy("ds")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.seasonal import seasonal_fill
 from panelcast.functions.stats import hp_trend
 from panelcast.functions.stl import stl
+from panelcast.session import materialize
 
 BY = ("court_id",)
 
@@ -94,6 +95,8 @@ def classical_decompose(complete: DataFrame, period: int = 12, *, by: Sequence[s
     """
     keys = list(by) + ["series"]
     half = period // 2
+    # Both forms and the figure join read the input; compute it once.
+    complete = materialize(complete)
     order = Window.partitionBy(*keys).orderBy("ds")
     span = order.rowsBetween(-half, half)
     whole = Window.partitionBy(*keys)

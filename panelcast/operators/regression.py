@@ -65,7 +65,6 @@ def subset_fits(mom: DataFrame, k: int, *, by: Sequence[str] = BY, tol: float =
         return pd.DataFrame(out)
 
     fits = mom.groupBy(*by).applyInPandas(solve, schema)
-    w = Window.partitionBy(*by, "k").orderBy(F.desc("r2"), F.asc("predictors"))
-    ranked = fits.where(F.col("r2").isNotNull()).withColumn("rank", F.row_number().over(w).cast("int"))
-    unranked = fits.where(F.col("r2").isNull()).withColumn("rank", F.lit(None).cast("int"))
-    return ranked.unionByName(unranked)
+    fitted = F.col("r2").isNotNull()
+    w = Window.partitionBy(*by, "k", fitted).orderBy(F.desc("r2"), F.asc("predictors"))
+    return fits.withColumn("rank", F.when(fitted, F.row_number().over(w)).cast("int"))

@@ -10,7 +10,7 @@ from panelcast.operators import forecast as fo
 from panelcast.operators import reshape as rs
 from panelcast.plans.feeds import totals_panel
 from panelcast.plans.series import combined_months, filled_months
-from panelcast.session import work_dir
+from panelcast.session import materialize, work_dir
 from panelcast.sources import text
 
 HORIZON = 24
@@ -63,7 +63,7 @@ def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.
     rest; the method with the smallest mean squared error is refit on the
     whole series and forecasts 24 months.
     """
-    series = filled_totals(spark, data_dir)
+    series = materialize(filled_totals(spark, data_dir))
     keys = ["court_id", "series"]
     w = Window.partitionBy(*keys)
     pos = F.row_number().over(w.orderBy("ds"))

@@ -16,6 +16,7 @@ from panelcast.operators import profile as pf
 from panelcast.operators import reshape as rs
 from panelcast.operators import var as vr
 from panelcast.plans.feeds import TRAIN_CUTOFF, day_panel, month_panel
+from panelcast.session import materialize
 
 K = 5
 LAG_MAXES = (1, 3, 6, 12)
@@ -59,7 +60,8 @@ def test_values(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CUTOFF)
 
 
 def models_of(spark: SparkSession, data_dir: str, specs) -> DataFrame:
-    return vr.fit_models(var_panel(spark, data_dir), specs)
+    """The model table of ``specs`` for every court, fitted once and read back by each consumer."""
+    return materialize(vr.fit_models(var_panel(spark, data_dir), specs))
 
 
 def compared_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     base = spark.conf.get("spark.panelcast.workDir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables produced by grouped Python functions
+    (model tables, filled panels) that several branches of one job read, so the
+    Python work is not repeated per branch and a lost executor re-reads the
+    checkpoint instead of refitting.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
