@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.stats import Z_975, ols, t_two_sided_p
-from panelcast.session import materialize
+from panelcast.session import materialize, spread
 
 BY = ("court_id",)
 
@@ -181,7 +181,7 @@ def adf_test(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
         row.update(n=len(y), lag_order=k, statistic=stat, p_value=p)
         return pd.DataFrame([row])
 
-    return panel.select(*keys, "ds", "value").groupBy(*keys).applyInPandas(test, schema)
+    return spread(panel.select(*keys, "ds", "value"), *keys).groupBy(*keys).applyInPandas(test, schema)
 
 
 def nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.seasonal import seasonal_fill
 from panelcast.functions.stats import hp_trend
 from panelcast.functions.stl import stl
-from panelcast.session import materialize
+from panelcast.session import materialize, spread
 
 BY = ("court_id",)
 
@@ -43,7 +43,7 @@ def impute_seasonal(regular: DataFrame, method: str = "linear", period: int = 12
         res["imputed"] = np.isnan(v) & ~np.isnan(out)
         return res
 
-    return regular.select(*keys, "ds", "t", "value").groupBy(*keys).applyInPandas(fill, schema)
+    return spread(regular.select(*keys, "ds", "t", "value"), *keys).groupBy(*keys).applyInPandas(fill, schema)
 
 
 def stl_decompose(complete: DataFrame, period: int = 12, s_window: int = 12, robust: bool = False,
@@ -66,7 +66,7 @@ def stl_decompose(complete: DataFrame, period: int = 12, s_window: int = 12, rob
         res["value"], res["seasonal"], res["trend"], res["remainder"] = v, s, t, r
         return res
 
-    return complete.select(*keys, "ds", "value").groupBy(*keys).applyInPandas(decompose, schema)
+    return spread(complete.select(*keys, "ds", "value"), *keys).groupBy(*keys).applyInPandas(decompose, schema)
 
 
 def hp_filter(panel: DataFrame, lam: float = 1600.0, *, by: Sequence[str] = BY) -> DataFrame:
@@ -82,7 +82,7 @@ def hp_filter(panel: DataFrame, lam: float = 1600.0, *, by: Sequence[str] = BY)
         res["value"], res["trend"], res["cycle"] = y, trend, y - trend
         return res
 
-    return panel.select(*keys, "ds", "value").groupBy(*keys).applyInPandas(smooth, schema)
+    return spread(panel.select(*keys, "ds", "value"), *keys).groupBy(*keys).applyInPandas(smooth, schema)
 
 
 def classical_decompose(complete: DataFrame, period: int = 12, *, by: Sequence[str] = BY) -> DataFrame:

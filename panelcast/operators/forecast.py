@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import forecasters as fc
 from panelcast.operators.var import stable_seed
+from panelcast.session import spread
 
 BY = ("court_id",)
 METHODS = ("arima", "ets", "tbats", "neural_ar")
@@ -88,7 +89,7 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
         out[num] = out[num].astype(float).where(np.isfinite(out[num].astype(float)), None)
         return out
 
-    fits = tagged.groupBy(*keys, "candidate").applyInPandas(run, schema)
+    fits = spread(tagged, *keys, "candidate").groupBy(*keys, "candidate").applyInPandas(run, schema)
     w = Window.partitionBy(*keys, "model")
     best = F.min(F.struct(F.coalesce(F.col("criterion"), F.lit(float("inf"))).alias("c"),
                           F.col("candidate").alias("k"))).over(w)
@@ -125,4 +126,4 @@ def additive_forecast(history: DataFrame, future: DataFrame, *, by: Sequence[str
             out["yhat_upper"] = hi
         return out
 
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return spread(rows, *keys).groupBy(*keys).applyInPandas(run, schema)

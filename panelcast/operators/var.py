@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import var_math as vm
 from panelcast.functions.stats import acf_ccf, pacf_from_acf
+from panelcast.session import spread
 
 BY = ("court_id",)
 HORIZON = 24
@@ -203,7 +204,7 @@ def fit_models(panel: DataFrame, specs: Sequence[Spec], *, by: Sequence[str] = B
         series, y, ds = _panel_matrix(pdf)
         return pd.DataFrame([model_row(key, spec, series, y, ds, horizon, irf_steps)])
 
-    return tagged.groupBy(*by, "model").applyInPandas(run, MODEL_SCHEMA)
+    return spread(tagged, *by, "model").groupBy(*by, "model").applyInPandas(run, MODEL_SCHEMA)
 
 
 def select_order_table(panel: DataFrame, lag_maxes: Sequence[int] = (1, 3, 6, 12), season: int = 0,
@@ -227,7 +228,7 @@ def select_order_table(panel: DataFrame, lag_maxes: Sequence[int] = (1, 3, 6, 12
         out = pd.DataFrame(rows, columns=by + ["lag_max", "p", "aic", "hq", "sc", "fpe"])
         return out.replace([np.inf, -np.inf], np.nan)
 
-    crit = tagged.groupBy(*by, "lag_max").applyInPandas(run, schema)
+    crit = spread(tagged, *by, "lag_max").groupBy(*by, "lag_max").applyInPandas(run, schema)
     crit = crit.select(*by, "lag_max", "p", *[F.nanvl(c, F.lit(None).cast("double")).alias(c)
                                              for c in ("aic", "hq", "sc", "fpe")])
     w = Window.partitionBy(*by, "lag_max")
@@ -398,7 +399,7 @@ def bootstrap_responses(panel: DataFrame, specs: Sequence[Spec], runs: int = 100
                                     float(ph[r, i]), float(ch[r, i])))
         return pd.DataFrame(out, columns=cols)
 
-    return tagged.groupBy(*by, "model", "block").applyInPandas(run, schema)
+    return spread(tagged, *by, "model", "block").groupBy(*by, "model", "block").applyInPandas(run, schema)
 
 
 def response_bands(boot: DataFrame, level: float = 0.95, *, by: Sequence[str] = BY) -> DataFrame:

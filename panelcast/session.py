@@ -68,3 +68,21 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df, *keys):
+    """Hash-partition ``df`` on ``keys`` over all cores before a CPU-heavy grouped function.
+
+    The inputs of model fits are small in bytes, so adaptive execution would
+    coalesce them into one or two partitions and run the fits serially. An
+    explicit partition count (twice the cluster's parallelism, for balance
+    across uneven groups) is never coalesced, and the later ``groupBy(keys)``
+    reuses this partitioning. The count is kept different from the default
+    shuffle partition count, because a repartition identical to the child's
+    partitioning is dropped by the planner.
+    """
+    spark = df.sparkSession
+    n = 2 * max(spark.sparkContext.defaultParallelism, 1)
+    if str(n) == spark.conf.get("spark.sql.shuffle.partitions", "200"):
+        n += 1
+    return df.repartition(n, *keys)
