@@ -16,6 +16,7 @@ from panelcast.operators import profile as pf
 from panelcast.operators import reshape as rs
 from panelcast.operators import var as vr
 from panelcast.plans.feeds import TRAIN_CUTOFF, day_panel, month_panel
+from panelcast.plans.sql import DAY_PANEL_SQL, MONTH_PANEL_SQL
 from panelcast.session import materialize
 
 K = 5
@@ -287,3 +288,20 @@ def write_history_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     back = text.read_table(spark, path, rows.schema)
     text.assert_same_rows(rows, back)
     return back
+
+
+SEASONAL_DUMMIES_SQL = f"""
+WITH tot AS (SELECT court_id, series, sum(value) AS total FROM ({DAY_PANEL_SQL}) GROUP BY ALL),
+chosen AS (SELECT court_id, series FROM (
+             SELECT *, row_number() OVER (PARTITION BY court_id ORDER BY total DESC, series) AS rn FROM tot)
+           WHERE rn <= {K}),
+m AS (SELECT p.* FROM ({MONTH_PANEL_SQL}) p SEMI JOIN chosen USING (court_id, series)),
+full_courts AS (SELECT court_id FROM (SELECT DISTINCT court_id, series FROM m) GROUP BY court_id HAVING count(*) = {K}),
+months AS (SELECT DISTINCT court_id, ds FROM m
+           WHERE court_id IN (SELECT court_id FROM full_courts) AND ds <= DATE '{TRAIN_CUTOFF}'),
+pos AS (SELECT court_id, CAST(row_number() OVER (PARTITION BY court_id ORDER BY ds) AS INTEGER) AS t FROM months),
+s AS (SELECT * FROM (VALUES (6), (12)) v(season)),
+cells AS (SELECT court_id, season, t, unnest(range(1, season)) AS j FROM pos CROSS JOIN s)
+SELECT court_id, CAST(season AS INTEGER) AS season, t, CAST(j AS INTEGER) AS j,
+  CASE WHEN ((t - 1) % season) + 1 = j THEN 1.0 - 1.0 / season ELSE -1.0 / season END AS value
+FROM cells"""
