@@ -44,6 +44,39 @@ def _loess_point(y, n, span, degree, xs, nleft, nright, userw, rw):
     return float(np.sum(w * y[nleft - 1:nright]))
 
 
+def _loess_many(y, n, span, degree, xs, nleft, nright, userw, rw):
+    """Vectorized local fits at abscissae ``xs`` over windows nleft..nright of equal length.
+
+    Returns the fitted values and a mask of the points whose weights were all zero.
+    """
+    xs = np.asarray(xs, dtype=float)
+    nleft = np.asarray(nleft)
+    nright = np.asarray(nright)
+    length = int(nright[0] - nleft[0] + 1)
+    j = nleft[:, None] + np.arange(length)[None, :]
+    h = np.maximum(xs - nleft, nright - xs).astype(float)
+    if span > n:
+        h = h + (span - n) // 2
+    r = np.abs(j - xs[:, None])
+    hh = h[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tri = np.where(r <= 0.001 * hh, 1.0, (1.0 - (r / hh) ** 3) ** 3)
+    w = np.where(r <= 0.999 * hh, tri, 0.0)
+    if userw:
+        w = w * rw[j - 1]
+    a = w.sum(axis=1)
+    bad = a <= 0.0
+    w = w / np.where(bad, 1.0, a)[:, None]
+    if degree > 0:
+        mean_j = np.sum(w * j, axis=1)
+        c = np.sum(w * (j - mean_j[:, None]) ** 2, axis=1)
+        use = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1.0)) & ~bad
+        with np.errstate(divide="ignore", invalid="ignore"):
+            b = np.where(use, (xs - mean_j) / np.where(c > 0, c, 1.0), 0.0)
+        w = np.where(use[:, None], w * (b[:, None] * (j - mean_j[:, None]) + 1.0), w)
+    return np.sum(w * y[j - 1], axis=1), bad
+
+
 def _loess(y, span, degree, jump, userw, rw):
     """Loess smooth of ``y`` at all points, evaluated every ``jump`` points."""
     n = len(y)
@@ -52,45 +85,31 @@ def _loess(y, span, degree, jump, userw, rw):
         ys[:] = y
         return ys
     newnj = min(jump, n - 1)
-    nleft = nright = 0
     if span >= n:
-        nleft, nright = 1, n
-        for i in range(1, n + 1, newnj):
-            v = _loess_point(y, n, span, degree, i, nleft, nright, userw, rw)
-            ys[i - 1] = y[i - 1] if v is None else v
+        xs = np.arange(1, n + 1, newnj)
+        nleft, nright = np.ones(len(xs), dtype=int), np.full(len(xs), n)
     elif newnj == 1:
         nsh = (span + 1) // 2
-        nleft, nright = 1, span
-        for i in range(1, n + 1):
-            if i > nsh and nright != n:
-                nleft += 1
-                nright += 1
-            v = _loess_point(y, n, span, degree, i, nleft, nright, userw, rw)
-            ys[i - 1] = y[i - 1] if v is None else v
+        xs = np.arange(1, n + 1)
+        nleft = np.clip(xs - nsh + 1, 1, n - span + 1)
+        nright = nleft + span - 1
     else:
         nsh = (span + 1) // 2
-        for i in range(1, n + 1, newnj):
-            if i < nsh:
-                nleft, nright = 1, span
-            elif i >= n - nsh + 1:
-                nleft, nright = n - span + 1, n
-            else:
-                nleft, nright = i - nsh + 1, span + i - nsh
-            v = _loess_point(y, n, span, degree, i, nleft, nright, userw, rw)
-            ys[i - 1] = y[i - 1] if v is None else v
+        xs = np.arange(1, n + 1, newnj)
+        nleft = np.where(xs < nsh, 1, np.where(xs >= n - nsh + 1, n - span + 1, xs - nsh + 1))
+        nright = nleft + span - 1
+    vals, bad = _loess_many(y, n, span, degree, xs, nleft, nright, userw, rw)
+    vals = np.where(bad, y[xs - 1], vals)
+    ys[xs - 1] = vals
     if newnj != 1:
-        for i in range(1, n - newnj + 1, newnj):
-            delta = (ys[i + newnj - 1] - ys[i - 1]) / newnj
-            for j in range(i + 1, i + newnj):
-                ys[j - 1] = ys[i - 1] + delta * (j - i)
-        k = ((n - 1) // newnj) * newnj + 1
+        k = int(xs[-1])
         if k != n:
-            v = _loess_point(y, n, span, degree, n, nleft, nright, userw, rw)
-            ys[n - 1] = y[n - 1] if v is None else v
-            if k != n - 1:
-                delta = (ys[n - 1] - ys[k - 1]) / (n - k)
-                for j in range(k + 1, n):
-                    ys[j - 1] = ys[k - 1] + delta * (j - k)
+            v, b = _loess_many(y, n, span, degree, [n], nleft[-1:], nright[-1:], userw, rw)
+            ys[n - 1] = y[n - 1] if b[0] else v[0]
+            pts = np.concatenate([xs, [n]])
+        else:
+            pts = xs
+        ys = np.interp(np.arange(1, n + 1), pts, ys[pts - 1])
     return ys
 
 

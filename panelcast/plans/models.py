@@ -305,3 +305,24 @@ cells AS (SELECT court_id, season, t, unnest(range(1, season)) AS j FROM pos CRO
 SELECT court_id, CAST(season AS INTEGER) AS season, t, CAST(j AS INTEGER) AS j,
   CASE WHEN ((t - 1) % season) + 1 = j THEN 1.0 - 1.0 / season ELSE -1.0 / season END AS value
 FROM cells"""
+
+
+def daily_var_panel(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Daily panel of each court's ``k`` largest series: each series put on its own full calendar and
+    gap-filled (weekly season), then aligned on the union of days with absent days as 0."""
+    chosen = var_series(spark, data_dir, k)
+    days = day_panel(spark, data_dir).join(chosen.select("court_id", "series"), ["court_id", "series"], "left_semi")
+    filled = dc.impute_seasonal(rs.regularize(days, "day"), "linear", 7)
+    rows = filled.select("court_id", "series", "ds", F.col("value").alias("count"))
+    aligned = rs.align_zero_fill(rows).join(chosen, ["court_id", "series"])
+    complete = (aligned.withColumn("n_series", F.size(F.collect_set("series").over(Window.partitionBy("court_id"))))
+                .where(F.col("n_series") == k).drop("n_series"))
+    t = F.dense_rank().over(Window.partitionBy("court_id").orderBy("ds")).cast("int")
+    return complete.withColumn("t", t).select("court_id", "series", "s_idx", "ds", "t", "value")
+
+
+def var_daily_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order selection of a daily VAR per court: orders 1..10 with constant, trend and weekly
+    (period 7) seasonal dummies on a common sample; best_sc marks the Schwarz criterion's pick."""
+    panel = materialize(daily_var_panel(spark, data_dir))
+    return vr.select_order_table(panel, (10,), season=7)
