@@ -204,8 +204,15 @@ def cumulative_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bands of plain and cumulative responses from 100 residual-bootstrap refits."""
-    boot = vr.bootstrap_responses(var_panel(spark, data_dir), vr.COMPARED, runs=100, blocks=10, seed=1)
-    return vr.response_bands(boot, 0.95)
+    panel = materialize(var_panel(spark, data_dir))
+    boot = vr.bootstrap_responses(panel, vr.COMPARED, runs=100, blocks=10, seed=1)
+    bands = vr.response_bands(boot, 0.95)
+    point = vr.impulse_responses(materialize(vr.fit_models(panel, vr.COMPARED)))
+    point = point.join(vr.cumulate_responses(point).withColumnRenamed("value", "cumulative"),
+                       ["court_id", "model", "impulse", "response", "h"])
+    keys = ["court_id", "model", "impulse", "response", "h"]
+    return (point.join(bands, keys, "left")
+            .select(*keys, "value", "lower", "upper", "cumulative", "cum_lower", "cum_upper", "runs"))
 
 
 # ---------------------------------------------------------------- scores

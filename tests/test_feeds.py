@@ -79,3 +79,18 @@ def test_enrich_days_does_not_double_rows(spark):
     assert out[dt.date(2000, 4, 21)].holiday and out[dt.date(2000, 4, 21)].dow == 6
     assert not out[dt.date(2016, 1, 4)].holiday and out[dt.date(2016, 1, 4)].business_day
     assert out[dt.date(2016, 1, 2)].holiday and not out[dt.date(2016, 1, 2)].businessday
+
+
+@pytest.mark.parametrize("job", ["load_day_panel", "top_series_panel", "pareto_table", "resample_ohlc",
+                                 "enrich_days", "regularize", "align_zero_fill", "ceiling_hits"])
+def test_feed_plans_stay_in_the_jvm(spark, sf_dir, job):
+    plan = getattr(feeds, job)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert node not in plan
+
+
+def test_day_panel_reads_only_needed_columns(spark, sf_dir):
+    plan = feeds.load_day_panel(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<court_id:bigint,judgment_date:date,type:string,count:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(count)]" in plan
+    assert plan.count("Exchange") == 1
