@@ -56,13 +56,9 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.additive_forecast(history, future)
 
 
-def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.9) -> DataFrame:
-    """Per total series, the automatic method with the lowest held-out squared error, refit on all data.
-
-    Every method forecasts the last (1 - train_fraction) of the series from the
-    rest; the method with the smallest mean squared error is refit on the
-    whole series and forecasts 24 months.
-    """
+def holdout_trials(spark: SparkSession, data_dir: str, train_fraction: float = 0.9):
+    """Filled total series, and every method's forecasts of each series' last (1 - train_fraction)
+    from the rest, joined to the held-out actual values."""
     series = materialize(filled_totals(spark, data_dir))
     keys = ["court_id", "series"]
     w = Window.partitionBy(*keys)
@@ -73,8 +69,33 @@ def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.
     held = split.where(F.col("pos") > F.col("cut")).select(*keys, "ds", F.col("value").alias("actual"))
     horizons = split.groupBy(*keys).agg((F.count(F.lit(1)) - F.max("cut")).cast("int").alias("holdout"))
     trial = fo.forecast_series(train.join(horizons, keys), fo.METHODS, "holdout")
-    mse = (trial.join(held, keys + ["ds"])
-           .groupBy(*keys, "model").agg(F.avg((F.col("actual") - F.col("yhat")) ** 2).alias("holdout_mse")))
+    return series, trial.join(held, keys + ["ds"])
+
+
+def forecast_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of each automatic method on the last 10% of every monthly total series:
+    rows scored, mean squared, absolute and relative error, and the rank by squared error."""
+    _, scored = holdout_trials(spark, data_dir)
+    keys = ["court_id", "series"]
+    e = F.col("actual") - F.col("yhat")
+    agg = (scored.where(F.col("yhat").isNotNull()).groupBy(*keys, "model", "form")
+           .agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
+                F.when(F.sum(F.when(F.col("actual") == 0, 1).otherwise(0)) == 0,
+                       F.avg(F.abs(F.try_divide(e, F.col("actual"))))).alias("mape")))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("mse", "model")).cast("int")
+    return agg.withColumn("rank", rank)
+
+
+def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.9) -> DataFrame:
+    """Per total series, the automatic method with the lowest held-out squared error, refit on all data.
+
+    Every method forecasts the last (1 - train_fraction) of the series from the
+    rest; the method with the smallest mean squared error is refit on the
+    whole series and forecasts 24 months.
+    """
+    series, scored = holdout_trials(spark, data_dir, train_fraction)
+    keys = ["court_id", "series"]
+    mse = scored.groupBy(*keys, "model").agg(F.avg((F.col("actual") - F.col("yhat")) ** 2).alias("holdout_mse"))
     best = (mse.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("holdout_mse", "model")))
             .where(F.col("_r") == 1).drop("_r"))
     full = fo.forecast_series(series, fo.METHODS, HORIZON)
