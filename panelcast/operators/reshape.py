@@ -108,21 +108,29 @@ def align_zero_fill(raw: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
                     F.when(F.col("present"), F.col("value")).otherwise(F.lit(0.0)).alias("value")))
 
 
-def enrich_days(panel: DataFrame, holidays: DataFrame, scope: str = "nacional") -> DataFrame:
+MAX_BROADCAST_DATES = 200_000  # about 550 years of distinct dates
+
+
+def enrich_days(panel: DataFrame, holidays: DataFrame, scope: str = "nacional",
+                max_broadcast_dates: int = MAX_BROADCAST_DATES) -> DataFrame:
     """Calendar columns for a daily panel.
 
     ``businessday`` is Monday to Friday regardless of holidays; ``holiday`` is a
     weekend or a date listed in ``holidays`` with the given scope, and
-    ``business_day`` its negation. The holiday list is a fixed calendar (a few
-    hundred dates), de-duplicated per date so that two holidays on one day never
-    double a row, and broadcast to the panel.
+    ``business_day`` its negation. Holidays are reduced to distinct dates first,
+    so two holidays on one day never double a row. The date list is broadcast
+    when its measured size is within ``max_broadcast_dates`` (one row per
+    calendar date, so a few thousand in practice); beyond that the join is
+    shuffled on the date instead.
     """
     closed = (holidays.where(F.col("scope") == scope)
               .select(F.col("holiday_date").alias("ds")).distinct()
               .withColumn("listed", F.lit(True)))
+    if closed.count() <= max_broadcast_dates:
+        closed = F.broadcast(closed)
     dow = F.dayofweek("ds")
     weekend = dow.isin(1, 7)
-    return (panel.join(F.broadcast(closed), "ds", "left")
+    return (panel.join(closed, "ds", "left")
             .select(*[c for c in panel.columns],
                     dow.alias("dow"),
                     (~weekend).alias("businessday"),

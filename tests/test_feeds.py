@@ -94,3 +94,15 @@ def test_day_panel_reads_only_needed_columns(spark, sf_dir):
     assert "ReadSchema: struct<court_id:bigint,judgment_date:date,type:string,count:bigint>" in plan
     assert "PushedFilters: [IsNotNull(count)]" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_enrich_days_falls_back_to_a_shuffled_join(spark):
+    import datetime as dt
+    from panelcast.operators.reshape import enrich_days
+    panel = spark.createDataFrame([(1, "a", dt.date(2016, 1, 1), 1.0), (1, "a", dt.date(2016, 1, 4), 2.0)],
+                                  "court_id long, series string, ds date, value double")
+    hol = spark.createDataFrame([(dt.date(2016, 1, 1), "Confraternização Universal", "nacional", None)],
+                                "holiday_date date, name string, scope string, state string")
+    small = {r.ds: r.holiday for r in enrich_days(panel, hol).collect()}
+    big = {r.ds: r.holiday for r in enrich_days(panel, hol, max_broadcast_dates=0).collect()}
+    assert small == big == {dt.date(2016, 1, 1): True, dt.date(2016, 1, 4): False}
