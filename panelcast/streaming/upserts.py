@@ -10,7 +10,8 @@ Each micro-batch is applied by ``foreachBatch``:
    is recomputed from the whole log of that bucket (validity, resends,
    corrections and conflicts as in the batch ingest) and written over
    ``target/bucket=<b>``; the daily counts of those decisions are written over
-   ``day_counts/bucket=<b>``.
+   ``day_counts/bucket=<b>``, and the rows of decisions in conflict over
+   ``quarantine_conflicts/bucket=<b>``.
 
 A record older than the stored version never wins, a late correction always
 does, and a batch cut short by a failure is replayed by the stream's
@@ -69,6 +70,12 @@ class UpsertSink:
         log = (spark.read.schema(schema).parquet(self.path("log"))
                .where(F.col("bucket").isin(touched)).drop("batch"))
         resolved = vs.resolve_versions(log.drop("bucket"))
+        conflicts = (resolved.where(F.col("is_latest") & (F.col("n_latest") > 1)).select("judgment_id").distinct()
+                     .join(resolved, "judgment_id").select(*JUDGMENTS.fieldNames())
+                     .withColumn("reason", F.lit("conflict"))
+                     .withColumn("bucket", bucket_of(buckets=self.buckets)))
+        (conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path("quarantine_conflicts")))
         current = resolved.where(F.col("is_latest") & (F.col("n_latest") == 1))
         clean = current.select(
             "judgment_id", "court_id", vs.repair_label("case_type").alias("type"),
@@ -116,3 +123,12 @@ def read_day_counts(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("court_id", "type", "judgment_date").agg(F.sum("n").alias("n")))
 
 
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows: invalid records per batch and the rows of decisions in conflict."""
+    root = root.rstrip("/")
+    cols = JUDGMENTS.fieldNames() + ["reason"]
+    invalid = spark.read.parquet(f"{root}/quarantine").select(*cols)
+    conflicts = spark.read.parquet(f"{root}/quarantine_conflicts").select(*cols)
+    return invalid.unionByName(conflicts)

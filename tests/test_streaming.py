@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import frames_match
 from panelcast.operators.versions import current_judgments
 from panelcast.sources.tables import JUDGMENTS
-from panelcast.streaming.upserts import read_day_counts, read_target, run_upserts
+from panelcast.streaming.upserts import read_day_counts, read_quarantine, read_target, run_upserts
 
 COLUMNS = ["judgment_id", "court_id", "type", "judgment_date", "recorded_at", "outcome", "n_versions"]
 
@@ -79,6 +79,8 @@ def test_stream_batches_and_restart_match_batch_ingest(spark):
     assert by_id.loc[7, "type"] == "Recurso Cível"
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons == {"null_type", "null_judged_at", "judged_after_recorded", "conflict"}
+    streamed = read_quarantine(spark, root)
+    assert sorted(r.reason for r in streamed.collect()) == sorted(r.reason for r in quarantine.collect())
 
     counts = read_day_counts(spark, root).toPandas()
     expected_counts = (clean.groupBy("court_id", "type", "judgment_date").agg(F.count(F.lit(1)).alias("n"))
