@@ -106,3 +106,32 @@ def test_enrich_days_falls_back_to_a_shuffled_join(spark):
     small = {r.ds: r.holiday for r in enrich_days(panel, hol).collect()}
     big = {r.ds: r.holiday for r in enrich_days(panel, hol, max_broadcast_dates=0).collect()}
     assert small == big == {dt.date(2016, 1, 1): True, dt.date(2016, 1, 4): False}
+
+
+def test_panels_do_not_depend_on_row_order_or_partitions(spark, sf_dir):
+    from panelcast.operators.panel import load_count_panel
+    from panelcast.operators.profile import pareto_table, series_totals
+    from panelcast.sources import read_table
+    raw = read_table(spark, sf_dir, "day_type_counts")
+    shuffled = raw.orderBy(F.rand(seed=7)).repartition(13)
+    a = load_count_panel(raw, "judgment_date").toPandas()
+    b = load_count_panel(shuffled, "judgment_date").toPandas()
+    ok, msg = frames_match(a, b)
+    assert ok, msg
+    pa = pareto_table(series_totals(load_count_panel(raw, "judgment_date"))).toPandas()
+    pb = pareto_table(series_totals(load_count_panel(shuffled.union(raw.limit(0)), "judgment_date"))).toPandas()
+    ok, msg = frames_match(pa, pb)
+    assert ok, msg
+
+
+def test_adding_a_panel_does_not_change_another(spark, sf_dir):
+    from panelcast.operators.panel import load_count_panel
+    from panelcast.operators.profile import profile_top_types
+    from panelcast.sources import read_table
+    raw = read_table(spark, sf_dir, "day_type_counts")
+    # A made-up second court, copied from the first with another id.
+    extra = raw.where("court_id = 1").withColumn("court_id", F.lit(999).cast("long"))
+    alone = profile_top_types(load_count_panel(raw, "judgment_date")).toPandas()
+    both = profile_top_types(load_count_panel(raw.unionByName(extra), "judgment_date"))
+    ok, msg = frames_match(alone, both.where("court_id <> 999").toPandas())
+    assert ok, msg
