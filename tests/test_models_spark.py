@@ -182,3 +182,26 @@ def test_mase_uses_lags_within_series(spark):
     assert ev.score(avf, "mape").collect()[0].mape == pytest.approx(0.1)
     assert ev.score(avf.where("series = 'a'"), "mape").collect()[0].mape == pytest.approx(0.125)
     assert ev.score_mase(avf, 2).collect()[0].mase == pytest.approx(0.28125)
+
+
+def test_degenerate_series_do_not_fail_the_job(spark):
+    ds = months(30)
+    rows = [(1, "empty_values", d, i + 1, None) for i, d in enumerate(ds)]           # all NULL
+    rows += [(1, "short", d, i + 1, float(i)) for i, d in enumerate(ds[:2])]         # two points
+    rows += [(1, "constant", d, i + 1, 5.0) for i, d in enumerate(ds)]               # constant
+    rows += [(1, "one_gap", d, i + 1, None if i == 3 else float(i % 12)) for i, d in enumerate(ds)]
+    reg = spark.createDataFrame(rows, "court_id long, series string, ds date, t int, value double")
+    filled = dc.impute_seasonal(reg, "ma").toPandas().set_index(["series", "t"])
+    assert filled.loc["empty_values"].value.isna().all()
+    assert not filled.loc["one_gap"].value.isna().any()
+    panel = reg.select("court_id", "series", "ds", "value")
+    stl_rows = dc.stl_decompose(panel).toPandas()
+    assert set(stl_rows.series) == {"constant"}
+    hp = dc.hp_filter(panel.where("value IS NOT NULL")).toPandas()
+    short = hp[hp.series == "short"]
+    assert np.allclose(short.trend, short.value)
+    adf = cr.adf_test(panel).toPandas().set_index("series")
+    assert adf.loc["short"].statistic is None or np.isnan(adf.loc["short"].statistic)
+    empty = spark.createDataFrame([], "court_id long, series string, ds date, value double")
+    assert dc.hp_filter(empty).count() == 0
+    assert fo.forecast_series(empty, ["ets"], 3).count() == 0
