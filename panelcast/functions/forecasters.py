@@ -361,11 +361,15 @@ def fit_tbats(y, h: int = 24) -> Forecast | None:
 
 # ------------------------------------------------------------------ neural autoregression
 
-def ar_order_by_aic(y, max_p: int = 12) -> int:
+def ar_order_by_aic(y, max_p: int | None = None) -> int:
+    """Order of the best linear autoregression by AIC, searched up to floor(10 log10 n) by default."""
     y = np.asarray(y, dtype=float)
     n = len(y)
+    if max_p is None:
+        max_p = max(1, min(n - 1, int(math.floor(10 * math.log10(max(n, 2))))))
+    max_p = min(max_p, max(1, n // 4))
     best, best_p = np.inf, 1
-    for p in range(1, min(max_p, max(1, n // 4)) + 1):
+    for p in range(1, max_p + 1):
         x = np.column_stack([np.ones(n - max_p)] + [y[max_p - i:n - i] for i in range(1, p + 1)])
         fit = ols(x, y[max_p:])
         if fit is None:

@@ -205,3 +205,14 @@ def test_degenerate_series_do_not_fail_the_job(spark):
     empty = spark.createDataFrame([], "court_id long, series string, ds date, value double")
     assert dc.hp_filter(empty).count() == 0
     assert fo.forecast_series(empty, ["ets"], 3).count() == 0
+
+
+def test_seeded_methods_repeat_exactly(spark):
+    rng = np.random.default_rng(9)
+    ds = months(80)
+    y = 100 + np.cumsum(rng.normal(0, 3, 80))
+    panel = spark.createDataFrame([(1, "a", d, float(v)) for d, v in zip(ds, y)],
+                                  "court_id long, series string, ds date, value double")
+    a = fo.forecast_series(panel, ["neural_ar"], 6).orderBy("h").toPandas()
+    b = fo.forecast_series(panel.repartition(5), ["neural_ar"], 6).orderBy("h").toPandas()
+    assert np.array_equal(a.yhat.to_numpy(), b.yhat.to_numpy())
