@@ -68,6 +68,33 @@ def current_judgments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, invalid.unionByName(conflicts)
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's full content (timestamps to the microsecond), standing in for the row.
+
+    Two rows share a fingerprint exactly when they are identical, barring a
+    SHA-256 collision, so versions can be de-duplicated and compared without
+    moving their long text columns through a shuffle.
+    """
+    fields = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)
+              for f in df.schema.fields]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
+def current_decision_keys(raw: DataFrame) -> DataFrame:
+    """One row per kept decision with only ``court_id``, repaired ``type`` and ``judgment_date``.
+
+    Same rules as :func:`current_judgments`, but the shuffle on the decision id
+    carries a fingerprint of each row instead of the row itself.
+    """
+    narrow = (raw.where(rejection_reason().isNull())
+              .select("judgment_id", "court_id", "case_type", "judged_at", "recorded_at",
+                      row_fingerprint(raw).alias("fingerprint")))
+    resolved = resolve_versions(narrow)
+    current = resolved.where(F.col("is_latest") & (F.col("n_latest") == 1))
+    return current.select("judgment_id", "court_id", repair_label("case_type").alias("type"),
+                          F.to_date("judged_at").alias("judgment_date"))
+
+
 def count_decisions(clean: DataFrame, *keys: F.Column | str) -> DataFrame:
     """Number of distinct decisions per key. ``clean`` has one row per decision."""
     return clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

@@ -49,9 +49,14 @@ FROM t WHERE n_top = 1"""
 INGEST_JUDGMENTS_SQL = _CURRENT_SQL
 
 
+def decision_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept decisions as ``(judgment_id, court_id, type, judgment_date)``, without their text."""
+    return vs.current_decision_keys(read_table(spark, data_dir, "judgments"))
+
+
 def count_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current decisions per court, repaired case type and day."""
-    clean, _ = current_judgments(spark, data_dir)
+    clean = decision_keys(spark, data_dir)
     return vs.count_decisions(clean, "court_id", "type", "judgment_date")
 
 
@@ -60,7 +65,7 @@ COUNT_BY_DAY_TYPE_SQL = f"SELECT court_id, type, judgment_date, count(*) AS n FR
 
 def count_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current decisions per court, repaired case type and calendar month."""
-    clean, _ = current_judgments(spark, data_dir)
+    clean = decision_keys(spark, data_dir)
     return vs.count_decisions(clean, "court_id", "type", F.trunc("judgment_date", "month").alias("year_month"))
 
 
@@ -71,7 +76,7 @@ FROM ({_CURRENT_SQL}) GROUP BY ALL"""
 
 def count_by_weekday_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current decisions per court, repaired case type and day of the week (1 = Sunday)."""
-    clean, _ = current_judgments(spark, data_dir)
+    clean = decision_keys(spark, data_dir)
     return vs.count_decisions(clean, "court_id", "type", F.dayofweek("judgment_date").alias("weekday"))
 
 
@@ -82,7 +87,7 @@ FROM ({_CURRENT_SQL}) GROUP BY ALL"""
 
 def count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current decisions per court and calendar month, all case types together."""
-    clean, _ = current_judgments(spark, data_dir)
+    clean = decision_keys(spark, data_dir)
     return vs.count_decisions(clean, "court_id", F.trunc("judgment_date", "month").alias("year_month"))
 
 

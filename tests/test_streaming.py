@@ -88,3 +88,24 @@ def test_stream_batches_and_restart_match_batch_ingest(spark):
     ok, msg = frames_match(counts, expected_counts)
     assert ok, msg
     assert counts.n.sum() == len(got)
+
+
+def test_fingerprinted_counts_match_full_rows(spark):
+    from panelcast.operators.versions import current_decision_keys
+    d = dt.datetime
+    base = row(1, 1, "Agravo", d(2012, 3, 1, 9), d(2012, 3, 2), "provido")
+    rows = [
+        base, base,                                                     # a resend counts once
+        # Same receipt time, differing only by one microsecond of the decision time: a conflict.
+        row(2, 1, "Agravo", d(2012, 3, 1, 9, 0, 0, 1), d(2012, 3, 2), "provido"),
+        row(2, 1, "Agravo", d(2012, 3, 1, 9, 0, 0, 2), d(2012, 3, 2), "provido"),
+        # Same receipt time, the NULL sits in a different field: a conflict too.
+        row(3, 2, "Agravo", d(2012, 3, 1), d(2012, 3, 2), None)[:5] + ("1ª Câmara Cível", "MAG-1", None) + base[8:],
+        row(3, 2, "Agravo", d(2012, 3, 1), d(2012, 3, 2), None)[:5] + (None, "MAG-1", "provido") + base[8:],
+        row(4, 2, "Recurso C\\xc3\\xadvel", d(2012, 3, 5), d(2012, 3, 6), "provido"),
+    ]
+    raw = spark.createDataFrame(rows, JUDGMENTS)
+    clean, _ = current_judgments(raw)
+    full = sorted((r.judgment_id, r.type, r.judgment_date) for r in clean.collect())
+    keys = sorted((r.judgment_id, r.type, r.judgment_date) for r in current_decision_keys(raw).collect())
+    assert keys == full == [(1, "Agravo", dt.date(2012, 3, 1)), (4, "Recurso Cível", dt.date(2012, 3, 5))]
