@@ -3,7 +3,9 @@
 Each micro-batch is applied by ``foreachBatch``:
 
 1. invalid rows go to ``quarantine/batch=<id>`` and the batch's distinct valid
-   rows to ``log/batch=<id>/bucket=<b>``, where ``b`` hashes the decision id;
+   rows to ``log/batch=<id>/bucket=<b>``, where ``b`` hashes the decision id; the
+   log keeps the columns the target needs plus a SHA-256 fingerprint of the
+   whole record, so resends are recognized without storing long texts twice;
    both writes overwrite their own batch folder, so replaying a batch after a
    restart writes the same files again;
 2. for the buckets the batch touched, the current version of every decision
@@ -31,6 +33,17 @@ from panelcast.sources.tables import JUDGMENTS
 
 BUCKETS = 64
 
+# What the log keeps of each distinct valid record: enough to resolve versions and fill the target,
+# plus a fingerprint of the whole record that stands in for its long text.
+LOG_COLUMNS = ["judgment_id", "court_id", "case_type", "judged_at", "recorded_at", "outcome", "fingerprint"]
+LOG_SCHEMA = T.StructType([
+    T.StructField("judgment_id", T.LongType()), T.StructField("court_id", T.LongType()),
+    T.StructField("case_type", T.StringType()), T.StructField("judged_at", T.TimestampType()),
+    T.StructField("recorded_at", T.TimestampType()), T.StructField("outcome", T.StringType()),
+    T.StructField("fingerprint", T.StringType()), T.StructField("batch", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
 
 def bucket_of(col: str = "judgment_id", buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -51,27 +64,26 @@ class UpsertSink:
         tagged = batch.withColumn("reason", vs.rejection_reason())
         (tagged.where(F.col("reason").isNotNull())
          .write.mode("overwrite").parquet(self.path(f"quarantine/batch={batch_id}")))
-        valid = (tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
-                 .withColumn("bucket", bucket_of(buckets=self.buckets)).persist())
+        valid = tagged.where(F.col("reason").isNull()).drop("reason")
+        narrow = (valid.select(*LOG_COLUMNS[:-1], vs.row_fingerprint(valid).alias("fingerprint"))
+                  .dropDuplicates().withColumn("bucket", bucket_of(buckets=self.buckets)).persist())
         try:
             # At most ``buckets`` small integers come back to the driver.
-            touched = [r.bucket for r in valid.select("bucket").distinct().collect()]
+            touched = [r.bucket for r in narrow.select("bucket").distinct().collect()]
             if not touched:
                 return
-            valid.write.mode("overwrite").partitionBy("bucket").parquet(self.path(f"log/batch={batch_id}"))
+            narrow.write.mode("overwrite").partitionBy("bucket").parquet(self.path(f"log/batch={batch_id}"))
         finally:
-            valid.unpersist()
+            narrow.unpersist()
         self.refresh(spark, touched)
 
     def refresh(self, spark: SparkSession, touched: list[int]) -> None:
-        """Recompute current versions and day counts of the touched buckets from the log."""
-        schema = T.StructType(JUDGMENTS.fields + [T.StructField("batch", T.LongType()),
-                                                   T.StructField("bucket", T.IntegerType())])
-        log = (spark.read.schema(schema).parquet(self.path("log"))
-               .where(F.col("bucket").isin(touched)).drop("batch"))
-        resolved = vs.resolve_versions(log.drop("bucket"))
+        """Recompute current versions, conflicts and day counts of the touched buckets from the log."""
+        log = (spark.read.schema(LOG_SCHEMA).parquet(self.path("log"))
+               .where(F.col("bucket").isin(touched)).drop("batch", "bucket"))
+        resolved = vs.resolve_versions(log)
         conflicts = (resolved.where(F.col("is_latest") & (F.col("n_latest") > 1)).select("judgment_id").distinct()
-                     .join(resolved, "judgment_id").select(*JUDGMENTS.fieldNames())
+                     .join(resolved, "judgment_id").select(*LOG_COLUMNS)
                      .withColumn("reason", F.lit("conflict"))
                      .withColumn("bucket", bucket_of(buckets=self.buckets)))
         (conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -126,9 +138,9 @@ def read_day_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected rows: invalid records per batch and the rows of decisions in conflict."""
+    """Rejected records: whole invalid rows, and the logged form (with fingerprint) of rows of
+    decisions in conflict."""
     root = root.rstrip("/")
-    cols = JUDGMENTS.fieldNames() + ["reason"]
-    invalid = spark.read.parquet(f"{root}/quarantine").select(*cols)
-    conflicts = spark.read.parquet(f"{root}/quarantine_conflicts").select(*cols)
-    return invalid.unionByName(conflicts)
+    invalid = spark.read.parquet(f"{root}/quarantine").select(*JUDGMENTS.fieldNames(), "reason")
+    conflicts = spark.read.parquet(f"{root}/quarantine_conflicts").select(*LOG_COLUMNS, "reason")
+    return invalid.unionByName(conflicts, allowMissingColumns=True)
