@@ -312,25 +312,57 @@ def inv_boxcox(z, lam):
     return np.power(np.maximum(lam * z + 1, 1e-12), 1 / lam)
 
 
-def fit_tbats(y, h: int = 24) -> Forecast | None:
-    """Box-Cox transform, level, optional (damped) trend and optional AR(1) errors, chosen by AIC.
+def fourier_terms(t: np.ndarray, period: float, harmonics: int) -> np.ndarray:
+    """Columns sin(2 pi k t / period) and cos(2 pi k t / period) for k = 1..harmonics."""
+    cols = []
+    for k in range(1, harmonics + 1):
+        ang = 2 * np.pi * k * t / period
+        cols += [np.sin(ang), np.cos(ang)]
+    return np.column_stack(cols) if cols else np.zeros((len(t), 0))
+
+
+def _choose_harmonics(z, period, max_harmonics):
+    """Number of harmonics (0..max) minimizing the AIC of a regression on level, slope and harmonics."""
+    n = len(z)
+    t = np.arange(n, dtype=float)
+    best_k, best_aic, best_beta = 0, np.inf, None
+    for k in range(0, max_harmonics + 1):
+        x = np.column_stack([np.ones(n), t, fourier_terms(t, period, k)])
+        fit = ols(x, z)
+        if fit is None:
+            continue
+        aic = n * math.log(max(fit[2] / n, 1e-300)) + 2 * x.shape[1]
+        if aic < best_aic:
+            best_k, best_aic, best_beta = k, aic, fit[0][2:]
+    return best_k, (best_beta if best_beta is not None else np.zeros(0))
+
+
+def fit_tbats(y, h: int = 24, period: float = 12.0, max_harmonics: int = 5) -> Forecast | None:
+    """Box-Cox transform, trigonometric seasons, level, optional (damped) trend and AR(1) errors.
 
-    The seasonal harmonics of the full method are left out: the series are
-    treated as non-seasonal, so this is its non-seasonal special case.
+    For each Box-Cox parameter the number of seasonal harmonics is chosen by
+    AIC, the harmonics are removed, and level/trend smoothing with optional
+    AR(1) errors is fitted to the rest; the combination with the smallest AIC
+    wins. The seasons are fixed harmonics rather than evolving states.
     """
     y = np.asarray(y, dtype=float)
     n = len(y)
+    harmonics_cap = min(max_harmonics, int(period // 2), max(0, (n - 4) // 4))
     lams = [1.0] if (y <= 0).any() else [0.0, 0.5, 1.0]
     best = None
+    t_all = np.arange(n + h, dtype=float)
     for lam in lams:
         z = boxcox(y, lam)
         jac = (lam - 1) * float(np.sum(np.log(y))) if lam != 1.0 else 0.0
+        k, beta = _choose_harmonics(z, period, harmonics_cap if n >= 2 * period else 0)
+        season = fourier_terms(t_all, period, k) @ beta if k else np.zeros(n + h)
+        zs = z - season[:n]
         for trend in ("N", "A", "Ad"):
-            res = _ets_one(z, "A", trend)
+            res = _ets_one(zs, "A", trend)
             if res is None:
                 continue
             params = res[1]
-            fitted, err, level, slope = _ets_filter(z, "A", trend, *params)
+            _, err, _, _ = _ets_filter(zs, "A", trend, *params)
             for ar1 in (False, True):
                 e = err.copy()
                 rho = 0.0
@@ -342,18 +374,18 @@ def fit_tbats(y, h: int = 24) -> Forecast | None:
                 sse = float(e @ e)
                 if sse <= 0:
                     continue
-                k = 2 + (trend != "N") * 2 + (trend == "Ad") + ar1 + (lam != 1.0)
-                aic = len(e) * math.log(sse / len(e)) - 2 * jac + 2 * k
+                n_par = 2 + (trend != "N") * 2 + (trend == "Ad") + ar1 + (lam != 1.0) + 2 * k
+                aic = len(e) * math.log(sse / len(e)) - 2 * jac + 2 * n_par
                 if best is None or aic < best[0]:
-                    best = (aic, lam, trend, params, rho, sse / len(e), err[-1])
+                    best = (aic, lam, k, season, trend, params, rho, sse / len(e), err[-1], zs)
     if best is None:
         return None
-    aic, lam, trend, params, rho, sigma2, last_err = best
-    z = boxcox(y, lam)
-    zhat, sd = ets_forecast_path(z, "A", trend, params, h)
-    zhat = zhat + np.array([rho ** j * last_err for j in range(1, h + 1)])
-    sd = sd / math.sqrt(max(float(np.mean(np.square(_ets_filter(z, "A", trend, *params)[1]))), 1e-300)) * math.sqrt(sigma2)
-    label = f"BATS(lambda={lam:g},{trend},ar1={rho != 0.0})"
+    aic, lam, k, season, trend, params, rho, sigma2, last_err, zs = best
+    zhat, sd = ets_forecast_path(zs, "A", trend, params, h)
+    zhat = zhat + np.array([rho ** j * last_err for j in range(1, h + 1)]) + season[n:]
+    fit_var = max(float(np.mean(np.square(_ets_filter(zs, "A", trend, *params)[1]))), 1e-300)
+    sd = sd / math.sqrt(fit_var) * math.sqrt(sigma2)
+    label = f"TBATS(lambda={lam:g},harmonics={k},{trend},ar1={rho != 0.0})"
     return Forecast(label, aic, inv_boxcox(zhat, lam), inv_boxcox(zhat - Z_90 * sd, lam),
                     inv_boxcox(zhat + Z_90 * sd, lam), inv_boxcox(zhat - Z_975 * sd, lam),
                     inv_boxcox(zhat + Z_975 * sd, lam))
