@@ -143,6 +143,12 @@ def test_classical_decompose_matches_brute_force(spark):
     assert np.allclose(got.trend.to_numpy(dtype=float), trend, equal_nan=True)
     assert np.allclose(got.seasonal, seasonal)
     assert np.allclose(got.remainder.to_numpy(dtype=float), rem, equal_nan=True)
+    mult = dc.classical_decompose(panel).where("type = 'multiplicative'").orderBy("ds").toPandas()
+    fig = np.array([np.nanmean((v / trend)[j::12]) for j in range(12)])
+    fig = fig / fig.mean()
+    seasonal_m = np.resize(fig, 40)
+    assert np.allclose(mult.seasonal, seasonal_m)
+    assert np.allclose(mult.remainder.to_numpy(dtype=float), v / (trend * seasonal_m), equal_nan=True)
 
 
 def test_imputation_keeps_observed_values(spark):
