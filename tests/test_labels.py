@@ -30,6 +30,7 @@ def python_repair(raw):
 
 
 def random_labels(n=400, seed=5):
+    # Made-up labels for the test, with valid, broken and cut escapes mixed into real words.
     rng = random.Random(seed)
     pieces = ["Apela", "ção", " ", "Cível", "%", "+", "\\", "\\x", "\\xzz", "\\xc3", "\\xa7", "\\xC3\\xAD",
               "\\xe2\\x82\\xac", "\\xff", "\\x41", "\\\\xc3\\xa7", "ü", "€", "\n", "x", "c3"]

@@ -1,4 +1,4 @@
-"""Numerical helpers against hand-worked cases and dense reference solves."""
+"""Numerical helpers against hand-worked cases and dense direct solves."""
 
 import math
 
