@@ -222,3 +222,27 @@ def test_seeded_methods_repeat_exactly(spark):
     a = fo.forecast_series(panel, ["neural_ar"], 6).orderBy("h").toPandas()
     b = fo.forecast_series(panel.repartition(5), ["neural_ar"], 6).orderBy("h").toPandas()
     assert np.array_equal(a.yhat.to_numpy(), b.yhat.to_numpy())
+
+
+def test_subset_regression_matches_numpy(spark):
+    from itertools import combinations
+    from panelcast.operators import regression as rg
+    rng = np.random.default_rng(12)
+    n = 60
+    x = rng.normal(size=(n, 4))
+    y = 1 + 2 * x[:, 0] - 3 * x[:, 2]
+    names = ["A", "B", "C", "D"]
+    # Made-up predictors; the target is an exact linear function of A and C.
+    rows = [(1, float(y[i]), [float(v) for v in x[i]], names) for i in range(n)]
+    wide = spark.createDataFrame(rows, "court_id long, y double, x array<double>, names array<string>")
+    fits = rg.subset_fits(rg.moments(wide, 4), 4).toPandas()
+    assert fits.groupby("k").size().to_dict() == {1: 4, 2: 6, 3: 4, 4: 1}
+    best_pair = fits[(fits.k == 2) & (fits["rank"] == 1)].iloc[0]
+    assert list(best_pair.predictors) == ["A", "C"] and best_pair.r2 == pytest.approx(1.0)
+    for _, r in fits.iterrows():
+        idx = [names.index(p) for p in r.predictors]
+        xm = np.column_stack([np.ones(n), x[:, idx]])
+        beta, *_ = np.linalg.lstsq(xm, y, rcond=None)
+        r2 = 1 - np.sum((y - xm @ beta) ** 2) / np.sum((y - y.mean()) ** 2)
+        assert r.r2 == pytest.approx(r2, abs=1e-9)
+        assert r.adj_r2 == pytest.approx(1 - (1 - r2) * (n - 1) / (n - len(idx) - 1), abs=1e-9)
