@@ -62,6 +62,19 @@ FROM (SELECT DISTINCT court_id, type, weekday, count FROM weekday_type_counts WH
 GROUP BY ALL"""
 
 
+def top_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday totals feed restricted to each court's top series of the daily feed, with their totals."""
+    weekday = pn.load_weekday_panel(read_table(spark, data_dir, "weekday_type_counts"))
+    top = top_series_of_days(spark, data_dir).select("court_id", "series", F.col("total").alias("sum_count"))
+    return weekday.join(top, ["court_id", "series"], "inner").select(
+        "court_id", "series", "weekday", "value", "sum_count")
+
+
+TOP_WEEKDAY_COUNTS_SQL = f"""
+SELECT w.court_id, w.series, w.weekday, w.value, t.total AS sum_count
+FROM ({LOAD_WEEKDAY_COUNTS_SQL}) w JOIN ({TOP_SERIES_SQL}) t USING (court_id, series)"""
+
+
 def load_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly all-type totals per court as the single series 'total'."""
     return totals_panel(spark, data_dir)
