@@ -5,15 +5,26 @@ its type is known. Among the distinct valid rows of one key, the row with the
 greatest receipt time is the current version; when distinct rows share that
 time the key is in conflict and none of its rows is kept.
 
-Everything runs after a single hash shuffle on the key: exact de-duplication,
-the version count and the latest-receipt test are all clustered by the key, so
-Spark plans them on the same partitions. A key holds only its own versions,
-so no partition is ever dominated by one hot key.
+The work is done with aggregations and equi-joins, never with a window over
+the key, so one key (or one group of exact copies) holding a large share of
+the feed does not end up in a single task:
+
+* exact copies collapse in the map-side half of a hash aggregation, before
+  any row is shuffled;
+* the per-key summary (latest receipt, rows at it, rows in all) is two
+  partial aggregations over narrow columns;
+* the current row is found by joining on ``(key, receipt time)``, which
+  spreads the versions of a hot key over many partitions, and adaptive
+  execution splits whatever skew remains.
+
+In the full-row ingest, the long text columns are shuffled once: the rows are
+de-duplicated on ``(key, fingerprint)`` and every later join is on those same
+columns, so only narrow flag tables move to meet them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import repair_label
@@ -33,18 +44,29 @@ def clean_outcome(col: str = "outcome") -> F.Column:
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
-def resolve_versions(raw: DataFrame, key: str = "judgment_id", order: str = "recorded_at") -> DataFrame:
-    """Distinct valid rows with ``n_versions``, ``is_latest`` and ``n_latest`` per key.
+def version_summary(rows: DataFrame, key: str = "judgment_id", order: str = "recorded_at") -> DataFrame:
+    """Per key of distinct valid ``rows``: ``latest`` receipt time, ``n_latest`` rows at it, ``n_versions`` rows."""
+    per_time = rows.groupBy(key, order).agg(F.count(F.lit(1)).alias("_n_at"))
+    return per_time.groupBy(key).agg(
+        F.max(order).alias("latest"),
+        F.max_by("_n_at", order).alias("n_latest"),
+        F.sum("_n_at").cast("int").alias("n_versions"))
 
-    ``raw`` is assumed valid already; the caller splits off invalid rows.
+
+def split_versions(rows: DataFrame, key: str = "judgment_id",
+                   order: str = "recorded_at") -> tuple[DataFrame, DataFrame]:
+    """Split distinct valid ``rows`` into ``(current, conflicted)``.
+
+    ``current`` is the single row at the latest receipt time of each key,
+    with ``n_versions`` added; ``conflicted`` holds every row of each key
+    whose latest receipt time is shared by several distinct rows.
     """
-    per_key = Window.partitionBy(key)
-    distinct_rows = raw.repartition(key).dropDuplicates()
-    latest = (distinct_rows
-              .withColumn("n_versions", F.count(F.lit(1)).over(per_key).cast("int"))
-              .withColumn("is_latest", F.col(order) == F.max(order).over(per_key)))
-    at_latest = Window.partitionBy(key, "is_latest")
-    return latest.withColumn("n_latest", F.count(F.lit(1)).over(at_latest))
+    summary = version_summary(rows, key, order)
+    unique_latest = (summary.where(F.col("n_latest") == 1)
+                     .select(key, F.col("latest").alias(order), "n_versions"))
+    current = rows.join(unique_latest, [key, order])
+    conflicted = rows.join(summary.where(F.col("n_latest") > 1).select(key), key, "left_semi")
+    return current, conflicted
 
 
 def current_judgments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,10 +79,13 @@ def current_judgments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw_cols = raw.columns
     tagged = raw.withColumn("reason", rejection_reason())
     invalid = tagged.where(F.col("reason").isNotNull())
-    resolved = resolve_versions(tagged.where(F.col("reason").isNull()).drop("reason"))
-    current = resolved.where(F.col("is_latest") & (F.col("n_latest") == 1))
-    conflicts = (resolved.where(F.col("is_latest") & (F.col("n_latest") > 1)).select("judgment_id").distinct()
-                 .join(resolved, "judgment_id").select(*raw_cols).withColumn("reason", F.lit("conflict")))
+    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    ids = ["judgment_id", "_fp"]
+    distinct_rows = valid.withColumn("_fp", row_fingerprint(valid)).dropDuplicates(ids)
+    current_ids, conflicted_ids = split_versions(distinct_rows.select(*ids, "recorded_at"))
+    current = distinct_rows.join(current_ids.select(*ids, "n_versions"), ids)
+    conflicts = (distinct_rows.join(conflicted_ids.select(*ids), ids, "left_semi")
+                 .select(*raw_cols).withColumn("reason", F.lit("conflict")))
     clean = current.select(
         "judgment_id", "court_id", repair_label("case_type").alias("type"), "judged_at",
         F.to_date("judged_at").alias("judgment_date"), "recorded_at", "chamber", "rapporteur_code",
@@ -83,14 +108,14 @@ def row_fingerprint(df: DataFrame) -> F.Column:
 def current_decision_keys(raw: DataFrame) -> DataFrame:
     """One row per kept decision with only ``court_id``, repaired ``type`` and ``judgment_date``.
 
-    Same rules as :func:`current_judgments`, but the shuffle on the decision id
-    carries a fingerprint of each row instead of the row itself.
+    Same rules as :func:`current_judgments`, but every shuffle carries a
+    fingerprint of each row instead of the row itself.
     """
     narrow = (raw.where(rejection_reason().isNull())
               .select("judgment_id", "court_id", "case_type", "judged_at", "recorded_at",
-                      row_fingerprint(raw).alias("fingerprint")))
-    resolved = resolve_versions(narrow)
-    current = resolved.where(F.col("is_latest") & (F.col("n_latest") == 1))
+                      row_fingerprint(raw).alias("fingerprint"))
+              .dropDuplicates())
+    current, _ = split_versions(narrow)
     return current.select("judgment_id", "court_id", repair_label("case_type").alias("type"),
                           F.to_date("judged_at").alias("judgment_date"))
 

@@ -81,14 +81,13 @@ class UpsertSink:
         """Recompute current versions, conflicts and day counts of the touched buckets from the log."""
         log = (spark.read.schema(LOG_SCHEMA).parquet(self.path("log"))
                .where(F.col("bucket").isin(touched)).drop("batch", "bucket"))
-        resolved = vs.resolve_versions(log)
-        conflicts = (resolved.where(F.col("is_latest") & (F.col("n_latest") > 1)).select("judgment_id").distinct()
-                     .join(resolved, "judgment_id").select(*LOG_COLUMNS)
+        # A resend replayed in a later batch is logged again, so the log is de-duplicated first.
+        current, conflicted = vs.split_versions(log.dropDuplicates())
+        conflicts = (conflicted.select(*LOG_COLUMNS)
                      .withColumn("reason", F.lit("conflict"))
                      .withColumn("bucket", bucket_of(buckets=self.buckets)))
         (conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path("quarantine_conflicts")))
-        current = resolved.where(F.col("is_latest") & (F.col("n_latest") == 1))
         clean = current.select(
             "judgment_id", "court_id", vs.repair_label("case_type").alias("type"),
             F.to_date("judged_at").alias("judgment_date"), "recorded_at", vs.clean_outcome().alias("outcome"),

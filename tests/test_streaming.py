@@ -109,3 +109,42 @@ def test_fingerprinted_counts_match_full_rows(spark):
     full = sorted((r.judgment_id, r.type, r.judgment_date) for r in clean.collect())
     keys = sorted((r.judgment_id, r.type, r.judgment_date) for r in current_decision_keys(raw).collect())
     assert keys == full == [(1, "Agravo", dt.date(2012, 3, 1)), (4, "Recurso Cível", dt.date(2012, 3, 5))]
+
+
+def brute_force_current(rows):
+    """Current version per decision by direct enumeration of the rules, for comparison."""
+    valid = {repr(r): r for r in rows if r[3] is not None and r[3] <= r[4] and r[2] is not None}.values()
+    by_id = {}
+    for r in valid:
+        by_id.setdefault(r[0], []).append(r)
+    kept = {}
+    for jid, versions in by_id.items():
+        latest = max(v[4] for v in versions)
+        at_latest = [v for v in versions if v[4] == latest]
+        if len(at_latest) == 1:
+            kept[jid] = (at_latest[0], len(versions))
+    return kept
+
+
+def test_hot_decision_with_many_versions_and_copies(spark):
+    d = dt.datetime
+    rows = []
+    # One decision holds most rows: 300 distinct versions, each sent three times, plus 200 copies of the latest.
+    for i in range(300):
+        rows += [row(1, 1, "Agravo", d(2012, 1, 1), d(2012, 1, 2) + dt.timedelta(minutes=i), f"v{i}")] * 3
+    rows += [row(1, 1, "Agravo", d(2012, 1, 1), d(2012, 1, 2) + dt.timedelta(minutes=299), "v299")] * 200
+    # A second hot decision whose latest receipt time is shared by two distinct rows.
+    for i in range(100):
+        rows.append(row(2, 1, "Agravo", d(2012, 1, 1), d(2012, 1, 2) + dt.timedelta(minutes=i), f"w{i}"))
+    rows.append(row(2, 1, "Agravo", d(2012, 1, 1), d(2012, 1, 2) + dt.timedelta(minutes=99), "other"))
+    # Odd rows: an invalid date order, a missing type, and a plain single decision.
+    rows += [row(3, 2, "Agravo", d(2013, 1, 2), d(2013, 1, 1), "x"), row(4, 2, None, d(2013, 1, 1), d(2013, 1, 2), "x"),
+             row(5, 2, "Agravo", d(2013, 1, 1), d(2013, 1, 2), "x")]
+    raw = spark.createDataFrame(rows, JUDGMENTS).repartition(5)
+    clean, quarantine = current_judgments(raw)
+    got = {r.judgment_id: (r.outcome, r.n_versions) for r in clean.collect()}
+    want = {jid: (r[7], n) for jid, (r, n) in brute_force_current(rows).items()}
+    assert got == want == {1: ("v299", 300), 5: ("x", 1)}
+    reasons = {(r.judgment_id, r.reason) for r in quarantine.collect()}
+    assert reasons == {(2, "conflict"), (3, "judged_after_recorded"), (4, "null_type")}
+    assert quarantine.where("reason = 'conflict'").count() == 101
