@@ -1,9 +1,13 @@
 """Relationships between the series of a panel: lagged cross-correlation,
 correlation tests, pairwise moments and unit-root tests.
 
-Pair statistics are built by a self-join of the panel on ``(by, ds)``, so each
-date contributes one row per ordered pair of that panel's series. Panels are
-first cut to their top series, which bounds the pairs per date by k^2.
+Correlations, covariances and regression lines need, per ordered pair of
+series, only six sums over the dates both series share. They are computed as
+Gram matrices over blocks of consecutive dates (:func:`pair_moments`), so a
+block emits one row per pair rather than one row per pair and date, and Spark
+adds the blocks up. The lagged cross-correlation, which needs the aligned
+values themselves, self-joins the panel on ``(by, ds)``; it is applied to each
+court's top series only, which bounds the pairs per date by k^2.
 """
 
 from __future__ import annotations
@@ -35,6 +39,72 @@ def pair_rows(panel: DataFrame, *, by: Sequence[str] = BY, require_values: bool
     return pairs
 
 
+MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+
+def pair_moments(panel: DataFrame, *, by: Sequence[str] = BY, block_days: int = 4 * 366) -> DataFrame:
+    """Sums over common dates for every ordered pair of distinct series.
+
+    Returns ``(by, series_x, series_y, n, sx, sy, sxx, syy, sxy, cx, cy)``: for
+    the ``n`` dates on which both series have a non-null value, the sums of
+    ``x - cx``, ``y - cy``, their squares and their product, where ``cx`` and
+    ``cy`` are each series' first observed value. Shifting by a value of the
+    series keeps the sums well conditioned, keeps integer counts exact, and
+    makes the sums of a series that is constant on the common dates exactly
+    zero. Pairs without a common date have no row.
+
+    The panel is cut into blocks of ``block_days`` consecutive days per
+    ``by``; each block becomes a dates-by-series matrix whose Gram products
+    give the block's sums for all pairs at once, and the blocks are summed.
+    A block's size is bounded by its days times its series, however large
+    one court is.
+    """
+    by = list(by)
+    observed = panel.where(F.col("value").isNotNull()).select(*by, "series", "ds", F.col("value").cast("double"))
+    shifts = observed.groupBy(*by, "series").agg(F.min_by("value", "ds").alias("c"))
+    blocks = (observed.join(shifts, by + ["series"])
+              .select(*by, "series", "c", (F.col("value") - F.col("c")).alias("v"),
+                      F.floor(F.datediff("ds", F.lit("1970-01-01")) / block_days).cast("long").alias("_block"),
+                      F.datediff("ds", F.lit("1970-01-01")).alias("_day")))
+    key_fields = [f for f in panel.schema.fields if f.name in by]
+    schema = T.StructType(key_fields + [
+        T.StructField("series_x", T.StringType()), T.StructField("series_y", T.StringType()),
+        *[T.StructField(m, T.DoubleType()) for m in MOMENTS],
+        T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())])
+
+    def gram(pdf: pd.DataFrame) -> pd.DataFrame:
+        names = sorted(pdf["series"].unique())
+        wide = pdf.pivot_table(index="_day", columns="series", values="v", aggfunc="first").reindex(columns=names)
+        mask = wide.notna().to_numpy(dtype=float)
+        x = wide.fillna(0.0).to_numpy(dtype=float)
+        x2 = x * x
+        n = mask.T @ mask
+        sums = {"n": n, "sx": x.T @ mask, "sy": mask.T @ x, "sxx": x2.T @ mask, "syy": mask.T @ x2, "sxy": x.T @ x}
+        i, j = np.nonzero((n > 0) & ~np.eye(len(names), dtype=bool))
+        shift = pdf.groupby("series")["c"].first().reindex(names).to_numpy(dtype=float)
+        out = pd.DataFrame({"series_x": np.asarray(names, dtype=object)[i], "series_y": np.asarray(names, dtype=object)[j],
+                            **{m: sums[m][i, j] for m in MOMENTS}, "cx": shift[i], "cy": shift[j]})
+        for k in by:
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[schema.fieldNames()]
+
+    pk = by + ["series_x", "series_y"]
+    partial = spread(blocks, *by, "_block").groupBy(*by, "_block").applyInPandas(gram, schema)
+    return partial.groupBy(*pk).agg(*[F.sum(m).alias(m) for m in MOMENTS],
+                                    F.first("cx").alias("cx"), F.first("cy").alias("cy"))
+
+
+def comoments(moments: DataFrame) -> DataFrame:
+    """Add centred sums ``cxx``, ``cyy`` and ``cxy`` and the common-date means ``mx`` and ``my``."""
+    n = F.col("n")
+    return (moments
+            .withColumn("cxx", F.col("sxx") - F.col("sx") * F.col("sx") / n)
+            .withColumn("cyy", F.col("syy") - F.col("sy") * F.col("sy") / n)
+            .withColumn("cxy", F.col("sxy") - F.col("sx") * F.col("sy") / n)
+            .withColumn("mx", F.col("cx") + F.col("sx") / n)
+            .withColumn("my", F.col("cy") + F.col("sy") / n))
+
+
 def cross_correlation(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     """Lagged cross-correlation of every ordered pair on its common dates.
 
@@ -80,22 +150,21 @@ def pearson_test(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     """Pearson correlation test and least-squares line of y on x for every ordered pair."""
     by = list(by)
     pk = by + ["series_x", "series_y"]
-    stats = (pair_rows(panel, by=by).groupBy(*pk)
-             .agg(F.count(F.lit(1)).cast("int").alias("n"), F.corr("x", "y").alias("r0"),
-                  F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"),
-                  F.regr_slope("y", "x").alias("slope0"), F.regr_intercept("y", "x").alias("intercept0")))
-    ok = (F.col("n") >= 4) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    r = F.when(ok, F.col("r0"))
+    stats = comoments(pair_moments(panel, by=by))
+    ok = (F.col("n") >= 4) & (F.col("cxx") > 0) & (F.col("cyy") > 0)
+    r = F.when(ok, F.col("cxy") / F.sqrt(F.col("cxx") * F.col("cyy")))
     t = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2.0, 1.0 - F.col("r") * F.col("r")))
     half = F.try_divide(F.lit(Z_975), F.sqrt(F.col("n") - 3.0))
-    return (stats.withColumn("r", r)
+    slope = F.col("cxy") / F.col("cxx")
+    return (stats.withColumn("n", F.col("n").cast("int"))
+            .withColumn("r", r)
             .withColumn("t", t)
             .withColumn("df", F.when(ok, F.col("n") - 2).cast("int"))
             .withColumn("p_value", F.when(ok, t_p_value(F.col("t"), F.col("df"))))
             .withColumn("ci_low", F.tanh(F.atanh("r") - half))
             .withColumn("ci_high", F.tanh(F.atanh("r") + half))
             .select(*pk, "n", "r", "t", "df", "p_value", "ci_low", "ci_high",
-                    F.when(ok, F.col("slope0")).alias("slope"), F.when(ok, F.col("intercept0")).alias("intercept")))
+                    F.when(ok, slope).alias("slope"), F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept")))
 
 
 def pairwise_summary(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
@@ -109,14 +178,13 @@ def pairwise_summary(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     all_pairs = (names.select(*by, F.col("series").alias("series_x"))
                  .join(names.select(*by, F.col("series").alias("series_y")), by)
                  .where(F.col("series_x") != F.col("series_y")))
-    stats = (pair_rows(panel, by=by).groupBy(*pk)
-             .agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov0"), F.corr("x", "y").alias("corr0"),
-                  F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")))
-    ok = (F.col("n") >= 2)
+    stats = comoments(pair_moments(panel, by=by))
+    ok = F.col("n") >= 2
     return (all_pairs.join(stats, pk, "left")
             .select(*pk, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                    F.when(ok, F.col("cov0")).alias("cov"),
-                    F.when(ok & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("corr0")).alias("corr")))
+                    F.when(ok, F.col("cxy") / (F.col("n") - 1)).alias("cov"),
+                    F.when(ok & (F.col("cxx") > 0) & (F.col("cyy") > 0),
+                           F.col("cxy") / F.sqrt(F.col("cxx") * F.col("cyy"))).alias("corr")))
 
 
 # Critical values of the Dickey-Fuller test for the model with constant and trend

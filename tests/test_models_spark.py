@@ -246,3 +246,61 @@ def test_subset_regression_matches_numpy(spark):
         r2 = 1 - np.sum((y - xm @ beta) ** 2) / np.sum((y - y.mean()) ** 2)
         assert r.r2 == pytest.approx(r2, abs=1e-9)
         assert r.adj_r2 == pytest.approx(1 - (1 - r2) * (n - 1) / (n - len(idx) - 1), abs=1e-9)
+
+
+def brute_pairs(rows):
+    """Per ordered pair of series, the common-date values, by direct enumeration."""
+    by_series = {}
+    for court, series, ds, v in rows:
+        if v is not None:
+            by_series.setdefault((court, series), {})[ds] = v
+    out = {}
+    for (c1, a), xa in by_series.items():
+        for (c2, b), xb in by_series.items():
+            if c1 == c2 and a != b:
+                common = sorted(set(xa) & set(xb))
+                out[(c1, a, b)] = (np.array([xa[d] for d in common]), np.array([xb[d] for d in common]))
+    return out
+
+
+def test_block_moments_match_direct_statistics(spark):
+    rng = np.random.default_rng(7)
+    days = [dt.date(2001, 1, 1) + dt.timedelta(days=3 * i) for i in range(400)]
+    rows = []
+    for d in days:
+        rows.append((1, "a", d, float(rng.integers(0, 1000))))
+        rows.append((1, "b", d, None if rng.random() < 0.2 else 1e6 + rng.random()))
+        if d.year == 2002:
+            rows.append((1, "c", d, 5.0))           # constant wherever it is present
+    rows += [(1, "lonely", dt.date(1990, 1, 1), 3.0),  # shares no date with the others
+             (2, "a", days[0], 1.0), (2, "b", days[0], 2.0), (2, "a", days[1], 2.0), (2, "b", days[1], 2.0)]
+    panel = spark.createDataFrame(rows, "court_id bigint, series string, ds date, value double")
+    want = brute_pairs(rows)
+    summary = {(r.court_id, r.series_x, r.series_y): r
+               for r in cr.pairwise_summary(panel).collect()}
+    assert set(summary) == set(want)
+    for key, (x, y) in want.items():
+        got = summary[key]
+        assert got.n == len(x)
+        if len(x) < 2:
+            assert got.cov is None and got.corr is None
+            continue
+        assert got.cov == pytest.approx(np.cov(x, y)[0, 1], rel=1e-9, abs=1e-9)
+        if np.ptp(x) == 0 or np.ptp(y) == 0:
+            assert got.corr is None
+        else:
+            assert got.corr == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9)
+    tests = {(r.court_id, r.series_x, r.series_y): r for r in cr.pearson_test(panel).collect()}
+    x, y = want[(1, "a", "b")]
+    slope, intercept = np.polyfit(x, y, 1)
+    got = tests[(1, "a", "b")]
+    assert got.r == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9)
+    assert got.slope == pytest.approx(slope, rel=1e-6, abs=1e-12)
+    assert got.intercept == pytest.approx(intercept, rel=1e-9)
+    assert tests[(1, "a", "c")].r is None and tests[(2, "a", "b")].r is None
+    # Short blocks split every series over many groups; the sums must not change.
+    small = {(r.court_id, r.series_x, r.series_y): (r.n, r.sxy) for r in cr.pair_moments(panel, block_days=30).collect()}
+    large = {(r.court_id, r.series_x, r.series_y): (r.n, r.sxy) for r in cr.pair_moments(panel).collect()}
+    assert small.keys() == large.keys()
+    for k in small:
+        assert small[k][0] == large[k][0] and small[k][1] == pytest.approx(large[k][1], rel=1e-9, abs=1e-6)
