@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.labels import repair_label
 
@@ -93,16 +94,34 @@ def current_judgments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, invalid.unionByName(conflicts)
 
 
-def row_fingerprint(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's full content (timestamps to the microsecond), standing in for the row.
+def _null_shape(col: F.Column, data_type: T.DataType) -> list[F.Column]:
+    """Columns that record where NULLs sit inside a value: the value itself,
+    each field of a struct, and each element of an array (with its length)."""
+    shape = [col.isNull()]
+    if isinstance(data_type, T.StructType):
+        for field in data_type.fields:
+            shape += _null_shape(col[field.name], field.dataType)
+    elif isinstance(data_type, T.ArrayType):
+        shape.append(F.transform(col, lambda e: e.isNull()))
+    return shape
+
 
-    Two rows share a fingerprint exactly when they are identical, barring a
-    SHA-256 collision, so versions can be de-duplicated and compared without
-    moving their long text columns through a shuffle.
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """A 96-bit hash of a row's full content, standing in for the row.
+
+    It joins a 64-bit xxHash and a 32-bit Murmur3 hash, both computed by Spark
+    on the binary values, over every column plus the positions of its NULLs
+    (the hashes skip NULLs, so without the positions a NULL could move between
+    fields unseen). Two distinct versions of one record share a fingerprint
+    only by a hash collision, about 2^-96 per pair, so versions can be
+    de-duplicated and compared without moving their long text columns through
+    a shuffle.
     """
-    fields = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)
-              for f in df.schema.fields]
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    fields = []
+    for f in df.schema.fields:
+        fields.append(F.col(f.name))
+        fields += _null_shape(F.col(f.name), f.dataType)
+    return F.concat(F.hex(F.xxhash64(*fields)), F.lit("-"), F.hex(F.hash(*fields)))
 
 
 def current_decision_keys(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each micro-batch is applied by ``foreachBatch``:
 
 1. invalid rows go to ``quarantine/batch=<id>`` and the batch's distinct valid
    rows to ``log/batch=<id>/bucket=<b>``, where ``b`` hashes the decision id; the
-   log keeps the columns the target needs plus a SHA-256 fingerprint of the
+   log keeps the columns the target needs plus a 96-bit fingerprint of the
    whole record, so resends are recognized without storing long texts twice;
    both writes overwrite their own batch folder, so replaying a batch after a
    restart writes the same files again;

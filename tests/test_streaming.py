@@ -148,3 +148,25 @@ def test_hot_decision_with_many_versions_and_copies(spark):
     reasons = {(r.judgment_id, r.reason) for r in quarantine.collect()}
     assert reasons == {(2, "conflict"), (3, "judged_after_recorded"), (4, "null_type")}
     assert quarantine.where("reason = 'conflict'").count() == 101
+
+
+def test_fingerprint_sees_null_positions_inside_nested_values(spark):
+    from panelcast.operators.versions import row_fingerprint
+    d = dt.datetime
+    base = row(1, 1, "Agravo", d(2012, 3, 1), d(2012, 3, 2), "provido")
+    variants = [
+        base,
+        base[:10] + (["a", None],) + base[11:],
+        base[:10] + ([None, "a"],) + base[11:],
+        base[:10] + (["a", None, None],) + base[11:],
+        base[:10] + ([],) + base[11:],
+        base[:10] + (None,) + base[11:],
+        base[:11] + ({"district": None, "judge_code": "x"},),
+        base[:11] + ({"district": "x", "judge_code": None},),
+        base[:11] + (None,),
+        base[:5] + (None, "x") + base[7:],
+        base[:5] + ("x", None) + base[7:],
+    ]
+    df = spark.createDataFrame(variants + [base], JUDGMENTS)
+    prints = [r.fp for r in df.select(row_fingerprint(df).alias("fp")).collect()]
+    assert len(set(prints[:-1])) == len(variants) and prints[-1] == prints[0]
