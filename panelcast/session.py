@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the session (``spark.checkpoint.dir``), which on a cluster names
-    storage every executor can reach. Raises if the session names none.
+    storage every executor can reach. A session on a local master, where one
+    machine's disk is the shared storage, gets a fresh folder of its own when
+    none is named; any other session without the setting raises.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="panelcast-checkpoints-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     sc.setCheckpointDir(configured)
