@@ -17,16 +17,16 @@ def load_count_panel(raw: DataFrame, date_col: str, *, type_col: str = "type",
     """Panel of a typed count feed: repaired labels, resent rows counted once.
 
     Identical raw rows count once; NULL counts are ignored; two raw spellings of
-    one label merge after repair. One shuffle serves both the de-duplication and
-    the sum: rows are hash-partitioned on ``(by, date)``, which already clusters
-    every group of either aggregate, so Spark adds no second exchange.
+    one label merge after repair. Both steps are hash aggregations with a
+    map-side half: copies of a row collapse inside each input partition before
+    the de-duplication shuffles, and the sum shuffles partial sums, so neither
+    a large group of copies nor a busy court and date lands whole in one task.
     """
     by = list(by)
     cols = by + [date_col, type_col, count_col]
     distinct_rows = (
         raw.select(*cols)
         .where(F.col(count_col).isNotNull())
-        .repartition(*by, date_col)
         .dropDuplicates(cols)
     )
     return (
@@ -43,7 +43,6 @@ def load_weekday_panel(raw: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     return (
         raw.select(*cols)
         .where(F.col("count").isNotNull())
-        .repartition(*by, "weekday")
         .dropDuplicates(cols)
         .groupBy(*by, repair_label("type").alias("series"), "weekday")
         .agg(F.sum("count").alias("value"))
@@ -57,7 +56,6 @@ def load_totals_panel(raw: DataFrame, *, by: Sequence[str] = BY, series: str = "
     return (
         raw.select(*cols)
         .where(F.col("count").isNotNull())
-        .repartition(*by, "year_month")
         .dropDuplicates(cols)
         .groupBy(*by, F.col("year_month").alias("ds"))
         .agg(F.sum("count").cast("double").alias("value"))

@@ -93,7 +93,11 @@ def test_day_panel_reads_only_needed_columns(spark, sf_dir):
     plan = feeds.load_day_panel(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<court_id:bigint,judgment_date:date,type:string,count:bigint>" in plan
     assert "PushedFilters: [IsNotNull(count)]" in plan
-    assert plan.count("Exchange") == 1
+    # Every shuffle moves the output of a map-side aggregation, never raw rows.
+    lines = plan.splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2
+    assert all("HashAggregate" in lines[i + 1] for i in shuffles)
 
 
 def test_enrich_days_falls_back_to_a_shuffled_join(spark):
