@@ -6,8 +6,8 @@ series, only six sums over the dates both series share. They are computed as
 Gram matrices over blocks of consecutive dates (:func:`pair_moments`), so a
 block emits one row per pair rather than one row per pair and date, and Spark
 adds the blocks up. The lagged cross-correlation, which needs the aligned
-values themselves, self-joins the panel on ``(by, ds)``; it is applied to each
-court's top series only, which bounds the pairs per date by k^2.
+values themselves, works on one panel's dates-by-series matrix at a time.
+No step builds a row per pair and date.
 """
 
 from __future__ import annotations
@@ -18,27 +18,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.stats import Z_975, ols, t_two_sided_p
-from panelcast.session import materialize, spread
+from panelcast.functions.stats import Z_975, acf_ccf, ols, t_two_sided_p
+from panelcast.session import spread
 
 BY = ("court_id",)
 
 
-def pair_rows(panel: DataFrame, *, by: Sequence[str] = BY, require_values: bool = True) -> DataFrame:
-    """Rows ``(by, series_x, series_y, ds, x, y)`` for every ordered pair of distinct series on a shared date."""
-    by = list(by)
-    left = panel.select(*by, F.col("series").alias("series_x"), "ds", F.col("value").alias("x"))
-    right = panel.select(*by, F.col("series").alias("series_y"), "ds", F.col("value").alias("y"))
-    pairs = left.join(right, by + ["ds"]).where(F.col("series_x") != F.col("series_y"))
-    if require_values:
-        pairs = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return pairs
-
-
 MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
 
 
@@ -109,34 +98,51 @@ def cross_correlation(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     """Lagged cross-correlation of every ordered pair on its common dates.
 
     r(k) = sum_t (x[t+k] - mean x)(y[t] - mean y) / sqrt(Sxx Syy), with means and
-    sums of squares over all n common dates and k = -L..L, L = floor(10 log10(n/2)).
-    The lag products are an equi-join of the centred pair rows with themselves on
-    ``t_x = t_y + k`` after exploding the 2L+1 lags on one side.
+    sums of squares over the n dates where both series have a value, t the
+    position among those dates, and k = -L..L, L = |floor(10 log10(n/2))|,
+    keeping lags shorter than n. ``band`` is 1.96 / sqrt(n); ``ccf`` is NULL
+    when either series is constant on the common dates.
+
+    Each group is one panel (say, a court's aligned top series), whose size is
+    bounded by its calendar times its series; the panel becomes a
+    dates-by-series matrix and every pair's lags are computed from it, so only
+    result rows leave the group.
     """
     by = list(by)
-    pk = by + ["series_x", "series_y"]
-    w = Window.partitionBy(*pk)
-    # The panel feeds both sides of the self-join; compute it once.
-    panel = materialize(panel)
-    centred = (pair_rows(panel, by=by)
-               .withColumn("n", F.count(F.lit(1)).over(w))
-               .withColumn("t", F.row_number().over(w.orderBy("ds")))
-               .withColumn("xc", F.col("x") - F.avg("x").over(w))
-               .withColumn("yc", F.col("y") - F.avg("y").over(w))
-               .withColumn("denom", F.sqrt(F.sum(F.col("xc") * F.col("xc")).over(w)
-                                           * F.sum(F.col("yc") * F.col("yc")).over(w)))
-               .withColumn("max_lag", F.floor(10 * F.log10(F.col("n") / 2.0)).cast("int")))
-    xs = centred.select(*pk, "n", "denom", "max_lag", F.col("t").alias("tx"), "xc",
-                        F.explode(F.sequence(-F.col("max_lag"), F.col("max_lag"))).alias("lag"))
-    xs = xs.withColumn("t", F.col("tx") - F.col("lag"))
-    ys = centred.select(*pk, "t", "yc")
-    products = xs.join(ys, pk + ["t"])
-    return (products.groupBy(*pk, "lag")
-            .agg(F.sum(F.col("xc") * F.col("yc")).alias("s"), F.first("denom").alias("denom"),
-                 F.first("n").alias("n"))
-            .select(*pk, F.col("lag").cast("int"),
-                    F.when(F.col("denom") > 0, F.col("s") / F.col("denom")).alias("ccf"),
-                    (F.lit(1.96) / F.sqrt("n")).alias("band"), F.col("n").cast("int")))
+    key_fields = [f for f in panel.schema.fields if f.name in by]
+    schema = T.StructType(key_fields + [
+        T.StructField("series_x", T.StringType()), T.StructField("series_y", T.StringType()),
+        T.StructField("lag", T.IntegerType()), T.StructField("ccf", T.DoubleType()),
+        T.StructField("band", T.DoubleType()), T.StructField("n", T.IntegerType())])
+
+    def lags_of_panel(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot_table(index="ds", columns="series", values="value", aggfunc="first").sort_index()
+        names = sorted(wide.columns)
+        parts = []
+        for a in names:
+            for b in names:
+                if a == b:
+                    continue
+                both = wide[[a, b]].dropna()
+                n = len(both)
+                if n == 0:
+                    continue
+                max_lag = abs(math.floor(10 * math.log10(n / 2)))
+                lags = np.arange(-max_lag, max_lag + 1)
+                r = acf_ccf(both[a].to_numpy(), both[b].to_numpy(), max_lag)
+                keep = np.abs(lags) < n
+                parts.append(pd.DataFrame({"series_x": a, "series_y": b, "lag": lags[keep].astype("int32"),
+                                           "ccf": r[keep], "band": 1.96 / math.sqrt(n), "n": np.int32(n)}))
+        if not parts:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        out = pd.concat(parts, ignore_index=True)
+        for k in reversed(by):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[schema.fieldNames()]
+
+    rows = panel.where(F.col("value").isNotNull()).select(*by, "series", "ds", F.col("value").cast("double"))
+    result = spread(rows, *by).groupBy(*by).applyInPandas(lags_of_panel, schema)
+    return nan_to_null(result, ["ccf"])
 
 
 @F.pandas_udf(T.DoubleType())

@@ -304,3 +304,34 @@ def test_block_moments_match_direct_statistics(spark):
     assert small.keys() == large.keys()
     for k in small:
         assert small[k][0] == large[k][0] and small[k][1] == pytest.approx(large[k][1], rel=1e-9, abs=1e-6)
+
+
+def test_cross_correlation_on_gaps_nulls_constants_and_single_dates(spark):
+    ds = months(30)
+    rows = [(1, "a", d, float(i % 7)) for i, d in enumerate(ds)]
+    rows += [(1, "b", d, None if i % 5 == 0 else float(i * i % 11)) for i, d in enumerate(ds) if i % 3]
+    rows += [(1, "c", d, 4.0) for d in ds[:10]]                      # constant
+    rows += [(2, "a", ds[0], 1.0), (2, "b", ds[0], 2.0), (2, "b", ds[1], 3.0)]  # one shared date
+    panel = spark.createDataFrame(rows, "court_id long, series string, ds date, value double")
+    got = cr.cross_correlation(panel).toPandas()
+    values = {}
+    for court, s, d, v in rows:
+        if v is not None:
+            values.setdefault((court, s), {})[d] = v
+    expected = 0
+    for (c1, a), xa in values.items():
+        for (c2, b), xb in values.items():
+            if c1 != c2 or a == b:
+                continue
+            common = sorted(set(xa) & set(xb))
+            n = len(common)
+            part = got[(got.court_id == c1) & (got.series_x == a) & (got.series_y == b)].sort_values("lag")
+            max_lag = abs(math.floor(10 * math.log10(n / 2)))
+            want = acf_ccf([xa[d] for d in common], [xb[d] for d in common], max_lag)
+            lags = [k for k in range(-max_lag, max_lag + 1) if abs(k) < n]
+            assert list(part.lag) == lags and (part.n == n).all()
+            assert np.allclose(part.ccf.to_numpy(dtype=float), want[[k + max_lag for k in lags]], equal_nan=True)
+            expected += len(lags)
+    assert len(got) == expected
+    assert got[got.series_y == "c"].ccf.isna().all()
+    assert list(got[got.court_id == 2].lag) == [0, 0] and got[got.court_id == 2].ccf.isna().all()
