@@ -139,3 +139,24 @@ def test_adding_a_panel_does_not_change_another(spark, sf_dir):
     both = profile_top_types(load_count_panel(raw.unionByName(extra), "judgment_date"))
     ok, msg = frames_match(alone, both.where("court_id <> 999").toPandas())
     assert ok, msg
+
+
+def test_panel_with_a_large_group_of_copies_matches_brute_force(spark):
+    from panelcast.operators.panel import load_count_panel
+    import datetime as dt
+    d0 = dt.date(2016, 1, 4)
+    # One row sent 3,000 times dominates the feed; other rows are resent a few times or carry NULLs.
+    rows = [(1, d0, "Agravo", 7)] * 3000
+    for i in range(200):
+        d = d0 + dt.timedelta(days=i % 20)
+        rows += [(1 + i % 3, d, "Recurso C\\xc3\\xadvel" if i % 2 else "Recurso Cível", i % 9)] * (1 + i % 4)
+    rows += [(1, d0, "Agravo", None), (2, d0, "Agravo", None), (1, d0, "Agravo", 8)]
+    raw = spark.createDataFrame(rows, "court_id long, judgment_date date, type string, count long").repartition(9)
+    got = {(r.court_id, r.series, r.ds): r.value for r in load_count_panel(raw, "judgment_date").collect()}
+    want = {}
+    for court, day, label, n in set(rows):
+        if n is not None:
+            key = (court, label.replace("C\\xc3\\xadvel", "Cível"), day)
+            want[key] = want.get(key, 0.0) + n
+    assert got == want
+    assert got[(1, "Agravo", d0)] == 15.0
