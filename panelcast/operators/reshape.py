@@ -68,9 +68,11 @@ def split_by_fraction(panel: DataFrame, fraction: float = 0.8, *, by: Sequence[s
 def head_tail(panel: DataFrame, n: int = 6, *, by: Sequence[str] = BY) -> DataFrame:
     """First and last ``n`` rows of each series, numbered from their own end."""
     keys = list(by) + ["series"]
+    # One sort per series: the position from the end follows from the count.
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc("ds")))
-    last = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ds")))
-    ranked = panel.withColumn("head_pos", first).withColumn("tail_pos", last).where(
+    count = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    ranked = (panel.withColumn("head_pos", first).withColumn("_n", count)
+              .withColumn("tail_pos", F.col("_n") - F.col("head_pos") + 1)).where(
         (F.col("head_pos") <= n) | (F.col("tail_pos") <= n))
     ends = F.explode(F.array(
         F.when(F.col("head_pos") <= n, F.struct(F.lit("head").alias("end"), F.col("head_pos").cast("int").alias("pos"))),
