@@ -82,8 +82,11 @@ def current_judgments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     invalid = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     ids = ["judgment_id", "_fp"]
-    distinct_rows = valid.withColumn("_fp", row_fingerprint(valid)).dropDuplicates(ids)
-    current_ids, conflicted_ids = split_versions(distinct_rows.select(*ids, "recorded_at"))
+    fingerprinted = valid.withColumn("_fp", row_fingerprint(valid))
+    # Rows with one fingerprint are identical, so any of them stands for the group.
+    distinct_rows = (fingerprinted.groupBy(*ids)
+                     .agg(*[F.any_value(c).alias(c) for c in raw_cols if c != "judgment_id"]))
+    current_ids, conflicted_ids = split_versions(fingerprinted.select(*ids, "recorded_at").dropDuplicates())
     current = distinct_rows.join(current_ids.select(*ids, "n_versions"), ids)
     conflicts = (distinct_rows.join(conflicted_ids.select(*ids), ids, "left_semi")
                  .select(*raw_cols).withColumn("reason", F.lit("conflict")))

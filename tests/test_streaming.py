@@ -170,3 +170,14 @@ def test_fingerprint_sees_null_positions_inside_nested_values(spark):
     df = spark.createDataFrame(variants + [base], JUDGMENTS)
     prints = [r.fp for r in df.select(row_fingerprint(df).alias("fp")).collect()]
     assert len(set(prints[:-1])) == len(variants) and prints[-1] == prints[0]
+
+
+def test_ingest_does_not_depend_on_row_order_or_partitions(spark, sf_dir):
+    from panelcast.sources import read_table
+    raw = read_table(spark, sf_dir, "judgments")
+    shuffled = raw.orderBy(F.rand(seed=11)).repartition(7)
+    a_clean, a_quarantine = current_judgments(raw)
+    b_clean, b_quarantine = current_judgments(shuffled)
+    assert a_clean.exceptAll(b_clean).count() == 0 and b_clean.exceptAll(a_clean).count() == 0
+    assert a_quarantine.exceptAll(b_quarantine).count() == 0 and b_quarantine.exceptAll(a_quarantine).count() == 0
+    assert a_clean.count() == a_clean.select("judgment_id").distinct().count()
