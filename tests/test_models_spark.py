@@ -335,3 +335,12 @@ def test_cross_correlation_on_gaps_nulls_constants_and_single_dates(spark):
     assert len(got) == expected
     assert got[got.series_y == "c"].ccf.isna().all()
     assert list(got[got.court_id == 2].lag) == [0, 0] and got[got.court_id == 2].ccf.isna().all()
+
+
+def test_pair_statistics_never_join_rows_on_the_date(spark):
+    rows = [(1, s, d, float(i)) for i, d in enumerate(months(24)) for s in ("a", "b", "c")]
+    panel = spark.createDataFrame(rows, "court_id long, series string, ds date, value double")
+    for job in (cr.pairwise_summary, cr.pearson_test, cr.cross_correlation):
+        plan = job(panel)._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line]
+        assert not any("ds#" in line for line in joins), job.__name__
