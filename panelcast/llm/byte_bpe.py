@@ -170,7 +170,7 @@ def decode_ids(df: DataFrame, ranks_path: str, ids_column: str = "token_ids", ou
     @F.pandas_udf("binary")
     def decoded(column: pd.Series) -> pd.Series:
         decode = encoder(ranks_path).decode
-        return pd.Series([b"" if ids is None else decode(ids.tolist()) for ids in column], dtype=object)
+        return pd.Series([b"" if ids is None else decode(ids) for ids in column], dtype=object)
 
     return df.withColumn(output, decoded(F.col(ids_column)))
 
