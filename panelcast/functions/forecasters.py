@@ -107,7 +107,7 @@ def ets_forecast_path(y, error, trend, params, h):
         c = np.full(h, alpha)
     elif trend == "A":
         yhat = level + steps * slope
-        c = alpha + alpha * beta * steps
+        c = alpha + beta * steps
     else:
         damp_sum = np.array([sum(phi ** i for i in range(1, j + 1)) for j in steps])
         yhat = level + damp_sum * slope
@@ -182,6 +182,10 @@ def _arma_resid(w, ar, ma, mean):
     return e[p:]
 
 
+#: Largest autoregressive order that the ARIMA search tries.
+MAX_ORDER = 5
+
+
 def hannan_rissanen(w, p, q, with_mean):
     """Closed-form ARMA starting values: a long autoregression's residuals stand in for the
     innovations, then one least-squares regression on lagged values and lagged residuals."""
@@ -214,17 +218,23 @@ def _stationary(ar) -> bool:
 
 
 def fit_arma(w, p, q, with_mean):
-    """Conditional-sum-of-squares ARMA(p, q) fit; returns (aic, ar, ma, mean, sigma2) or None."""
+    """Conditional-sum-of-squares ARMA(p, q) fit; returns (aic, ar, ma, mean, sigma2) or None.
+
+    All orders are scored on the residuals after the first ``MAX_ORDER`` values, so
+    their criteria compare and don't depend on the series' scale.
+    """
     n = len(w)
     if n - p <= p + q + 2:
         return None
 
+    skip = max(0, min(MAX_ORDER, n // 3) - p)
+
     def loss(x):
         ar, ma = x[:p], x[p:p + q]
         mean = x[p + q] if with_mean else 0.0
         if not _stationary(ar) or not _stationary(-np.asarray(ma)):
             return np.inf
-        e = _arma_resid(w, ar, ma, mean)
+        e = _arma_resid(w, ar, ma, mean)[skip:]
         return len(e) * math.log(max(float(e @ e) / len(e), 1e-300))
 
     ar0, ma0, mean0 = hannan_rissanen(w, p, q, with_mean)
@@ -234,7 +244,7 @@ def fit_arma(w, p, q, with_mean):
         ma0 = np.zeros(q)
     x0 = np.concatenate([ar0, ma0, [mean0] if with_mean else []])
     if len(x0) == 0:
-        e = w.copy()
+        e = w[skip:]
         x, val = x0, len(e) * math.log(max(float(e @ e) / len(e), 1e-300))
     elif q == 0:
         x, val = x0, loss(x0)
@@ -244,7 +254,7 @@ def fit_arma(w, p, q, with_mean):
         return None
     ar, ma = x[:p], x[p:p + q]
     mean = x[p + q] if with_mean else 0.0
-    e = _arma_resid(w, ar, ma, mean)
+    e = _arma_resid(w, ar, ma, mean)[skip:]
     sigma2 = float(e @ e) / len(e)
     k = p + q + (1 if with_mean else 0) + 1
     aic = val + len(e) * (1 + math.log(2 * math.pi)) + 2 * k
@@ -364,13 +374,12 @@ def fit_tbats(y, h: int = 24, period: float = 12.0, max_harmonics: int = 5) -> F
             params = res[1]
             _, err, _, _ = _ets_filter(zs, "A", trend, *params)
             for ar1 in (False, True):
-                e = err.copy()
                 rho = 0.0
-                if ar1 and len(e) > 3:
-                    denom = float(e[:-1] @ e[:-1])
-                    rho = float(e[1:] @ e[:-1]) / denom if denom > 0 else 0.0
+                if ar1 and len(err) > 3:
+                    denom = float(err[:-1] @ err[:-1])
+                    rho = float(err[1:] @ err[:-1]) / denom if denom > 0 else 0.0
                     rho = max(min(rho, 0.98), -0.98)
-                    e = e[1:] - rho * e[:-1]
+                e = err[1:] - rho * err[:-1]
                 sse = float(e @ e)
                 if sse <= 0:
                     continue

@@ -171,12 +171,14 @@ def hp_trend(y: np.ndarray, lam: float = 1600.0) -> np.ndarray:
 
 def acf_ccf(x: np.ndarray, y: np.ndarray, max_lag: int) -> np.ndarray:
     """Cross-correlation r(k) = sum (x[t+k]-mx)(y[t]-my) / sqrt(Sxx Syy), k = -L..L."""
+    # Rounding leaves a constant series with deviations of this size beside its values.
+    noise = [1e-10 * np.max(np.abs(v)) for v in (x, y)]
     x = np.asarray(x, dtype=float) - np.mean(x)
     y = np.asarray(y, dtype=float) - np.mean(y)
     denom = math.sqrt(float(x @ x) * float(y @ y))
     n = len(x)
     out = np.full(2 * max_lag + 1, np.nan)
-    if denom <= 0:
+    if denom <= 0 or np.max(np.abs(x)) <= noise[0] or np.max(np.abs(y)) <= noise[1]:
         return out
     for j, k in enumerate(range(-max_lag, max_lag + 1)):
         if k >= 0:

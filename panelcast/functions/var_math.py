@@ -152,7 +152,7 @@ def prune_by_threshold(x, yy, threshold: float = 1.65):
         while True:
             keep = np.where(mask[j])[0]
             if len(keep) == 0:
-                return mask, "empty_equation"
+                break
             if tt <= len(keep):
                 return mask, "too_short"
             fit = ols(x[:, keep], yy[:, j])
@@ -164,7 +164,7 @@ def prune_by_threshold(x, yy, threshold: float = 1.65):
             if tabs.min() >= threshold:
                 break
             mask[j, keep[int(np.argmin(tabs))]] = False
-    return mask, "ok"
+    return mask, "ok" if mask.any(axis=1).all() else "empty_equation"
 
 
 def criteria(resid: np.ndarray, n_coef: int):

@@ -99,8 +99,8 @@ def cross_correlation(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
 
     r(k) = sum_t (x[t+k] - mean x)(y[t] - mean y) / sqrt(Sxx Syy), with means and
     sums of squares over the n dates where both series have a value, t the
-    position among those dates, and k = -L..L, L = |floor(10 log10(n/2))|,
-    keeping lags shorter than n. ``band`` is 1.96 / sqrt(n); ``ccf`` is NULL
+    position among those dates, and k = -L..L, L = floor(10 log10(n/2)),
+    keeping lags shorter than n; a single common date gives no row. ``band`` is 1.96 / sqrt(n); ``ccf`` is NULL
     when either series is constant on the common dates.
 
     Each group is one panel (say, a court's aligned top series), whose size is
@@ -127,7 +127,9 @@ def cross_correlation(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
                 n = len(both)
                 if n == 0:
                     continue
-                max_lag = abs(math.floor(10 * math.log10(n / 2)))
+                max_lag = math.floor(10 * math.log10(n / 2))
+                if max_lag < 0:
+                    continue
                 lags = np.arange(-max_lag, max_lag + 1)
                 r = acf_ccf(both[a].to_numpy(), both[b].to_numpy(), max_lag)
                 keep = np.abs(lags) < n
@@ -152,21 +154,36 @@ def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
                       for a, b in zip(t.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan))])
 
 
+def ordered_pairs(panel: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every ordered pair of distinct series of each panel."""
+    names = panel.select(*by, "series").distinct()
+    return (names.select(*by, F.col("series").alias("series_x"))
+            .join(names.select(*by, F.col("series").alias("series_y")), list(by))
+            .where(F.col("series_x") != F.col("series_y")))
+
+
 def pearson_test(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
-    """Pearson correlation test and least-squares line of y on x for every ordered pair."""
+    """Pearson correlation test and least-squares line of y on x for every ordered pair.
+
+    Pairs with under four common dates or a constant series have NULL statistics;
+    a perfect correlation has an infinite t and p-value 0.
+    """
     by = list(by)
     pk = by + ["series_x", "series_y"]
-    stats = comoments(pair_moments(panel, by=by))
+    stats = (ordered_pairs(panel, by).join(comoments(pair_moments(panel, by=by)), pk, "left")
+             .withColumn("n", F.coalesce(F.col("n"), F.lit(0))))
     ok = (F.col("n") >= 4) & (F.col("cxx") > 0) & (F.col("cyy") > 0)
-    r = F.when(ok, F.col("cxy") / F.sqrt(F.col("cxx") * F.col("cyy")))
-    t = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2.0, 1.0 - F.col("r") * F.col("r")))
+    r = F.col("cxy") / F.sqrt(F.col("cxx") * F.col("cyy"))
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    t = F.when(F.abs("r") == 1, F.col("r") * F.lit(float("inf"))).otherwise(
+        F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2.0, 1.0 - F.col("r") * F.col("r"))))
     half = F.try_divide(F.lit(Z_975), F.sqrt(F.col("n") - 3.0))
     slope = F.col("cxy") / F.col("cxx")
     return (stats.withColumn("n", F.col("n").cast("int"))
             .withColumn("r", r)
             .withColumn("t", t)
             .withColumn("df", F.when(ok, F.col("n") - 2).cast("int"))
-            .withColumn("p_value", F.when(ok, t_p_value(F.col("t"), F.col("df"))))
+            .withColumn("p_value", F.when(ok, F.when(F.abs("r") == 1, 0.0).otherwise(t_p_value(F.col("t"), F.col("df")))))
             .withColumn("ci_low", F.tanh(F.atanh("r") - half))
             .withColumn("ci_high", F.tanh(F.atanh("r") + half))
             .select(*pk, "n", "r", "t", "df", "p_value", "ci_low", "ci_high",
@@ -180,10 +197,7 @@ def pairwise_summary(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     """
     by = list(by)
     pk = by + ["series_x", "series_y"]
-    names = panel.select(*by, "series").distinct()
-    all_pairs = (names.select(*by, F.col("series").alias("series_x"))
-                 .join(names.select(*by, F.col("series").alias("series_y")), by)
-                 .where(F.col("series_x") != F.col("series_y")))
+    all_pairs = ordered_pairs(panel, by)
     stats = comoments(pair_moments(panel, by=by))
     ok = F.col("n") >= 2
     return (all_pairs.join(stats, pk, "left")
@@ -207,6 +221,12 @@ DF_TREND_TABLE = [
 ]
 
 
+def cube_root(n: int) -> int:
+    """The largest whole number whose cube is at most ``n``."""
+    k = round(max(n, 0) ** (1 / 3))
+    return k - 1 if k**3 > max(n, 0) else k
+
+
 def adf_statistic(y: np.ndarray):
     """Augmented Dickey-Fuller test with constant and trend.
 
@@ -216,7 +236,7 @@ def adf_statistic(y: np.ndarray):
     """
     y = np.asarray(y, dtype=float)
     n = len(y)
-    k = int(math.floor((n - 1) ** (1.0 / 3.0))) if n > 1 else 0
+    k = cube_root(n - 1)
     dy = np.diff(y)
     m = len(dy)
     rows = range(k, m)
@@ -248,7 +268,7 @@ def adf_test(panel: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf.sort_values("ds")["value"].to_numpy(dtype=float, na_value=np.nan)
         if np.isnan(y).any():
-            k, stat, p = int(math.floor((len(y) - 1) ** (1 / 3))) if len(y) > 1 else 0, float("nan"), float("nan")
+            k, stat, p = cube_root(len(y) - 1), float("nan"), float("nan")
         else:
             k, stat, p = adf_statistic(y)
         row = {c: pdf[c].iloc[0] for c in keys}

@@ -68,7 +68,7 @@ def mask(lags: Sequence[int], p: int = 12) -> Spec:
 
 COMPARED = (auto(12, name="plain_12"), threshold(12), mask((1, 3, 6, 12)), mask((1, 3, 6)), mask((1, 3)))
 
-MODEL_SCHEMA = """court_id bigint, model string, kind string, series array<string>, p int, lag_max int, season int,
+MODEL_SCHEMA = """model string, kind string, series array<string>, p int, lag_max int, season int,
 deterministic string, n_obs int, m int, n_coef int, regressors array<string>, reg_lags array<int>,
 coef array<array<double>>, std_error array<array<double>>, t_value array<array<double>>,
 p_value array<array<double>>, kept array<array<boolean>>, n_terms array<int>,
@@ -82,6 +82,11 @@ EMPTY_ARRAYS = ("series", "regressors", "reg_lags", "coef", "std_error", "t_valu
                 "acf", "pacf")
 
 
+def key_schema(panel: DataFrame, by: Sequence[str]) -> str:
+    """The panel's key columns with their types, as a schema string."""
+    return ", ".join(f"{c} {panel.schema[c].dataType.simpleString()}" for c in by)
+
+
 def _clean(a) -> list:
     """Nested lists with NaN turned into None."""
     arr = np.asarray(a, dtype=float)
@@ -101,21 +106,19 @@ def fit_spec(y: np.ndarray, spec: Spec):
     if spec.kind == "fixed" or spec.kind == "mask":
         p = spec.p
     else:
-        if n - spec.lag_max <= spec.lag_max * k + 2 + max(spec.season - 1, 0):
-            return spec.lag_max, None, None, "too_short"
-        p = _choose_order(y, spec)
+        # Orders that the panel is too short for have no criterion and are passed over.
+        p = _choose_order(y, spec) if n > spec.lag_max else None
         if p is None:
-            return None, None, None, "singular"
+            fewest = k + 2 + max(spec.season - 1, 0)
+            return None, None, None, "too_short" if n - spec.lag_max <= fewest else "singular"
     det = spec.deterministic
     if n - p <= 0:
         return p, None, None, "too_short"
     x, yy, t, names = vm.design(y, p, det)
-    if yy.shape[0] <= x.shape[1]:
-        return p, (x, yy, t, names), None, "too_short"
     keep = None
     if spec.kind == "threshold":
         keep, status = vm.prune_by_threshold(x, yy, THRESHOLD)
-        if status != "ok":
+        if status not in ("ok", "empty_equation"):
             return p, (x, yy, t, names), None, status
     elif spec.kind == "mask":
         keep_cols = np.array([(isinstance(r, str)) or (lag in spec.lags) for r, lag in names])
@@ -140,15 +143,17 @@ def model_row(key: dict, spec: Spec, series: list[str], y: np.ndarray, ds: list,
     if des is not None:
         row["n_obs"] = int(des[1].shape[0])
         row["m"] = int(des[0].shape[1])
-    if fit is None or not fit.ok:
+    if fit is None or not (fit.ok or status == "empty_equation"):
         return row
     x, yy, t, names = des
     tt, m = x.shape
     row["regressors"] = [series[r] if not isinstance(r, str) else r for r, _ in names]
     row["reg_lags"] = [int(lag) for _, lag in names]
+    row["kept"] = [[bool(v) for v in r] for r in fit.mask]
+    if not fit.ok:
+        return row
     row["coef"], row["std_error"] = _clean(fit.coef), _clean(fit.se)
     row["t_value"], row["p_value"] = _clean(fit.tval), _clean(fit.pval)
-    row["kept"] = [[bool(v) for v in r] for r in fit.mask]
     row["n_terms"] = [int(v) for v in fit.mask.sum(axis=1)]
     n_coef = int(fit.mask.sum())
     row["n_coef"] = n_coef
@@ -156,7 +161,8 @@ def model_row(key: dict, spec: Spec, series: list[str], y: np.ndarray, ds: list,
     row["resid_ds"] = [ds[i - 1] for i in t]
     row["actual"], row["fitted"] = _clean(yy), _clean(fit.fitted)
     u = fit.resid
-    sigma_u = u.T @ u / (tt - m)
+    # Without spare rows for the full design the residual covariance and the forecast bounds are null.
+    sigma_u = u.T @ u / (tt - m) if tt > m else np.full((k, k), np.nan)
     row["resid_cov"] = _clean(sigma_u)
     a = vm.lag_matrices(fit.coef, k, p)
     row["roots"] = _clean(vm.companion_roots(a, k))
@@ -204,14 +210,14 @@ def fit_models(panel: DataFrame, specs: Sequence[Spec], *, by: Sequence[str] = B
         series, y, ds = _panel_matrix(pdf)
         return pd.DataFrame([model_row(key, spec, series, y, ds, horizon, irf_steps)])
 
-    return spread(tagged, *by, "model").groupBy(*by, "model").applyInPandas(run, MODEL_SCHEMA)
+    return spread(tagged, *by, "model").groupBy(*by, "model").applyInPandas(run, f"{key_schema(panel, by)}, {MODEL_SCHEMA}")
 
 
 def select_order_table(panel: DataFrame, lag_maxes: Sequence[int] = (1, 3, 6, 12), season: int = 0,
                        *, by: Sequence[str] = BY) -> DataFrame:
     """Criteria of every order up to each maximum, on the common sample, with the picks."""
     by = list(by)
-    schema = ", ".join(f"{c} bigint" for c in by) + \
+    schema = key_schema(panel, by) + \
         ", lag_max int, p int, aic double, hq double, sc double, fpe double"
     tagged = panel.select(*by, "series", "s_idx", "ds", "t", "value",
                           F.explode(F.array(*[F.lit(v) for v in lag_maxes])).alias("lag_max"))

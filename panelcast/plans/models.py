@@ -149,10 +149,13 @@ def var_restrict_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms of each equation that survive pruning by |t| >= 1.65 of the AIC(12) model."""
     models = models_of(spark, data_dir, [vr.threshold(12)])
     ok = vr.coefficients(models).withColumn("status", F.lit("ok")).drop("p_value")
-    failed = models.where(F.col("status") == "empty_equation").select(
-        "court_id", "model", F.lit(None).cast("string").alias("equation"), F.lit(None).cast("string").alias("regressor"),
-        F.lit(None).cast("int").alias("lag"), F.lit(None).cast("double").alias("estimate"),
-        F.lit(None).cast("double").alias("std_error"), F.lit(None).cast("double").alias("t_value"), "status")
+    equations = models.where(F.col("status") == "empty_equation").select(
+        "court_id", "model", "regressors", "reg_lags", "status", F.inline(F.arrays_zip("series", "kept")))
+    terms = equations.select("court_id", "model", F.col("series").alias("equation"), "status",
+                             F.inline(F.arrays_zip("regressors", "reg_lags", "kept"))).where("kept")
+    failed = terms.select("court_id", "model", "equation", F.col("regressors").alias("regressor"),
+                          F.col("reg_lags").alias("lag"),
+                          *(F.lit(None).cast("double").alias(c) for c in ("estimate", "std_error", "t_value")), "status")
     return ok.unionByName(failed)
 
 

@@ -49,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
+    if not configured and (sc.master == "local" or sc.master.startswith("local[")):
         configured = tempfile.mkdtemp(prefix="panelcast-checkpoints-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")

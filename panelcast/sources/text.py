@@ -13,10 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NA = "NA"
+ESCAPES = {"\\": "\\b", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
+def _on_one_line(value: F.Column) -> F.Column:
+    """Text without line breaks, tabs or lone backslashes, and with the word NA told from a missing value."""
+    for char, escape in ESCAPES.items():
+        value = F.replace(value, F.lit(char), F.lit(escape))
+    return F.when(value == NA, "\\" + NA).otherwise(value)
+
+
+def _restored(value: F.Column) -> F.Column:
+    value = F.when(value == "\\" + NA, NA).otherwise(value)
+    for char, escape in reversed(ESCAPES.items()):
+        value = F.replace(value, F.lit(escape), F.lit(char))
+    return value
 
 
 def _quoted(col: str) -> F.Column:
-    escaped = F.regexp_replace(F.regexp_replace(F.col(col).cast("string"), r"\\", r"\\\\"), '"', r'\\"')
+    value = _on_one_line(F.col(col).cast("string"))
+    escaped = F.regexp_replace(F.regexp_replace(value, r"\\", r"\\\\"), '"', r'\\"')
     return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
@@ -42,8 +58,9 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read text files written by :func:`write_table` with the declared ``schema``."""
-    return (spark.read.schema(schema).option("header", True).option("sep", " ").option("quote", '"')
+    rows = (spark.read.schema(schema).option("header", True).option("sep", " ").option("quote", '"')
             .option("escape", "\\").option("nullValue", NA).option("mode", "FAILFAST").csv(path))
+    return rows.withColumns({f.name: _restored(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, T.StringType)})
 
 
 def assert_same_rows(a: DataFrame, b: DataFrame) -> None:

@@ -10,10 +10,12 @@ Each micro-batch is applied by ``foreachBatch``:
    restart writes the same files again;
 2. for the buckets the batch touched, the current version of every decision
    is recomputed from the whole log of that bucket (validity, resends,
-   corrections and conflicts as in the batch ingest) and written over
-   ``target/bucket=<b>``; the daily counts of those decisions are written over
-   ``day_counts/bucket=<b>``, and the rows of decisions in conflict over
-   ``quarantine_conflicts/bucket=<b>``.
+   corrections and conflicts as in the batch ingest) and written to
+   ``target/batch=<id>/bucket=<b>``; so are the daily counts of those decisions
+   (``day_counts``) and the rows of decisions in conflict
+   (``quarantine_conflicts``). ``refreshed/batch=<id>`` lists the buckets, and
+   readers take each bucket from the newest batch that lists it, so a bucket that
+   lost its last decision or conflict reads as empty.
 
 A record older than the stored version never wins, a late correction always
 does, and a batch cut short by a failure is replayed by the stream's
@@ -69,15 +71,15 @@ class UpsertSink:
                   .dropDuplicates().withColumn("bucket", bucket_of(buckets=self.buckets)).persist())
         try:
             # At most ``buckets`` small integers come back to the driver.
-            touched = [r.bucket for r in narrow.select("bucket").distinct().collect()]
+            touched = sorted(r.bucket for r in narrow.select("bucket").distinct().collect())
             if not touched:
                 return
             narrow.write.mode("overwrite").partitionBy("bucket").parquet(self.path(f"log/batch={batch_id}"))
         finally:
             narrow.unpersist()
-        self.refresh(spark, touched)
+        self.refresh(spark, touched, batch_id)
 
-    def refresh(self, spark: SparkSession, touched: list[int]) -> None:
+    def refresh(self, spark: SparkSession, touched: list[int], batch_id: int) -> None:
         """Recompute current versions, conflicts and day counts of the touched buckets from the log."""
         log = (spark.read.schema(LOG_SCHEMA).parquet(self.path("log"))
                .where(F.col("bucket").isin(touched)).drop("batch", "bucket"))
@@ -86,19 +88,18 @@ class UpsertSink:
         conflicts = (conflicted.select(*LOG_COLUMNS)
                      .withColumn("reason", F.lit("conflict"))
                      .withColumn("bucket", bucket_of(buckets=self.buckets)))
-        (conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path("quarantine_conflicts")))
+        conflicts.write.mode("overwrite").parquet(self.path(f"quarantine_conflicts/batch={batch_id}"))
         clean = current.select(
             "judgment_id", "court_id", vs.repair_label("case_type").alias("type"),
             F.to_date("judged_at").alias("judgment_date"), "recorded_at", vs.clean_outcome().alias("outcome"),
             "n_versions", bucket_of(buckets=self.buckets).alias("bucket"))
-        # Cut the lineage to the log before overwriting partitions it feeds.
-        clean = clean.checkpoint(eager=True)
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path("target")))
-        counts = clean.groupBy("bucket", "court_id", "type", "judgment_date").agg(F.count(F.lit(1)).alias("n"))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path("day_counts")))
+        clean.write.mode("overwrite").parquet(self.path(f"target/batch={batch_id}"))
+        counts = (spark.read.parquet(self.path(f"target/batch={batch_id}"))
+                  .groupBy("bucket", "court_id", "type", "judgment_date").agg(F.count(F.lit(1)).alias("n")))
+        counts.write.mode("overwrite").parquet(self.path(f"day_counts/batch={batch_id}"))
+        # Written last: until then readers see the buckets as they were before this batch.
+        (spark.createDataFrame([(bucket,) for bucket in touched], "bucket int").coalesce(1)
+         .write.mode("overwrite").parquet(self.path(f"refreshed/batch={batch_id}")))
 
 
 def run_upserts(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,
@@ -121,25 +122,31 @@ def run_upserts(spark: SparkSession, source: str, root: str, *, max_files_per_tr
     query.awaitTermination()
 
 
+def read_newest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table's rows as of the newest batch that refreshed each bucket."""
+    root = root.rstrip("/")
+    newest = spark.read.parquet(f"{root}/refreshed").groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{root}/{name}").join(newest, ["bucket", "batch"], "left_semi")
+
+
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     """The current decisions kept by the stream."""
-    return (spark.read.parquet(f"{root.rstrip('/')}/target")
+    return (read_newest(spark, root, "target")
             .select("judgment_id", "court_id", "type", "judgment_date", "recorded_at", "outcome",
                     F.col("n_versions").cast("int")))
 
 
 def read_day_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of current decisions per court and type, summed over buckets."""
-    return (spark.read.parquet(f"{root.rstrip('/')}/day_counts")
+    return (read_newest(spark, root, "day_counts")
             .groupBy("court_id", "type", "judgment_date").agg(F.sum("n").alias("n")))
 
 
 
-
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records: whole invalid rows, and the logged form (with fingerprint) of rows of
     decisions in conflict."""
     root = root.rstrip("/")
     invalid = spark.read.parquet(f"{root}/quarantine").select(*JUDGMENTS.fieldNames(), "reason")
-    conflicts = spark.read.parquet(f"{root}/quarantine_conflicts").select(*LOG_COLUMNS, "reason")
+    conflicts = read_newest(spark, root, "quarantine_conflicts").select(*LOG_COLUMNS, "reason")
     return invalid.unionByName(conflicts, allowMissingColumns=True)

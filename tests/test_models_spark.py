@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.functions import var_math as vm
 from panelcast.functions.stats import acf_ccf
@@ -326,7 +327,10 @@ def test_cross_correlation_on_gaps_nulls_constants_and_single_dates(spark):
             common = sorted(set(xa) & set(xb))
             n = len(common)
             part = got[(got.court_id == c1) & (got.series_x == a) & (got.series_y == b)].sort_values("lag")
-            max_lag = abs(math.floor(10 * math.log10(n / 2)))
+            max_lag = math.floor(10 * math.log10(n / 2))
+            if max_lag < 0:
+                assert part.empty
+                continue
             want = acf_ccf([xa[d] for d in common], [xb[d] for d in common], max_lag)
             lags = [k for k in range(-max_lag, max_lag + 1) if abs(k) < n]
             assert list(part.lag) == lags and (part.n == n).all()
@@ -334,7 +338,7 @@ def test_cross_correlation_on_gaps_nulls_constants_and_single_dates(spark):
             expected += len(lags)
     assert len(got) == expected
     assert got[got.series_y == "c"].ccf.isna().all()
-    assert list(got[got.court_id == 2].lag) == [0, 0] and got[got.court_id == 2].ccf.isna().all()
+    assert got[got.court_id == 2].empty
 
 
 def test_pair_statistics_never_join_rows_on_the_date(spark):
@@ -344,3 +348,52 @@ def test_pair_statistics_never_join_rows_on_the_date(spark):
         plan = job(panel)._jdf.queryExecution().optimizedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join" in line]
         assert not any("ds#" in line for line in joins), job.__name__
+
+
+def test_short_panels_keep_the_models_that_fit(spark):
+    ds = months(60)
+    panel = spark.createDataFrame(long_rows(1, simulated_panel(5, 60), ds), SCHEMA)
+    picked = vr.select_order_table(panel, (12,)).where("best_aic").first().p
+    specs = [*vr.COMPARED]
+    fitted = vr.fit_models(panel, specs)
+    models = fitted.toPandas().set_index("model")
+    assert models.loc["plain_12", "status"] == "ok" and models.loc["plain_12", "p"] == picked
+    assert (models.loc[["mask_1_3_6_12", "mask_1_3_6", "mask_1_3"], "status"] == "ok").all()
+    # 48 rows can't estimate the residual covariance of the full order-12 design, so there are no bounds.
+    assert all(np.isnan(np.array(half, dtype=float)).all() for half in models.loc["mask_1_3", "fc_half"])
+    assert all(np.isfinite(np.array(yhat, dtype=float)).all() for yhat in models.loc["mask_1_3", "fc_yhat"])
+
+
+def test_failed_models_keep_their_equations(spark):
+    from panelcast.operators.evaluate import equation_fit
+    panel = spark.createDataFrame(long_rows(1, simulated_panel(6, 8), months(8)), SCHEMA)
+    rows = equation_fit(vr.fit_models(panel, [vr.auto(12)])).collect()
+    assert len(rows) == 5 and all(r.r2 is None and r.n_terms is None for r in rows)
+
+
+def test_models_take_any_panel_key(spark, panels):
+    one = panels.where("court_id = 1")
+    by_region = one.withColumn("region", F.lit("Sul")).drop("court_id")
+    a = vr.fit_models(one, [vr.auto(3)]).first()
+    b = vr.fit_models(by_region, [vr.auto(3)], by=("region",)).first()
+    assert b.region == "Sul" and a.coef == b.coef
+    assert vr.select_order_table(by_region, (3,), by=("region",)).count() == 3
+
+
+def test_pruning_goes_on_after_an_equation_is_empty():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(40, 3))
+    yy = np.column_stack([np.zeros(40), 3 * x[:, 1] + 0.01 * rng.normal(size=40)])
+    mask, status = vm.prune_by_threshold(x, yy)
+    assert status == "empty_equation" and not mask[0].any() and mask[1, 1]
+
+
+def test_pairs_without_common_dates_and_perfect_correlation(spark):
+    ds = months(12)
+    rows = [(1, "a", d, float(i)) for i, d in enumerate(ds[:6])] + [(1, "b", d, 2.0 * i) for i, d in enumerate(ds[:6])]
+    rows += [(1, "c", d, float(i)) for i, d in enumerate(ds[6:])]
+    panel = spark.createDataFrame(rows, "court_id long, series string, ds date, value double")
+    got = {(r.series_x, r.series_y): r for r in cr.pearson_test(panel).collect()}
+    assert len(got) == 6 and got["a", "c"].n == 0 and got["a", "c"].r is None
+    assert got["a", "b"].r == pytest.approx(1) and got["a", "b"].p_value == pytest.approx(0, abs=1e-9)
+    assert [cr.cube_root(n) for n in (0, 7, 8, 63, 64, 124, 125, 216)] == [0, 1, 2, 3, 4, 4, 5, 6]

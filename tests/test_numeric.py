@@ -141,3 +141,35 @@ def test_adf_rejects_for_stationary_and_not_for_random_walk():
     walk = noise.cumsum()
     _, stat_w, p_w = adf_statistic(walk)
     assert p_w > 0.1 and math.isfinite(stat_w)
+
+
+def test_constant_series_with_rounding_noise_has_no_correlation():
+    from panelcast.functions.stats import acf_ccf
+    x = 0.1 + 1e-16 * np.arange(40)
+    assert np.isnan(acf_ccf(x, np.sin(np.arange(40)), 5)).all()
+
+
+def test_arima_order_does_not_depend_on_scale():
+    from panelcast.functions import forecasters as fc
+    rng = np.random.default_rng(3)
+    e = rng.normal(size=400)
+    y = np.zeros(400)
+    for t in range(1, 400):
+        y[t] = 0.7 * y[t - 1] + e[t]
+    scores = {s: [fc.fit_arma(y * s, p, 0, False)[0] for p in range(6)] for s in (0.01, 1, 100)}
+    assert {int(np.argmin(v)) for v in scores.values()} == {int(np.argmin(scores[1]))}
+    assert int(np.argmin(scores[1])) in (1, 2)
+
+
+def test_smoothing_bounds_match_a_simulation():
+    from panelcast.functions import forecasters as fc
+    alpha, beta, h = 0.4, 0.2, 12
+    rng = np.random.default_rng(0)
+    y = 50 + 2 * np.arange(80) + rng.normal(size=80)
+    _, sd = fc.ets_forecast_path(y, "A", "A", (alpha, beta, 1.0, 50.0, 2.0), h)
+    level, slope, last = np.zeros(40_000), np.zeros(40_000), None
+    for _ in range(h):
+        e = rng.normal(size=40_000)
+        last = level + slope + e
+        level, slope = level + slope + alpha * e, slope + beta * e
+    assert sd[-1] / sd[0] == pytest.approx(last.std(), rel=0.03)

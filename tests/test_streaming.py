@@ -181,3 +181,24 @@ def test_ingest_does_not_depend_on_row_order_or_partitions(spark, sf_dir):
     assert a_clean.exceptAll(b_clean).count() == 0 and b_clean.exceptAll(a_clean).count() == 0
     assert a_quarantine.exceptAll(b_quarantine).count() == 0 and b_quarantine.exceptAll(a_quarantine).count() == 0
     assert a_clean.count() == a_clean.select("judgment_id").distinct().count()
+
+
+def test_conflicts_that_come_and_go_leave_no_stale_rows(spark):
+    d = dt.datetime
+    alone = row(1, 1, "Agravo", d(2010, 1, 4), d(2010, 1, 5), "provido")
+    steps = [
+        [alone],
+        [row(1, 1, "Agravo", d(2010, 1, 4), d(2010, 1, 5), "improvido")],  # in conflict with the first
+        [row(1, 1, "Agravo", d(2010, 1, 4), d(2010, 2, 5), "extinto")],    # a later record settles it
+    ]
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    source, root = f"{scratch}/judgments.parquet", f"{scratch}/state"
+    for i in range(len(steps)):
+        # The table is a folder of part files, as a cluster writes it.
+        spark.createDataFrame(steps[i], JUDGMENTS).coalesce(1).write.mode("append").parquet(source)
+        run_upserts(spark, source + "*", root, buckets=4)
+        clean, quarantine = current_judgments(spark.createDataFrame([r for s in steps[:i + 1] for r in s], JUDGMENTS))
+        ok, msg = frames_match(read_target(spark, root).toPandas(), clean.select(*COLUMNS).toPandas())
+        assert ok, msg
+        assert (read_day_counts(spark, root).agg(F.sum("n")).first()[0] or 0) == clean.count() == [1, 0, 1][i]
+        assert read_quarantine(spark, root).count() == quarantine.count() == [0, 2, 0][i]

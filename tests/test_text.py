@@ -28,3 +28,11 @@ def test_round_trip_with_awkward_values(spark):
     back = text.read_table(spark, path, df.schema)
     text.assert_same_rows(df, back)
     assert back.where(F.col("series").isNull()).count() == 1
+
+
+def test_words_and_characters_that_the_format_uses(spark):
+    rows = [("NA",), (None,), ("\\NA",), ("a\tb\nc\rd",), ("\\n \\b",), (" NA ",)]
+    df = spark.createDataFrame(rows, "series string")
+    path = os.path.join(tempfile.mkdtemp(prefix="text-test-"), "out")
+    text.write_table(df, path)
+    text.assert_same_rows(df, text.read_table(spark, path, df.schema))
