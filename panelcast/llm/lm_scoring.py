@@ -52,9 +52,12 @@ def gram_counts(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     found, counts, waiting, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
 
     def settled() -> tuple[np.ndarray, np.ndarray]:
-        codes, place = np.unique(np.concatenate([found, *waiting]), return_inverse=True)
-        times = np.concatenate([counts, np.ones(len(place) - len(counts), np.int64)])
-        return codes, np.bincount(place, times, len(codes)).astype(np.int64)
+        # Counting needs no more than sorted codes; only a merge with earlier counts needs places.
+        codes, times = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+        if not len(found):
+            return codes, times
+        every, place = np.unique(np.concatenate([found, codes]), return_inverse=True)
+        return every, np.bincount(place, np.concatenate([counts, times]), len(every)).astype(np.int64)
 
     for text in texts:
         data = np.frombuffer(bytes(DEPTH - 1) + b" " + b" ".join(tokens(text)), np.uint8)
