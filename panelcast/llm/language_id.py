@@ -28,25 +28,28 @@ def gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     Every run of other characters counts as one space, at which words begin and end.
     """
-    codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    found, counts, waiting, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
+
+    def settled() -> tuple[np.ndarray, np.ndarray]:
+        codes, times = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+        if not len(found):
+            return codes, times
+        every, place = np.unique(np.concatenate([found, codes]), return_inverse=True)
+        return every, np.bincount(place, np.concatenate([counts, times]), len(every)).astype(np.int64)
+
     for text in texts:
         for at in range(0, len(text), BLOCK):
             points = np.frombuffer(text[at:at + BLOCK].lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
             letters = np.concatenate([[SPACE], np.where(_letters()[points], points, SPACE), [SPACE]])
             letters = letters[np.concatenate([[True], (letters[1:] != SPACE) | (letters[:-1] != SPACE)])]
-            pairs = letters[:-1] << 21 | letters[1:]
-            grams = np.concatenate([letters[letters != SPACE], pairs, pairs[:-1] << 21 | letters[2:]])
             if len(letters) > 2:
-                codes = np.concatenate([codes, grams])
-                counts = np.concatenate([counts, np.ones(len(grams), np.int64)])
-            if len(codes) > 4 * BLOCK:
-                codes, counts = _summed(codes, counts)
-    return _summed(codes, counts)
-
-
-def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(codes, return_inverse=True)
-    return found, np.bincount(where, counts, len(found)).astype(np.int64)
+                pairs = letters[:-1] << 21 | letters[1:]
+                waiting += [letters[letters != SPACE], pairs, pairs[:-1] << 21 | letters[2:]]
+                size += 3 * len(letters)
+            if size > 4 * BLOCK:
+                found, counts = settled()
+                waiting, size = [], 0
+    return settled()
 
 
 def learn_profiles(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
