@@ -10,53 +10,26 @@ Z_975 = 1.959963984540054  # standard normal quantile at 0.975
 Z_90 = 1.2815515655446004  # standard normal quantile at 0.90
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or not np.isfinite(t) or df <= 0:
+    """Two-sided p-value of Student's t with ``df`` degrees of freedom, a whole number.
+
+    With ``t = sqrt(df) tan(angle)`` the probability is a series in cos(angle) squared:
+    its first ``df // 2`` terms lie within t and all others beyond it. Small t sum
+    the former, large t the latter, so that tiny probabilities keep their digits.
+    """
+    if t is None or df is None or not np.isfinite(t) or df < 1:
         return float("nan")
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    odd, within, angle = int(df) % 2, int(df) // 2, math.atan2(abs(t), math.sqrt(df))
+    square = df / (df + t * t)
+    if square == 0:
+        return 0.0
+    beyond = 0 if abs(t) < 2 else math.ceil(-40 / math.log(square)) + 1
+    i = np.arange(1, within + beyond)
+    first = math.sin(angle) * (2 / math.pi * math.cos(angle) if odd else 1.0)
+    terms = first * np.cumprod(np.r_[1.0, square * (2 * i - 1 + odd) / (2 * i + odd)])
+    if beyond:
+        return float(terms[within:].sum())
+    return float((1 - 2 * angle / math.pi if odd else 1.0) - terms[:within].sum())
 
 
 def t_two_sided_p_array(t: np.ndarray, df: np.ndarray | float) -> np.ndarray:
@@ -88,6 +61,15 @@ def ols(x: np.ndarray, y: np.ndarray):
     return coef, se, rss, df
 
 
+def ols_residuals(x: np.ndarray, y: np.ndarray) -> np.ndarray | None:
+    """Residuals of every column of ``y`` on ``x``, factored once; ``None`` where ``ols`` gives none."""
+    if x.shape[1] == 0 or x.shape[0] <= x.shape[1]:
+        return None
+    q, r = np.linalg.qr(x)
+    diag = np.abs(np.diag(r))
+    return None if diag.min() <= 1e-9 * max(diag.max(), 1.0) else y - q @ (q.T @ y)
+
+
 def interp_linear(values: np.ndarray) -> np.ndarray:
     """Fill NaN by linear interpolation between observed neighbours, constant at the ends."""
     v = np.asarray(values, dtype=float)

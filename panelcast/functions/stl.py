@@ -1,162 +1,80 @@
 """Seasonal-trend decomposition by loess (Cleveland et al., 1990), in NumPy.
 
-Follows the published algorithm: an inner loop of cycle-subseries smoothing,
-low-pass filtering and trend smoothing, and an optional outer loop of bisquare
-robustness weights. Each loess smoother is evaluated at every ``jump``-th point
-and linearly interpolated between, as in the original description.
+A loess fit over equally spaced points is a weighted sum of its neighbours whose
+weights depend only on the number of points, the span and the degree. They are
+worked out once for each such shape and reused for every pass, subseries and series.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
+#: A local line needs points spread by at least this share of the series' length.
+LEAST_SPREAD = 0.001
 
-def _loess_point(y, n, span, degree, xs, nleft, nright, userw, rw):
-    """Local fit at abscissa ``xs`` (1-based) over points nleft..nright; None if no weight."""
-    rng = n - 1.0
-    h = max(xs - nleft, nright - xs)
-    if span > n:
-        h += (span - n) // 2
-    j = np.arange(nleft, nright + 1, dtype=float)
-    r = np.abs(j - xs)
-    w = np.zeros_like(r)
-    h9, h1 = 0.999 * h, 0.001 * h
-    inner = r <= h9
-    if h > 0:
-        w[inner] = np.where(r[inner] <= h1, 1.0, (1.0 - (r[inner] / h) ** 3) ** 3)
-    else:
-        w[inner] = 1.0
-    if userw:
-        w = w * rw[nleft - 1:nright]
-    a = w.sum()
-    if a <= 0.0:
-        return None
-    w = w / a
-    if h > 0.0 and degree > 0:
-        a = float(np.sum(w * j))
-        b = xs - a
-        c = float(np.sum(w * (j - a) ** 2))
-        if math.sqrt(c) > 0.001 * rng:
-            b = b / c
-            w = w * (b * (j - a) + 1.0)
-    return float(np.sum(w * y[nleft - 1:nright]))
-
-
-def _loess_many(y, n, span, degree, xs, nleft, nright, userw, rw):
-    """Vectorized local fits at abscissae ``xs`` over windows nleft..nright of equal length.
-
-    Returns the fitted values and a mask of the points whose weights were all zero.
+
+class Loess:
+    """Smooths ``n`` points, each from its ``span`` nearest; ``beyond`` adds that many points at either end.
+
+    Fits are made at every tenth of the span and interpolated between. A point whose
+    neighbours all have zero ``trust`` keeps its own value.
     """
-    xs = np.asarray(xs, dtype=float)
-    nleft = np.asarray(nleft)
-    nright = np.asarray(nright)
-    length = int(nright[0] - nleft[0] + 1)
-    j = nleft[:, None] + np.arange(length)[None, :]
-    h = np.maximum(xs - nleft, nright - xs).astype(float)
-    if span > n:
-        h = h + (span - n) // 2
-    r = np.abs(j - xs[:, None])
-    hh = h[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        tri = np.where(r <= 0.001 * hh, 1.0, (1.0 - (r / hh) ** 3) ** 3)
-    w = np.where(r <= 0.999 * hh, tri, 0.0)
-    if userw:
-        w = w * rw[j - 1]
-    a = w.sum(axis=1)
-    bad = a <= 0.0
-    w = w / np.where(bad, 1.0, a)[:, None]
-    if degree > 0:
-        mean_j = np.sum(w * j, axis=1)
-        c = np.sum(w * (j - mean_j[:, None]) ** 2, axis=1)
-        use = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1.0)) & ~bad
-        with np.errstate(divide="ignore", invalid="ignore"):
-            b = np.where(use, (xs - mean_j) / np.where(c > 0, c, 1.0), 0.0)
-        w = np.where(use[:, None], w * (b[:, None] * (j - mean_j[:, None]) + 1.0), w)
-    return np.sum(w * y[j - 1], axis=1), bad
-
-
-def _loess(y, span, degree, jump, userw, rw):
-    """Loess smooth of ``y`` at all points, evaluated every ``jump`` points."""
-    n = len(y)
-    ys = np.zeros(n)
-    if n < 2:
-        ys[:] = y
-        return ys
-    newnj = min(jump, n - 1)
-    if span >= n:
-        xs = np.arange(1, n + 1, newnj)
-        nleft, nright = np.ones(len(xs), dtype=int), np.full(len(xs), n)
-    elif newnj == 1:
-        nsh = (span + 1) // 2
-        xs = np.arange(1, n + 1)
-        nleft = np.clip(xs - nsh + 1, 1, n - span + 1)
-        nright = nleft + span - 1
-    else:
-        nsh = (span + 1) // 2
-        xs = np.arange(1, n + 1, newnj)
-        nleft = np.where(xs < nsh, 1, np.where(xs >= n - nsh + 1, n - span + 1, xs - nsh + 1))
-        nright = nleft + span - 1
-    vals, bad = _loess_many(y, n, span, degree, xs, nleft, nright, userw, rw)
-    vals = np.where(bad, y[xs - 1], vals)
-    ys[xs - 1] = vals
-    if newnj != 1:
-        k = int(xs[-1])
-        if k != n:
-            v, b = _loess_many(y, n, span, degree, [n], nleft[-1:], nright[-1:], userw, rw)
-            ys[n - 1] = y[n - 1] if b[0] else v[0]
-            pts = np.concatenate([xs, [n]])
-        else:
-            pts = xs
-        ys = np.interp(np.arange(1, n + 1), pts, ys[pts - 1])
-    return ys
-
-
-def _cycle_subseries(y, period, span, degree, jump, userw, rw):
-    """Smooth each cycle-subseries, extended by one point at both ends (length n + 2 period)."""
-    n = len(y)
-    season = np.zeros(n + 2 * period)
-    for j in range(1, period + 1):
-        k = (n - j) // period + 1
-        idx = np.arange(k) * period + (j - 1)
-        sub = y[idx]
-        sub_rw = rw[idx] if userw else None
-        work = np.zeros(k + 2)
-        work[1:k + 1] = _loess(sub, span, degree, jump, userw, sub_rw)
-        nright = min(span, k)
-        v = _loess_point(sub, k, span, degree, 0, 1, nright, userw, sub_rw)
-        work[0] = work[1] if v is None else v
-        nleft = max(1, k - span + 1)
-        v = _loess_point(sub, k, span, degree, k + 1, nleft, k, userw, sub_rw)
-        work[k + 1] = work[k] if v is None else v
-        for m in range(k + 2):
-            season[m * period + (j - 1)] = work[m]
-    return season
-
-
-def _moving_average(x, length):
-    c = np.cumsum(np.concatenate([[0.0], x]))
-    return (c[length:] - c[:-length]) / length
-
-
-def _robustness_weights(y, fit):
-    r = np.abs(y - fit)
-    n = len(y)
-    srt = np.sort(r)
-    mid1 = n // 2 + 1
-    mid2 = n - mid1 + 1
-    cmad = 3.0 * (srt[mid1 - 1] + srt[mid2 - 1])
-    if cmad <= 0:
-        return np.ones(n)
-    c9, c1 = 0.999 * cmad, 0.001 * cmad
-    u = r / cmad
-    return np.where(r <= c1, 1.0, np.where(r <= c9, (1.0 - u ** 2) ** 2, 0.0))
-
-
-def _nextodd(x: float) -> int:
-    x = int(round(x))
-    return x + 1 if x % 2 == 0 else x
+
+    def __init__(self, n: int, span: int, degree: int, beyond: int = 0, trust: np.ndarray | None = None):
+        step = max(1, min(math.ceil(span / 10), n - 1))
+        self.all = np.arange(-beyond, n + beyond)
+        self.fitted = np.unique(np.r_[self.all[:beyond], 0:n:step, n - 1, self.all[len(self.all) - beyond:]])
+        first = np.clip(self.fitted - span // 2, 0, max(n - span, 0))
+        self.near = first[:, None] + np.arange(min(span, n))
+        away = self.near - self.fitted[:, None]
+        reach = np.abs(away[:, [0, -1]]).max(axis=1, keepdims=True) + max(span - n, 0) // 2
+        weights = np.clip(1 - np.abs(away / reach) ** 3, 0, None) ** 3
+        if trust is not None:
+            weights *= trust[self.near]
+            lost = weights.sum(axis=1) == 0
+            weights[lost] = self.near[lost] == np.clip(self.fitted[lost], 0, n - 1)[:, None]
+        weights /= weights.sum(axis=1, keepdims=True)
+        if degree:
+            centre = (weights * away).sum(axis=1, keepdims=True)
+            spread = (weights * (away - centre) ** 2).sum(axis=1, keepdims=True)
+            wide = spread > (LEAST_SPREAD * (n - 1)) ** 2
+            weights *= 1 - np.where(wide, centre * (away - centre) / np.where(wide, spread, 1), 0)
+        self.weights = weights
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        return np.interp(self.all, self.fitted, (self.weights * values[self.near]).sum(axis=1))
+
+
+plain_loess = lru_cache(maxsize=64)(Loess)
+
+
+def smooth(values: np.ndarray, span: int, degree: int, trust: np.ndarray | None = None, beyond: int = 0) -> np.ndarray:
+    fit = plain_loess if trust is None else Loess
+    return fit(len(values), span, degree, beyond, *([] if trust is None else [trust]))(values)
+
+
+def smooth_seasons(values: np.ndarray, period: int, span: int, degree: int, trust: np.ndarray | None) -> np.ndarray:
+    """Each season's values smoothed over the years, with one more year before and after."""
+    out = np.empty(len(values) + 2 * period)
+    for season in range(period):
+        of_season = slice(season, None, period)
+        out[of_season] = smooth(values[of_season], span, degree, None if trust is None else trust[of_season], beyond=1)
+    return out
+
+
+def bisquare(residuals: np.ndarray) -> np.ndarray:
+    """Trust in each point: one without a residual, none from six median residuals on."""
+    size = np.abs(residuals)
+    limit = 6 * np.median(size)
+    return np.clip(1 - (size / limit) ** 2, 0, None) ** 2 if limit > 0 else np.ones(len(size))
+
+
+def odd(x: float) -> int:
+    """The whole number nearest to ``x`` if odd, else the next one; at least three."""
+    return max(3, round(x) | 1)
 
 
 def stl(y, period: int, s_window: int, *, s_degree: int = 0, t_window: int | None = None,
@@ -170,35 +88,21 @@ def stl(y, period: int, s_window: int, *, s_degree: int = 0, t_window: int | Non
     of ``period``. Plain fits take 2 inner passes; robust fits 1 inner and 15
     outer passes with bisquare weights.
     """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    np_ = max(2, int(period))
-    ns = _nextodd(s_window)
-    nt = _nextodd(math.ceil(1.5 * np_ / (1.0 - 1.5 / ns))) if t_window is None else _nextodd(t_window)
-    nl = _nextodd(np_) if l_window is None else _nextodd(l_window)
+    y, period, s_window = np.asarray(y, dtype=float), max(2, int(period)), odd(s_window)
+    t_window = odd(math.ceil(1.5 * period / (1 - 1.5 / s_window)) if t_window is None else t_window)
+    l_window = odd(period if l_window is None else l_window)
     l_degree = t_degree if l_degree is None else l_degree
-    inner = (1 if robust else 2) if inner is None else inner
+    inner = inner or (1 if robust else 2)
     outer = (15 if robust else 0) if outer is None else outer
-    ns, nt, nl = max(3, ns), max(3, nt), max(3, nl)
-    nsjump, ntjump, nljump = math.ceil(ns / 10), math.ceil(nt / 10), math.ceil(nl / 10)
-
-    trend = np.zeros(n)
-    season = np.zeros(n)
-    rw = np.ones(n)
-    userw = False
-    k = 0
-    while True:
+    low_pass = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3)) / (3 * period ** 2)
+
+    trend, seasonal, trust = np.zeros(len(y)), np.zeros(len(y)), None
+    for again in range(outer + 1):
+        if again:
+            trust = bisquare(y - trend - seasonal)
         for _ in range(inner):
-            detrended = y - trend
-            cycle = _cycle_subseries(detrended, np_, ns, s_degree, nsjump, userw, rw)
-            low = _moving_average(_moving_average(_moving_average(cycle, np_), np_), 3)
-            low = _loess(low, nl, l_degree, nljump, False, None)
-            season = cycle[np_:np_ + n] - low
-            deseason = y - season
-            trend = _loess(deseason, nt, t_degree, ntjump, userw, rw)
-        k += 1
-        if k > outer:
-            break
-        rw = _robustness_weights(y, trend + season)
-        userw = True
-    return season, trend, y - season - trend
+            seasons = smooth_seasons(y - trend, period, s_window, s_degree, trust)
+            level = smooth(np.convolve(seasons, low_pass, "valid"), l_window, l_degree)
+            seasonal = seasons[period:-period] - level
+            trend = smooth(y - seasonal, t_window, t_degree, trust)
+    return seasonal, trend, y - seasonal - trend

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 
-from panelcast.functions.stats import Z_975, ols, t_two_sided_p
+from panelcast.functions.stats import Z_975, ols, ols_residuals, t_two_sided_p
 
 
 def seasonal_dummy_block(t: np.ndarray, season: int) -> np.ndarray:
@@ -61,18 +61,10 @@ def select_order(y: np.ndarray, lag_max: int, deterministic: str = "both", seaso
         m = x.shape[1]
         d = m - p * k
         q = p * k * k + k * d
-        resid = []
-        ok = tt > m
-        for j in range(k):
-            fit = ols(x, yy[:, j]) if ok else None
-            if fit is None:
-                ok = False
-                break
-            resid.append(yy[:, j] - x @ fit[0])
-        if not ok:
+        u = ols_residuals(x, yy)
+        if u is None:
             out.append((p, math.nan, math.nan, math.nan, math.nan))
             continue
-        u = np.column_stack(resid)
         det = np.linalg.det(u.T @ u / tt)
         if det <= 0:
             out.append((p, math.nan, math.nan, math.nan, math.nan))
