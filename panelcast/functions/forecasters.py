@@ -118,18 +118,16 @@ def ets_forecast_path(y, error, trend, params, h):
     return yhat, np.sqrt(var)
 
 
-def fit_ets(y, h: int = 24) -> Forecast | None:
-    """Exponential smoothing; error (A, M) and trend (N, A, damped) chosen by AICc."""
+ETS_FORMS = [(error, trend) for error in ("A", "M") for trend in ("N", "A", "Ad")]
+
+
+def fit_ets(y, error: str, trend: str, h: int = 24) -> Forecast | None:
+    """Exponential smoothing with the given error (A, M) and trend (N, A, damped); the criterion is AICc."""
     y = np.asarray(y, dtype=float)
-    best = None
-    for error in ("A", "M"):
-        for trend in ("N", "A", "Ad"):
-            res = _ets_one(y, error, trend)
-            if res and (best is None or res[0] < best[0]):
-                best = (res[0], error, trend, res[1])
-    if best is None:
+    found = _ets_one(y, error, trend)
+    if found is None:
         return None
-    aicc, error, trend, params = best
+    aicc, params = found
     yhat, sd = ets_forecast_path(y, error, trend, params, h)
     return _bounds(f"ETS({error},{trend},N)", aicc, yhat, sd)
 
@@ -347,57 +345,47 @@ def _choose_harmonics(z, period, max_harmonics):
     return best_k, (best_beta if best_beta is not None else np.zeros(0))
 
 
-def fit_tbats(y, h: int = 24, period: float = 12.0, max_harmonics: int = 5) -> Forecast | None:
-    """Box-Cox transform, trigonometric seasons, level, optional (damped) trend and AR(1) errors.
+TBATS_FORMS = [(lam, trend) for lam in (0.0, 0.5, 1.0) for trend in ("N", "A", "Ad")]
+
 
-    For each Box-Cox parameter the number of seasonal harmonics is chosen by
-    AIC, the harmonics are removed, and level/trend smoothing with optional
-    AR(1) errors is fitted to the rest; the combination with the smallest AIC
-    wins. The seasons are fixed harmonics rather than evolving states.
+def fit_tbats(y, lam: float, trend: str, h: int = 24, period: float = 12.0, max_harmonics: int = 5) -> Forecast | None:
+    """Box-Cox transform ``lam``, trigonometric seasons, level and trend (N, A, damped), and AR(1) errors if they help.
+
+    The number of seasonal harmonics is chosen by AIC, the harmonics are removed,
+    and level and trend smoothing is fitted to the rest. The seasons are fixed
+    harmonics rather than evolving states. The criterion is the AIC on the scale of
+    ``y``, so transforms compare; one other than 1 needs positive values.
     """
     y = np.asarray(y, dtype=float)
     n = len(y)
-    harmonics_cap = min(max_harmonics, int(period // 2), max(0, (n - 4) // 4))
-    lams = [1.0] if (y <= 0).any() else [0.0, 0.5, 1.0]
-    best = None
-    t_all = np.arange(n + h, dtype=float)
-    for lam in lams:
-        z = boxcox(y, lam)
-        jac = (lam - 1) * float(np.sum(np.log(y))) if lam != 1.0 else 0.0
-        k, beta = _choose_harmonics(z, period, harmonics_cap if n >= 2 * period else 0)
-        season = fourier_terms(t_all, period, k) @ beta if k else np.zeros(n + h)
-        zs = z - season[:n]
-        for trend in ("N", "A", "Ad"):
-            res = _ets_one(zs, "A", trend)
-            if res is None:
-                continue
-            params = res[1]
-            _, err, _, _ = _ets_filter(zs, "A", trend, *params)
-            for ar1 in (False, True):
-                rho = 0.0
-                if ar1 and len(err) > 3:
-                    denom = float(err[:-1] @ err[:-1])
-                    rho = float(err[1:] @ err[:-1]) / denom if denom > 0 else 0.0
-                    rho = max(min(rho, 0.98), -0.98)
-                e = err[1:] - rho * err[:-1]
-                sse = float(e @ e)
-                if sse <= 0:
-                    continue
-                n_par = 2 + (trend != "N") * 2 + (trend == "Ad") + ar1 + (lam != 1.0) + 2 * k
-                aic = len(e) * math.log(sse / len(e)) - 2 * jac + 2 * n_par
-                if best is None or aic < best[0]:
-                    best = (aic, lam, k, season, trend, params, rho, sse / len(e), err[-1], zs)
-    if best is None:
+    if lam != 1.0 and (y <= 0).any():
+        return None
+    z = boxcox(y, lam)
+    cap = min(max_harmonics, int(period // 2), max(0, (n - 4) // 4)) if n >= 2 * period else 0
+    k, beta = _choose_harmonics(z, period, cap)
+    season = fourier_terms(np.arange(n + h, dtype=float), period, k) @ beta if k else np.zeros(n + h)
+    rest = z - season[:n]
+    found = _ets_one(rest, "A", trend)
+    if found is None:
+        return None
+    err = _ets_filter(rest, "A", trend, *found[1])[1]
+    power = float(err[:-1] @ err[:-1])
+    scored = []
+    for rho in {0.0, max(min(float(err[1:] @ err[:-1]) / power, 0.98), -0.98) if power > 0 else 0.0}:
+        e = err[1:] - rho * err[:-1]
+        sigma2 = float(e @ e) / len(e)
+        if sigma2 > 0:
+            n_par = 2 + (trend != "N") * 2 + (trend == "Ad") + (rho != 0) + (lam != 1.0) + 2 * k
+            jacobian = (lam - 1) * float(np.sum(np.log(y))) if lam != 1.0 else 0.0
+            scored.append((len(e) * math.log(sigma2) - 2 * jacobian + 2 * n_par, rho, sigma2))
+    if not scored:
         return None
-    aic, lam, k, season, trend, params, rho, sigma2, last_err, zs = best
-    zhat, sd = ets_forecast_path(zs, "A", trend, params, h)
-    zhat = zhat + np.array([rho ** j * last_err for j in range(1, h + 1)]) + season[n:]
-    fit_var = max(float(np.mean(np.square(_ets_filter(zs, "A", trend, *params)[1]))), 1e-300)
-    sd = sd / math.sqrt(fit_var) * math.sqrt(sigma2)
+    aic, rho, sigma2 = min(scored)
+    zhat, sd = ets_forecast_path(rest, "A", trend, found[1], h)
+    zhat = zhat + rho ** np.arange(1, h + 1) * err[-1] + season[n:]
+    sd = sd * math.sqrt(sigma2 / max(float(np.mean(err ** 2)), 1e-300))
     label = f"TBATS(lambda={lam:g},harmonics={k},{trend},ar1={rho != 0.0})"
-    return Forecast(label, aic, inv_boxcox(zhat, lam), inv_boxcox(zhat - Z_90 * sd, lam),
-                    inv_boxcox(zhat + Z_90 * sd, lam), inv_boxcox(zhat - Z_975 * sd, lam),
-                    inv_boxcox(zhat + Z_975 * sd, lam))
+    return Forecast(label, aic, *(inv_boxcox(zhat + width * sd, lam) for width in (0, -Z_90, Z_90, -Z_975, Z_975)))
 
 
 # ------------------------------------------------------------------ neural autoregression

@@ -1,15 +1,16 @@
 """Univariate forecasting of every series of a table in one Spark job.
 
 Each (series, candidate) pair is one group of a grouped pandas function, so
-the exhaustive ARIMA order search spreads over the cluster instead of looping
-inside one task; the best candidate per series and method is then chosen in
+the search over ARIMA orders and over the forms of exponential smoothing spreads
+over the cluster instead of looping inside one task; the best candidate per series and method is then chosen in
 the JVM by a window over the candidates' criteria. Groups hold one series
 (a few hundred months), bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,29 +25,23 @@ BY = ("court_id",)
 METHODS = ("arima", "ets", "tbats", "neural_ar")
 
 
-def candidates(method: str) -> list[str]:
+def candidates(method: str) -> dict[str, Callable[..., fc.Forecast | None]]:
+    """The forms among which a method chooses, by name; each takes (values, h=steps)."""
     if method == "arima":
-        return [f"arima:{p}:{q}" for p, q in fc.arima_candidates(5)]
-    return [method]
-
-
-def run_candidate(candidate: str, y: np.ndarray, h: int, seed_parts) -> fc.Forecast | None:
-    if candidate.startswith("arima:"):
-        _, p, q = candidate.split(":")
-        return fc.fit_arima_order(y, int(p), int(q), h)
-    if candidate == "ets":
-        return fc.fit_ets(y, h)
-    if candidate == "tbats":
-        return fc.fit_tbats(y, h)
-    if candidate == "neural_ar":
-        return fc.fit_neural_ar(y, h, seed=stable_seed(1, *seed_parts))
-    raise ValueError(candidate)
+        return {f"arima:{p}:{q}": partial(fc.fit_arima_order, p=p, q=q) for p, q in fc.arima_candidates(5)}
+    if method == "ets":
+        return {f"ets:{error}:{trend}": partial(fc.fit_ets, error=error, trend=trend) for error, trend in fc.ETS_FORMS}
+    if method == "tbats":
+        return {f"tbats:{lam:g}:{trend}": partial(fc.fit_tbats, lam=lam, trend=trend) for lam, trend in fc.TBATS_FORMS}
+    return {method: fc.fit_neural_ar}
 
 
 def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon: int | str = 24,
-                    *, by: Sequence[str] = BY) -> DataFrame:
+                    *, method_column: str | None = None, by: Sequence[str] = BY) -> DataFrame:
     """Forecasts of every series of ``panel`` by every method, ``horizon`` steps past its last date.
 
+    With ``method_column`` each series is forecast only by the method which that column names.
+
     ``panel`` has ``(by, series, ds, value)`` on a regular monthly calendar with
     no NULL values. ``horizon`` is a number or the name of an integer column
     giving each series its own horizon. Output: ``(by, series, model, form, h,
@@ -54,11 +49,14 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
     """
     by = list(by)
     keys = by + ["series"]
-    cands = [(m, c) for m in methods for c in candidates(m)]
+    cands = {c: (m, fit) for m in methods for c, fit in candidates(m).items()}
     horizon_col = F.col(horizon) if isinstance(horizon, str) else F.lit(int(horizon))
     tagged = panel.select(*keys, "ds", "value", horizon_col.cast("int").alias("horizon"),
+                          (F.col(method_column) if method_column else F.lit(None)).alias("only"),
                           F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("candidate"))
-                                              for m, c in cands])).alias("spec"))
+                                              for c, (m, _) in cands.items()])).alias("spec"))
+    if method_column:
+        tagged = tagged.where(F.col("only") == F.col("spec.model"))
     tagged = tagged.select(*keys, "ds", "value", "horizon", "spec.model", "spec.candidate")
     key_schema = ", ".join(f"{c} {panel.schema[c].dataType.simpleString()}" for c in keys)
     schema = (f"{key_schema}, model string, candidate string, form string, last_ds date, h int, yhat double, "
@@ -76,7 +74,7 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
         if len(y) < 4 or np.isnan(y).any() or h < 1:
             return pd.DataFrame(columns=cols)
         try:
-            res = run_candidate(cand, y, h, key)
+            res = cands[cand][1](y, h=h, **({"seed": stable_seed(1, *key)} if model == "neural_ar" else {}))
         except (np.linalg.LinAlgError, ValueError, OverflowError, FloatingPointError):
             res = None
         if res is None:

@@ -367,7 +367,7 @@ def bootstrap_responses(panel: DataFrame, specs: Sequence[Spec], runs: int = 100
     tagged = panel.select(*by, "series", "s_idx", "ds", "t", "value",
                           F.explode(F.array(*[F.lit(s.model) for s in specs])).alias("model"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    schema = ", ".join(f"{c} bigint" for c in by) + \
+    schema = key_schema(panel, by) + \
         ", model string, replicate int, impulse string, response string, h int, value double, cumulative double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -380,30 +380,30 @@ def bootstrap_responses(panel: DataFrame, specs: Sequence[Spec], runs: int = 100
         cols = by + ["model", "replicate", "impulse", "response", "h", "value", "cumulative"]
         if fit is None or not fit.ok:
             return pd.DataFrame(columns=cols)
-        x, yy, t, names = des
         resid = fit.resid - fit.resid.mean(axis=0)
-        det = x[:, k * p:]
-        out = []
-        for rep in range(block * per_block, min(runs, (block + 1) * per_block)):
-            rng = np.random.default_rng(stable_seed(seed, *key.values(), spec.model, rep))
-            draw = resid[rng.integers(0, len(resid), len(resid))]
-            ys = np.zeros_like(y)
-            ys[:p] = y[:p]
-            for i in range(p, n):
-                lags = np.concatenate([ys[i - lag] for lag in range(1, p + 1)])
-                ys[i] = fit.coef @ np.concatenate([lags, det[i - p]]) + draw[i - p]
+        replicates = np.arange(block * per_block, min(runs, (block + 1) * per_block))
+        draws = [np.random.default_rng(stable_seed(seed, *key.values(), spec.model, r)).integers(0, len(resid), len(resid))
+                 for r in replicates]
+        shocks = resid[np.reshape(draws, (len(replicates), len(resid)))] + des[0][:, k * p:] @ fit.coef[:, k * p:].T
+        # All replicates advance together, one month at a time.
+        rebuilt = np.zeros((len(replicates), n, k))
+        rebuilt[:, :p] = y[:p]
+        for i in range(p, n):
+            latest_first = rebuilt[:, i - p:i][:, ::-1].reshape(len(replicates), k * p)
+            rebuilt[:, i] = latest_first @ fit.coef[:, :k * p].T + shocks[:, i - p]
+        responses = {}
+        for replicate, ys in zip(replicates, rebuilt):
             xb, yb, _, _ = vm.design(ys, p, spec.deterministic)
             refit = vm.Fit(xb, yb, fit.mask, pvalues=False)
-            if not refit.ok:
-                continue
-            phi = vm.phi_matrices(vm.lag_matrices(refit.coef, k, p), k, irf_steps)
-            cum = np.cumsum(np.stack(phi), axis=0)
-            for h, (ph, ch) in enumerate(zip(phi, cum)):
-                for r in range(k):
-                    for i in range(k):
-                        out.append((*key.values(), spec.model, rep, series[i], series[r], h,
-                                    float(ph[r, i]), float(ch[r, i])))
-        return pd.DataFrame(out, columns=cols)
+            if refit.ok:
+                responses[replicate] = np.stack(vm.phi_matrices(vm.lag_matrices(refit.coef, k, p), k, irf_steps))
+        if not responses:
+            return pd.DataFrame(columns=cols)
+        values, names = np.stack(list(responses.values())), np.array(series, dtype=object)
+        at, h, response, impulse = np.indices(values.shape).reshape(4, -1)
+        return pd.DataFrame({**key, "model": spec.model, "replicate": np.array(list(responses))[at],
+                             "impulse": names[impulse], "response": names[response], "h": h,
+                             "value": values.ravel(), "cumulative": values.cumsum(axis=1).ravel()})[cols]
 
     return spread(tagged, *by, "model", "block").groupBy(*by, "model", "block").applyInPandas(run, schema)
 
@@ -416,5 +416,3 @@ def response_bands(boot: DataFrame, level: float = 0.95, *, by: Sequence[str] =
                  F.percentile("value", lo).alias("lower"), F.percentile("value", hi).alias("upper"),
                  F.percentile("cumulative", lo).alias("cum_lower"),
                  F.percentile("cumulative", hi).alias("cum_upper")))
-
-

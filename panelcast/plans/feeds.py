@@ -10,6 +10,7 @@ from panelcast.operators import profile as pf
 from panelcast.operators import reshape as rs
 from panelcast.plans.sql import (DAY_PANEL_SQL, MONTH_PANEL_SQL, TOP_PANEL_SQL, TOP_SERIES_SQL,
                                  TOTALS_PANEL_SQL, repair_sql)
+from panelcast.session import materialize
 from panelcast.sources import read_table
 
 TOP_K = 5
@@ -109,11 +110,12 @@ def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_series_of_days(spark, data_dir)
 
 
-
-
 def top_series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily panel rows of each court's top series with the series total."""
-    panel = day_panel(spark, data_dir)
+    """Daily panel rows of each court's top series with the series total.
+
+    The panel is computed once and kept, as both the totals and the result read it.
+    """
+    panel = materialize(day_panel(spark, data_dir))
     return pf.top_series_panel(panel, pf.top_series(pf.series_totals(panel), TOP_K))
 
 
@@ -138,14 +140,9 @@ SELECT court_id, series,
 FROM t"""
 
 
-def top_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = day_panel(spark, data_dir)
-    return pf.top_series_panel(panel, pf.top_series(pf.series_totals(panel), TOP_K))
-
-
 def month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of each top series per court and month of the year."""
-    return pf.month_profile(top_panel(spark, data_dir))
+    return pf.month_profile(top_series_panel(spark, data_dir))
 
 
 MONTH_PROFILE_SQL = f"""
@@ -155,7 +152,7 @@ FROM ({TOP_PANEL_SQL}) GROUP BY ALL"""
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of each top series per court and day of the week (1 = Sunday)."""
-    return pf.weekday_profile(top_panel(spark, data_dir))
+    return pf.weekday_profile(top_series_panel(spark, data_dir))
 
 
 WEEKDAY_PROFILE_SQL = f"""
@@ -232,7 +229,7 @@ GROUP BY ALL"""
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sum and mean of the top series' daily rows per court, with z-scores."""
-    return pf.yearly_summary(top_panel(spark, data_dir))
+    return pf.yearly_summary(top_series_panel(spark, data_dir))
 
 
 YEARLY_SUMMARY_SQL = f"""
@@ -298,8 +295,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY court_id, series ORDER BY ds) AS
 def regularize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and daily series on full calendars over their own spans, gaps as NULL."""
     return rs.stack_grains({
-        "month": rs.regularize(month_panel(spark, data_dir), "month"),
-        "day": rs.regularize(day_panel(spark, data_dir), "day"),
+        "month": rs.regularize(materialize(month_panel(spark, data_dir)), "month"),
+        "day": rs.regularize(materialize(day_panel(spark, data_dir)), "day"),
     })
 
 
@@ -334,7 +331,7 @@ def top_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each court's top monthly series on the union of their months, NULL where absent."""
-    return rs.align_series(top_month_panel(spark, data_dir))
+    return rs.align_series(materialize(top_month_panel(spark, data_dir)))
 
 
 ALIGN_SERIES_SQL = f"""

@@ -98,8 +98,9 @@ def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.
     mse = scored.groupBy(*keys, "model").agg(F.avg((F.col("actual") - F.col("yhat")) ** 2).alias("holdout_mse"))
     best = (mse.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("holdout_mse", "model")))
             .where(F.col("_r") == 1).drop("_r"))
-    full = fo.forecast_series(series, fo.METHODS, HORIZON)
-    return full.join(best, keys + ["model"], "inner")
+    best = materialize(best)
+    chosen = series.join(best.select(*keys, "model"), keys)
+    return fo.forecast_series(chosen, fo.METHODS, HORIZON, method_column="model").join(best, keys + ["model"])
 
 
 def univariate_forecast_combined(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
