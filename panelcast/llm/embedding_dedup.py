@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ TREES = 6
 LEAF_ROWS = 512
 SAMPLE_ROWS = 20_000
 LEAST_SAMPLE = 16
+DIRECTIONS = 8
+WORTH = 0.85
+COPIES = 8
 BLOCK = 256
 SPILL = 0.5
 SEED = 7
@@ -31,32 +35,53 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def grow(sample: np.ndarray, expected: float, margin: float, rng: np.random.Generator) -> tuple | None:
-    """A tree of random splits at the sample's medians: (direction, threshold, left, right); None is a leaf.
+def grow(sample: np.ndarray, expected: float, margin: float, rng: np.random.Generator, numbers: Iterator[int],
+         copies: float = 1.0) -> tuple:
+    """A tree of random splits: (direction, threshold, left, right), or (number,) for a leaf.
 
-    ``expected`` is the number of all rows that the node stands for.
+    ``expected`` is the number of all rows that the node stands for. Rows within
+    ``margin`` of a split go to both sides, so a split is made only where it leaves
+    clearly fewer pairs to compare, and only while the rows of the tree stay under
+    ``COPIES`` times those of the table. What can't be split, such as a dense group,
+    stays one leaf.
     """
-    if expected <= LEAF_ROWS or len(sample) < LEAST_SAMPLE:
-        return None
-    direction = rng.normal(size=sample.shape[1])
-    direction /= np.linalg.norm(direction)
-    at = sample @ direction
-    middle = float(np.median(at))
-    sides = [sample[at <= middle + margin], sample[at > middle - margin]]
-    if max(map(len, sides)) > 0.9 * len(sample):
-        return None  # one dense group that no plane can part without separating neighbours
-    return direction, middle, *(grow(side, expected * len(side) / len(sample), margin, rng) for side in sides)
-
-
-def route(tree: tuple | None, rows: np.ndarray, units: np.ndarray, margin: float, path: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    n = len(sample)
+    for _ in range(DIRECTIONS if expected > LEAF_ROWS and n >= LEAST_SAMPLE else 0):
+        direction = rng.normal(size=sample.shape[1])
+        direction /= np.linalg.norm(direction)
+        at = sample @ direction
+        order = np.sort(at)
+        left, right = np.searchsorted(order, order + margin, "right"), n - np.searchsorted(order, order - margin, "right")
+        best = int(np.argmin(left ** 2 + right ** 2))
+        spilled = copies * (left[best] + right[best]) / n
+        if left[best] ** 2 + right[best] ** 2 <= WORTH * n ** 2 and spilled <= COPIES:
+            middle = float(order[best])
+            sides = sample[at <= middle + margin], sample[at > middle - margin]
+            return direction, middle, *(grow(side, expected * len(side) / n, margin, rng, numbers, spilled) for side in sides)
+    return (next(numbers),)
+
+
+def plant(sample: np.ndarray, expected: float, margin: float, trees: int) -> list[tuple]:
+    """The trees of one kind of vectors; a tree that is a single leaf compares all pairs, so it stands alone."""
+    numbers, forest = count(), []
+    for t in range(trees):
+        forest.append(grow(sample, expected, margin, np.random.default_rng([SEED, t]), numbers))
+        if len(forest[-1]) == 1:
+            return forest[-1:]
+    return forest
+
+
+def route(tree: tuple, rows: np.ndarray, units: np.ndarray, margin: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf's number and its rows; a row within ``margin`` of a split goes to both sides."""
-    if tree is None or not len(rows):
-        yield path, rows
+    if not len(rows):
+        return
+    if len(tree) == 1:
+        yield *tree, rows
         return
     direction, middle, left, right = tree
     at = units[rows] @ direction
-    yield from route(left, rows[at <= middle + margin], units, margin, 2 * path)
-    yield from route(right, rows[at > middle - margin], units, margin, 2 * path + 1)
+    yield from route(left, rows[at <= middle + margin], units, margin)
+    yield from route(right, rows[at > middle - margin], units, margin)
 
 
 def compare(units: np.ndarray, copies: np.ndarray, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +139,8 @@ def link_embeddings(df: DataFrame, threshold: float = 0.93, id_column: str = "ve
         by_kind.setdefault((row["label"], len(row["vector"])), []).append(row["vector"])
     spread = math.sqrt(max(0.0, 2 - 2 * threshold))
     margins = {kind: SPILL * spread / math.sqrt(kind[1]) for kind in by_kind}
-    forest = {kind: [grow(unit(np.array(vectors)), len(vectors) / share, margins[kind], np.random.default_rng([SEED, t]))
-                     for t in range(trees)] for kind, vectors in by_kind.items()}
+    forest = {kind: plant(unit(np.array(vectors)), len(vectors) / share, margins[kind], trees)
+              for kind, vectors in by_kind.items()}
     shared = df.sparkSession.sparkContext.broadcast((forest, margins))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,16 +154,15 @@ def link_embeddings(df: DataFrame, threshold: float = 0.93, id_column: str = "ve
             out = []
             for kind, members in kinds.items():
                 units = unit(np.array([vectors[i] for i in members]))
-                found: list[list[tuple[int, int]]] = [[] for _ in members]
-                for t, tree in enumerate(planted.get(kind, [None])):
-                    for path, inside in route(tree, np.arange(len(members)), units, margin_of.get(kind, 0.0)):
+                found: list[list[int]] = [[] for _ in members]
+                for tree in planted.get(kind, [(0,)]):
+                    for number, inside in route(tree, np.arange(len(members)), units, margin_of.get(kind, 0.0)):
                         for i in inside:
-                            found[i].append((t, path))
+                            found[i].append(number)
                 for i, leaves in enumerate(found):
-                    codes = [path * trees + t for t, path in leaves]
                     data = units[i].tobytes()
-                    out += [(f"{code} {kind[1]} {kind[0]}", ids[members[i]], copies[members[i]], data,
-                             codes[:place]) for place, code in enumerate(codes)]
+                    out += [(f"{number} {kind[1]} {kind[0]}", ids[members[i]], copies[members[i]], data,
+                             leaves[:place]) for place, number in enumerate(leaves)]
             columns = list(zip(*out))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32())))],

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.embedding_dedup import link_embeddings, unit
+from panelcast.llm.embedding_dedup import COPIES, SPILL, TREES, link_embeddings, plant, route, unit
 from panelcast.llm.simhash import drop_near_duplicates, near_duplicates, simhash
 
 
@@ -102,3 +102,25 @@ def test_embedding_links_against_brute_force(spark, monkeypatch, leaf_rows):
     for vec_id, _, _ in odd:
         assert (got[vec_id].n_links, got[vec_id].component_id, got[vec_id].kept) == (0, vec_id, True)
     assert link_embeddings(df.limit(0)).count() == 0
+
+
+def test_dense_groups_of_distinct_vectors_are_linked_whole(spark):
+    """5,000 vectors with pairwise cosines near 0.97."""
+    rng = np.random.default_rng(5)
+    centre, around = unit(rng.normal(size=(1, 64))), unit(rng.normal(size=(5000, 64)))
+    vectors = unit(np.sqrt(0.97) * centre + np.sqrt(0.03) * around)
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())],
+                               "vec_id long, embedding array<double>, label int")
+    got = sorted(link_embeddings(df, 0.97).collect())
+    assert [r.n_links for r in got] == ((vectors @ vectors.T >= 0.97).sum(1) - 1).tolist()
+    assert {r.component_id for r in got if r.n_links} == {0}
+
+
+def test_dense_groups_cost_few_copies():
+    rng = np.random.default_rng(6)
+    centre, around = unit(rng.normal(size=(1, 64))), unit(rng.normal(size=(8000, 64)))
+    vectors = np.concatenate([unit(np.sqrt(0.96) * centre + np.sqrt(0.04) * around[:4000]), around[4000:]])
+    margin = SPILL * np.sqrt(0.14 / 64)
+    for tree in plant(vectors, 1e6, margin, TREES):
+        leaves = list(route(tree, np.arange(len(vectors)), vectors, margin))
+        assert sum(len(rows) for *_, rows in leaves) <= COPIES * len(vectors)
