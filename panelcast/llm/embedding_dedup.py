@@ -21,11 +21,13 @@ LEAST_SAMPLE = 16
 DIRECTIONS = 8
 WORTH = 0.85
 COPIES = 8
+GROUP_ROWS = 4096
 BLOCK = 256
+OUT_ROWS = 10_000
 SPILL = 0.5
 SEED = 7
 
-ROUTED = "leaf string, id long, copies long, unit binary, leaves array<int>"
+ROUTED = "leaf string, id long, copies long, unit binary, leaves array<int>, second boolean"
 FOUND = "id long, links long, root long"
 
 
@@ -37,13 +39,13 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def grow(sample: np.ndarray, expected: float, margin: float, rng: np.random.Generator, numbers: Iterator[int],
          copies: float = 1.0) -> tuple:
-    """A tree of random splits: (direction, threshold, left, right), or (number,) for a leaf.
+    """A tree of random splits: (direction, threshold, left, right), or (number, blocks) for a leaf.
 
     ``expected`` is the number of all rows that the node stands for. Rows within
     ``margin`` of a split go to both sides, so a split is made only where it leaves
     clearly fewer pairs to compare, and only while the rows of the tree stay under
     ``COPIES`` times those of the table. What can't be split, such as a dense group,
-    stays one leaf.
+    is a leaf of several blocks, every two of which are compared on their own.
     """
     n = len(sample)
     for _ in range(DIRECTIONS if expected > LEAF_ROWS and n >= LEAST_SAMPLE else 0):
@@ -58,7 +60,7 @@ def grow(sample: np.ndarray, expected: float, margin: float, rng: np.random.Gene
             middle = float(order[best])
             sides = sample[at <= middle + margin], sample[at > middle - margin]
             return direction, middle, *(grow(side, expected * len(side) / n, margin, rng, numbers, spilled) for side in sides)
-    return (next(numbers),)
+    return next(numbers), math.ceil(expected / GROUP_ROWS)
 
 
 def plant(sample: np.ndarray, expected: float, margin: float, trees: int) -> list[tuple]:
@@ -66,16 +68,16 @@ def plant(sample: np.ndarray, expected: float, margin: float, trees: int) -> lis
     numbers, forest = count(), []
     for t in range(trees):
         forest.append(grow(sample, expected, margin, np.random.default_rng([SEED, t]), numbers))
-        if len(forest[-1]) == 1:
+        if len(forest[-1]) == 2:
             return forest[-1:]
     return forest
 
 
-def route(tree: tuple, rows: np.ndarray, units: np.ndarray, margin: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf's number and its rows; a row within ``margin`` of a split goes to both sides."""
+def route(tree: tuple, rows: np.ndarray, units: np.ndarray, margin: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each leaf's number, its blocks and its rows; a row within ``margin`` of a split goes to both sides."""
     if not len(rows):
         return
-    if len(tree) == 1:
+    if len(tree) == 2:
         yield *tree, rows
         return
     direction, middle, left, right = tree
@@ -84,38 +86,48 @@ def route(tree: tuple, rows: np.ndarray, units: np.ndarray, margin: float) -> It
     yield from route(right, rows[at > middle - margin], units, margin)
 
 
-def compare(units: np.ndarray, copies: np.ndarray, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each row of a leaf that no earlier leaf has counted, and the first row that its links lead to.
+def compare(units: np.ndarray, copies: np.ndarray, earlier: np.ndarray, second: np.ndarray | None,
+            threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each row that no earlier leaf has counted, and the first row that its links lead to.
 
-    ``earlier`` marks which earlier leaves hold each row. Rows are compared in
-    blocks, and pairs are only ever counted, so a dense leaf takes no more memory.
+    Rows are compared with each other, or if ``second`` is given, those it marks with
+    the others. ``earlier`` marks which earlier leaves hold each row. Pairs
+    are only ever counted, a few rows at a time, so memory doesn't grow with them.
     """
     n = len(units)
-    links, roots, changed = np.zeros(n, np.int64), np.arange(n), True
-    first = True
+    rows, columns = (np.arange(n), np.arange(n)) if second is None else (np.flatnonzero(~second), np.flatnonzero(second))
+    across, held = units[columns].T, earlier[columns].T
+    links, roots, changed, first = np.zeros(n, np.int64), np.arange(n), True, True
     while changed:
-        changed = False
-        for at in range(0, n, BLOCK):
-            near = units[at:at + BLOCK] @ units.T >= threshold
-            near[np.arange(len(near)), np.arange(at, at + len(near))] = True
+        before = roots.copy()
+        for at in range(0, len(rows), BLOCK):
+            some = rows[at:at + BLOCK]
+            near = units[some] @ across >= threshold
             if first:
-                new = near & (earlier[at:at + BLOCK] @ earlier.T == 0)
-                new[np.arange(len(near)), np.arange(at, at + len(near))] = False
-                links[at:at + BLOCK] = new @ copies
-            lowest = np.where(near, roots, n).min(1)
-            changed |= bool((lowest < roots[at:at + BLOCK]).any())
-            roots[at:at + BLOCK] = lowest
-        first = False
+                new = near & (earlier[some] @ held == 0) & (some[:, None] != columns)
+                links[some] += new @ copies[columns]
+                if second is not None:
+                    links[columns] += copies[some] @ new
+            roots[some] = np.minimum(roots[some], np.where(near, roots[columns], n).min(1, initial=n))
+            roots[columns] = np.minimum(roots[columns], np.where(near, roots[some][:, None], n).min(0, initial=n))
+        changed, first = bool((roots != before).any()), False
     return links, roots
 
 
+def routed(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.bool_()
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)],
+                                      names=["leaf", "id", "copies", "unit", "leaves", "second"])
+
+
 def link_embeddings(df: DataFrame, threshold: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding",
                     label_column: str = "label", trees: int = TREES) -> DataFrame:
     """Link vectors with equal labels whose cosine is at least ``threshold``, and group what is linked.
 
     Equal vectors are compared once. The trees are fitted to about ``SAMPLE_ROWS``
     rows, which bounds what reaches the driver; all rows are indexed. A pair is found
-    if any tree puts both in one leaf, and counted in the first such leaf only. Every
+    if any tree puts both in one leaf, and counted in the first such leaf only. Leaves of
+    over ``GROUP_ROWS`` rows are compared block by block in tasks of their own. Every
     cosine is worked out in double precision, so no pair below the threshold is linked.
 
     Returns vec_id, n_links, component_id (smallest id reachable by links) and kept
@@ -154,19 +166,23 @@ def link_embeddings(df: DataFrame, threshold: float = 0.93, id_column: str = "ve
             out = []
             for kind, members in kinds.items():
                 units = unit(np.array([vectors[i] for i in members]))
-                found: list[list[int]] = [[] for _ in members]
-                for tree in planted.get(kind, [(0,)]):
-                    for number, inside in route(tree, np.arange(len(members)), units, margin_of.get(kind, 0.0)):
+                found: list[list[tuple[int, int]]] = [[] for _ in members]
+                for tree in planted.get(kind, [(0, 1)]):
+                    for number, blocks, inside in route(tree, np.arange(len(members)), units, margin_of.get(kind, 0.0)):
                         for i in inside:
-                            found[i].append(number)
+                            found[i].append((number, blocks))
                 for i, leaves in enumerate(found):
-                    data = units[i].tobytes()
-                    out += [(f"{number} {kind[1]} {kind[0]}", ids[members[i]], copies[members[i]], data,
-                             leaves[:place]) for place, number in enumerate(leaves)]
-            columns = list(zip(*out))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32())))],
-                names=["leaf", "id", "copies", "unit", "leaves"])
+                    numbers, data, own = [number for number, _ in leaves], units[i].tobytes(), ids[members[i]]
+                    for place, (number, blocks) in enumerate(leaves):
+                        block = own % blocks
+                        for other in range(blocks):
+                            out.append((f"{number} {min(block, other)} {max(block, other)} {kind[1]} {kind[0]}", own,
+                                        copies[members[i]], data, numbers[:place], None if block == other else block > other))
+                            if len(out) == OUT_ROWS:
+                                yield routed(out)
+                                out = []
+            if out:
+                yield routed(out)
 
     def inspect(leaf: pa.Table) -> pa.Table:
         ids, copies = leaf.column("id").to_numpy(), leaf.column("copies").to_numpy()
@@ -176,7 +192,8 @@ def link_embeddings(df: DataFrame, threshold: float = 0.93, id_column: str = "ve
         earlier = np.zeros((len(ids), max(1, len(known))), np.float32)
         for i, codes in enumerate(before):
             earlier[i, [known[code] for code in codes]] = 1
-        links, roots = compare(units, copies, earlier, threshold)
+        second = None if leaf.column("second").null_count else leaf.column("second").to_numpy()
+        links, roots = compare(units, copies, earlier, second, threshold)
         return pa.table({"id": ids, "links": links, "root": ids[roots]})
 
     found = materialize(distinct.select("id", "label", "vector", "copies").mapInArrow(place, ROUTED)

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.embedding_dedup import COPIES, SPILL, TREES, link_embeddings, plant, route, unit
+from panelcast.llm.embedding_dedup import COPIES, GROUP_ROWS, SPILL, TREES, link_embeddings, plant, route, unit
 from panelcast.llm.simhash import drop_near_duplicates, near_duplicates, simhash
 
 
@@ -104,8 +104,9 @@ def test_embedding_links_against_brute_force(spark, monkeypatch, leaf_rows):
     assert link_embeddings(df.limit(0)).count() == 0
 
 
-def test_dense_groups_of_distinct_vectors_are_linked_whole(spark):
-    """5,000 vectors with pairwise cosines near 0.97."""
+def test_dense_groups_of_distinct_vectors_are_linked_whole(spark, monkeypatch):
+    """5,000 vectors with pairwise cosines near 0.97, more than one block holds."""
+    monkeypatch.setattr("panelcast.llm.embedding_dedup.GROUP_ROWS", 1000)
     rng = np.random.default_rng(5)
     centre, around = unit(rng.normal(size=(1, 64))), unit(rng.normal(size=(5000, 64)))
     vectors = unit(np.sqrt(0.97) * centre + np.sqrt(0.03) * around)
@@ -116,7 +117,7 @@ def test_dense_groups_of_distinct_vectors_are_linked_whole(spark):
     assert {r.component_id for r in got if r.n_links} == {0}
 
 
-def test_dense_groups_cost_few_copies():
+def test_dense_groups_cost_few_copies_and_bounded_blocks():
     rng = np.random.default_rng(6)
     centre, around = unit(rng.normal(size=(1, 64))), unit(rng.normal(size=(8000, 64)))
     vectors = np.concatenate([unit(np.sqrt(0.96) * centre + np.sqrt(0.04) * around[:4000]), around[4000:]])
@@ -124,3 +125,4 @@ def test_dense_groups_cost_few_copies():
     for tree in plant(vectors, 1e6, margin, TREES):
         leaves = list(route(tree, np.arange(len(vectors)), vectors, margin))
         assert sum(len(rows) for *_, rows in leaves) <= COPIES * len(vectors)
+        assert all(len(rows) / len(vectors) * 1e6 / blocks <= GROUP_ROWS * 1.01 for _, blocks, rows in leaves)
