@@ -117,6 +117,17 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     return grouped(groups, grid_links(groups, distance))
 
 
+def name_groups(docs: DataFrame, distance: int) -> DataFrame:
+    """``docs`` (columns key and bits) with component_id, the smallest key of their near-duplicate group."""
+    if not 1 <= distance < BANDS:
+        raise ValueError(f"distance must be from 1 to {BANDS - 1}")
+    docs = materialize(docs)
+    first = materialize(docs.groupBy("bits").agg(F.min("key").alias("key")))
+    groups = materialize(link_fingerprints(first.select("bits"), distance).join(first, "bits"))
+    smallest = groups.groupBy("root").agg(F.min("key").alias("component_id"))
+    return docs.join(groups.join(smallest, "root").select("bits", "component_id"), "bits")
+
+
 def near_duplicates(df: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document with its fingerprint and near-duplicate group.
@@ -127,22 +138,20 @@ def near_duplicates(df: DataFrame, shingle: int = 4, distance: int = 4, id_colum
     fingerprint zero; repeated rows are returned each. A row without an id goes by a
     large number made from its text in component_id, which any real id precedes.
     """
-    if not 1 <= distance < BANDS:
-        raise ValueError(f"distance must be from 1 to {BANDS - 1}")
-    docs = materialize(df.select(F.col(id_column).cast("long").alias("doc_id"), row_key(id_column, text_column).alias("key"),
-                                 fingerprint(F.col(text_column), shingle).alias("bits")))
-    first = materialize(docs.groupBy("bits").agg(F.min("key").alias("key")))
-    groups = materialize(link_fingerprints(first.select("bits"), distance).join(first, "bits"))
-    smallest = groups.groupBy("root").agg(F.min("key").alias("component_id"))
-    named = groups.join(smallest, "root").select("bits", "component_id")
-    return docs.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
-                                           "component_id")
+    docs = df.select(F.col(id_column).cast("long").alias("doc_id"), row_key(id_column, text_column).alias("key"),
+                     fingerprint(F.col(text_column), shingle).alias("bits"))
+    return name_groups(docs, distance).select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
+                                              "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
-    """Keep one row, the one with the smallest id, of each near-duplicate group; all columns stay."""
-    keyed = df.withColumn("_row_key", row_key(id_column, text_column))
-    groups = near_duplicates(keyed.select(F.col("_row_key").alias("doc_id"), F.col(text_column).alias("text")), shingle, distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row_key")).distinct()
+    """Keep one row, the one with the smallest id, of each near-duplicate group; all columns stay.
+
+    Rows are told apart by id and text, so unlike texts under one id are all kept.
+    """
+    key = F.struct(row_key(id_column, text_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    keyed = df.withColumn("_row_key", key)
+    docs = keyed.select(F.col("_row_key").alias("key"), fingerprint(F.col(text_column), shingle).alias("bits"))
+    kept = name_groups(docs, distance).where("key = component_id").select(F.col("key").alias("_row_key")).distinct()
     return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -71,6 +71,14 @@ def test_simhash_of_empty_tables_and_rows_without_id(spark):
     assert sorted(kept, key=str) == sorted([(None, "alone in the world today"), (3, "the same text again here")], key=str)
 
 
+def test_unlike_texts_under_one_id_are_both_kept(spark):
+    words = [f"w{i}" for i in range(400)]
+    one, other = " ".join(words[:200]), " ".join(words[200:])
+    df = spark.createDataFrame([(1, one), (1, other), (1, one), (2, other), (3, None), (3, "")], "doc_id long, text string")
+    kept = [(r.doc_id, r.text or "") for r in drop_near_duplicates(df).collect()]
+    assert sorted(kept) == sorted([(1, one), (1, other), (3, "")])
+
+
 def test_long_texts_are_hashed_in_blocks(monkeypatch):
     text = " ".join(f"w{i % 37}" for i in range(900)).encode()
     whole = simhash(text, 4)
