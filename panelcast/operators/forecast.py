@@ -45,7 +45,9 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
     ``panel`` has ``(by, series, ds, value)`` on a regular monthly calendar with
     no NULL values. ``horizon`` is a number or the name of an integer column
     giving each series its own horizon. Output: ``(by, series, model, form, h,
-    ds, yhat, yhat_lower_80, yhat_upper_80, yhat_lower_95, yhat_upper_95, criterion)``.
+    ds, yhat, yhat_lower_80, yhat_upper_80, yhat_lower_95, yhat_upper_95, criterion, status)``, with status ok. A series that a
+    method can't forecast has one row without a forecast, whose status is too_short (under
+    four dates), missing_values, no_horizon (under one step) or no_fit.
     """
     by = list(by)
     keys = by + ["series"]
@@ -61,9 +63,9 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
     key_schema = ", ".join(f"{c} {panel.schema[c].dataType.simpleString()}" for c in keys)
     schema = (f"{key_schema}, model string, candidate string, form string, last_ds date, h int, yhat double, "
               "yhat_lower_80 double, yhat_upper_80 double, yhat_lower_95 double, yhat_upper_95 double, "
-              "criterion double")
+              "criterion double, status string")
     cols = keys + ["model", "candidate", "form", "last_ds", "h", "yhat", "yhat_lower_80", "yhat_upper_80",
-                   "yhat_lower_95", "yhat_upper_95", "criterion"]
+                   "yhat_lower_95", "yhat_upper_95", "criterion", "status"]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
@@ -71,17 +73,18 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
         h = int(pdf["horizon"].iloc[0])
         key = [pdf[c].iloc[0] for c in keys]
         model, cand = pdf["model"].iloc[0], pdf["candidate"].iloc[0]
+        none = lambda status: pd.DataFrame([(*key, model, cand, *[None] * (len(cols) - len(key) - 3), status)], columns=cols)
         if len(y) < 4 or np.isnan(y).any() or h < 1:
-            return pd.DataFrame(columns=cols)
+            return none("too_short" if len(y) < 4 else "missing_values" if np.isnan(y).any() else "no_horizon")
         try:
             res = cands[cand][1](y, h=h, **({"seed": stable_seed(1, *key)} if model == "neural_ar" else {}))
         except (np.linalg.LinAlgError, ValueError, OverflowError, FloatingPointError):
             res = None
         if res is None:
-            return pd.DataFrame(columns=cols)
+            return none("no_fit")
         crit = res.criterion if np.isfinite(res.criterion) else None
         rows = [(*key, model, cand, res.label, pdf["ds"].iloc[-1], i + 1, res.yhat[i], res.lower80[i],
-                 res.upper80[i], res.lower95[i], res.upper95[i], crit) for i in range(h)]
+                 res.upper80[i], res.lower95[i], res.upper95[i], crit, "ok") for i in range(h)]
         out = pd.DataFrame(rows, columns=cols)
         num = ["yhat", "yhat_lower_80", "yhat_upper_80", "yhat_lower_95", "yhat_upper_95"]
         out[num] = out[num].astype(float).where(np.isfinite(out[num].astype(float)), None)
@@ -89,11 +92,11 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
 
     fits = spread(tagged, *keys, "candidate").groupBy(*keys, "candidate").applyInPandas(run, schema)
     w = Window.partitionBy(*keys, "model")
-    best = F.min(F.struct(F.coalesce(F.col("criterion"), F.lit(float("inf"))).alias("c"),
+    best = F.min(F.struct((F.col("status") != "ok").alias("failed"), F.coalesce(F.col("criterion"), F.lit(float("inf"))).alias("c"),
                           F.col("candidate").alias("k"))).over(w)
     chosen = fits.withColumn("_best", best["k"]).where(F.col("candidate") == F.col("_best"))
     return chosen.select(*keys, "model", "form", "h", F.add_months("last_ds", F.col("h")).alias("ds"), "yhat",
-                         "yhat_lower_80", "yhat_upper_80", "yhat_lower_95", "yhat_upper_95", "criterion")
+                         "yhat_lower_80", "yhat_upper_80", "yhat_lower_95", "yhat_upper_95", "criterion", "status")
 
 
 def additive_forecast(history: DataFrame, future: DataFrame, *, by: Sequence[str] = BY,

@@ -91,7 +91,8 @@ def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.
 
     Every method forecasts the last (1 - train_fraction) of the series from the
     rest; the method with the smallest mean squared error is refit on the
-    whole series and forecasts 24 months.
+    whole series and forecasts 24 months. A series on which no method could be
+    scored has one row without a forecast, with status no_holdout_score.
     """
     series, scored = holdout_trials(spark, data_dir, train_fraction)
     keys = ["court_id", "series"]
@@ -100,7 +101,9 @@ def forecast_best(spark: SparkSession, data_dir: str, train_fraction: float = 0.
             .where(F.col("_r") == 1).drop("_r"))
     best = materialize(best)
     chosen = series.join(best.select(*keys, "model"), keys)
-    return fo.forecast_series(chosen, fo.METHODS, HORIZON, method_column="model").join(best, keys + ["model"])
+    forecasts = fo.forecast_series(chosen, fo.METHODS, HORIZON, method_column="model").join(best, keys + ["model"])
+    unscored = series.select(*keys).distinct().join(best, keys, "left_anti").withColumn("status", F.lit("no_holdout_score"))
+    return forecasts.unionByName(unscored, allowMissingColumns=True)
 
 
 def univariate_forecast_combined(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:

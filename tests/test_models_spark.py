@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions import forecasters as fc
 from panelcast.functions import var_math as vm
 from panelcast.functions.stats import acf_ccf
 from panelcast.operators import correlate as cr
@@ -214,6 +215,28 @@ def test_degenerate_series_do_not_fail_the_job(spark):
     assert fo.forecast_series(empty, ["ets"], 3).count() == 0
 
 
+def test_series_without_a_fit_have_a_status_row(spark, monkeypatch):
+    rows = [(1, "short", d, 5.0) for d in months(3)] + [(1, "long", d, 5.0 + i % 3) for i, d in enumerate(months(30))]
+    panel = spark.createDataFrame(rows + [(1, "failing", d, -1.0) for d in months(30)],
+                                  "court_id long, series string, ds date, value double")
+    refuse = lambda y, h: None if y[0] < 0 else fc.fit_ets(y, "A", "N", h=h)
+    monkeypatch.setattr(fo, "candidates", lambda method: {f"{method}:1": refuse, f"{method}:2": lambda y, h: None})
+    got = [(r.series, r.model, r.h, r.status, r.yhat is None) for r in fo.forecast_series(panel, ["ets", "arima"], 2).collect()]
+    want = [(s, m, None, status, True) for s, status in (("short", "too_short"), ("failing", "no_fit")) for m in ("ets", "arima")]
+    assert sorted(map(str, got)) == sorted(map(str, want + [("long", m, h, "ok", False) for m in ("ets", "arima") for h in (1, 2)]))
+
+
+def test_best_forecast_lists_series_that_no_method_scored(spark, monkeypatch):
+    from panelcast.plans import forecasts
+    rows = [(1, "total", d, 5.0) for d in months(5)] + [(2, "total", d, 5.0 + i % 3) for i, d in enumerate(months(30))]
+    panel = spark.createDataFrame(rows, "court_id long, series string, ds date, value double")
+    monkeypatch.setattr(forecasts, "filled_totals", lambda *_: panel)
+    monkeypatch.setattr(fo, "METHODS", ("ets",))
+    got = forecasts.forecast_best(spark, "").collect()
+    assert [(r.status, r.h) for r in got if r.court_id == 1] == [("no_holdout_score", None)]
+    assert sorted(r.h for r in got if r.court_id == 2 and r.status == "ok") == list(range(1, 25))
+
+
 def test_seeded_methods_repeat_exactly(spark):
     rng = np.random.default_rng(9)
     ds = months(80)
