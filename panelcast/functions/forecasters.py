@@ -391,7 +391,11 @@ def fit_tbats(y, lam: float, trend: str, h: int = 24, period: float = 12.0, max_
 # ------------------------------------------------------------------ neural autoregression
 
 def ar_order_by_aic(y, max_p: int | None = None) -> int:
-    """Order of the best linear autoregression by AIC, searched up to floor(10 log10 n) by default."""
+    """Order of the best linear autoregression by AIC, searched up to floor(10 log10 n) by default.
+
+    No order over a quarter of the length is tried, so that each coefficient rests on
+    several rows; by default this shortens the search for series under 72 dates.
+    """
     y = np.asarray(y, dtype=float)
     n = len(y)
     if max_p is None:
