@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (byte_bpe, embedding_dedup, language_id, lm_scoring, packing, quality, simhash, token_counts,
-                           token_files, warc)
+from panelcast.llm import (byte_bpe, edit_sketch, embedding_dedup, filter_audit, language_id, lm_scoring, packing, quality,
+                           resampling, simhash, token_counts, token_files, warc)
 from panelcast.llm.columns import crc32_remainder
 from panelcast.session import work_dir
 
@@ -91,3 +91,18 @@ def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(documents, vocabulary(PIECE_MODEL)).select(
         "doc_id", "n_tokens", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and place of every document in a draw of a tenth that prefers those like the benchmark texts."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-sensitive fingerprint of every document, compared with an edited version and with the next document."""
+    return edit_sketch.compare_edits(table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of every order of them."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
