@@ -173,12 +173,15 @@ class LoserTree:
 
 
 def read_run(path: str, low: str | None, high: str | None) -> Iterator[tuple]:
-    """Captures of a run with low <= key < high, one block at a time."""
+    """Captures of a run with low <= key < high, one block at a time.
+
+    Parquet keeps no statistics of keys over 4,096 bytes, so such a block is always read.
+    """
     with open_mapped(path) as file:
         run = pq.ParquetFile(file)
         for block in range(run.num_row_groups):
             keys = run.metadata.row_group(block).column(0).statistics
-            if (high is None or keys.min < high) and (low is None or keys.max >= low):
+            if keys is None or not keys.has_min_max or (high is None or keys.min < high) and (low is None or keys.max >= low):
                 rows = [tuple(row.values()) for row in run.read_row_group(block).to_pylist()]
                 first = 0 if low is None else bisect_left(rows, low, key=lambda row: row[0])
                 last = len(rows) if high is None else bisect_left(rows, high, key=lambda row: row[0])
@@ -205,7 +208,8 @@ def index_archives(archives: DataFrame, folder: str) -> DataFrame:
             keys = [captures[i * len(captures) // KEYS_PER_RUN][0] for i in range(KEYS_PER_RUN)]
             yield pa.RecordBatch.from_pylist([{"path": path, "captures": len(captures), "keys": keys}])
 
-    runs = materialize(archives.repartition(F.col("archive")).mapInArrow(
+    # One archive a task: a stated number of partitions is kept, however small their rows are.
+    runs = materialize(archives.repartitionByRange(max(1, archives.count()), "archive").mapInArrow(
         sort_run, "path string, captures long, keys array<string>"))
     n_runs, captures = runs.agg(F.count("*"), F.sum("captures")).first()
     listing = f"{folder}/runs-{uuid.uuid4().hex}"
