@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import packing, quality, queries, simhash
-from panelcast.llm.columns import row_key
+from panelcast.llm.columns import new_name
 from panelcast.llm.language_id import UNDETERMINED
 from panelcast.session import work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text has a language; null texts and texts without a letter go."""
-    found = queries.with_language(docs, output="_language")
-    return found.where(F.col("_language.lang") != UNDETERMINED).drop("_language")
+    name = new_name(docs, "_language")
+    return queries.with_language(docs, output=name).where(F.col(name)["lang"] != UNDETERMINED).drop(name)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality rules judge good."""
-    keyed = docs.withColumn("_row_key", row_key("doc_id", "text"))
-    kept = quality.judge_quality(keyed, id_column="_row_key").where("kept").select(F.col("doc_id").alias("_row_key"))
-    return keyed.join(kept.distinct(), "_row_key", "left_semi").drop("_row_key")
+    """Keep documents that the quality rules judge good; unlike texts under one id are judged each."""
+    name = new_name(docs, "_row_key")
+    keyed = docs.withColumn(name, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    kept = quality.judge_quality(keyed, id_column=name).where("kept").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, keyed[name].eqNullSafe(kept["key"]), "left_semi").drop(name)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONG_DIGITS = "^-?[0-9]+$"
+#: Enough for the position of any word, as a text has at most 2 GB.
+POSITION_BITS = 30
 
 
 def crc32_remainder(column: str, modulus: int) -> Column:
@@ -26,6 +28,27 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.coalesce(F.col(id_column).cast("long"), surrogate)
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as it takes for no column of ``df`` to be called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def at_position(value: Column, position: Column) -> Column:
+    """A hash's top 34 bits and a position in one long: sorting these is many times faster than sorting structs."""
+    return value.bitwiseAND(F.lit(-1 << POSITION_BITS)).bitwiseOR(position.cast("long"))
+
+
+def hash_of(item: Column) -> Column:
+    return F.shiftright(item, POSITION_BITS)
+
+
+def position_of(item: Column) -> Column:
+    return item.bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df``; batches are bounded by Spark's batch settings."""
 

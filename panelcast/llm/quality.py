@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.columns import at_position, hash_of, position_of
 from panelcast.session import materialize
 
 #: White space is a space and the control characters from tab to carriage return.
@@ -52,28 +53,30 @@ def marks(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a three-word window found twice or more in the text.
 
-    Where windows repeat, each window's hash is sorted together with the window's
-    position, so equal windows become neighbours without leaving the row.
+    Where windows repeat, a part of each window's hash is sorted together with the
+    window's position, so likely copies become neighbours without leaving the row.
+    Those few are sorted again by their whole hashes, which settles them.
     """
 
     def windows(hashes: Column) -> Column:
         return F.transform(F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))),
                            lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
 
+    def alike(items: Column, value) -> Column:
+        """The items of a sorted array whose value equals that of a neighbour."""
+        same = lambda item, j: F.coalesce(value(F.get(items, j)) == value(item), F.lit(False))
+        return F.filter(items, lambda item, j: same(item, j + 1) | same(item, j - 1))
+
     def count(found: Column) -> Column:
-        width = F.length(F.bin(F.size(found).cast("long")))
-        packed = F.sort_array(F.transform(
-            found, lambda h, i: F.call_function("shiftleft", h, width).bitwiseOR(i.cast("long"))))
+        likely = let(F.sort_array(F.transform(found, at_position)), lambda items: alike(items, hash_of))
+        exact = F.sort_array(F.transform(likely, lambda item: F.struct(
+            F.get(found, position_of(item).cast("int")).alias("hash"), position_of(item).alias("at"))))
         return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(
-            let(F.struct(packed.alias("packed"), width.alias("width")), lambda p: covered(p["packed"], p["width"])))
+            covered(let(exact, lambda items: alike(items, lambda item: item["hash"]))["at"]))
 
-    def covered(packed: Column, width: Column) -> Column:
-        same = lambda x, j: F.call_function("shiftright", x.bitwiseXOR(F.get(packed, j)), width) == 0
-        twice = F.filter(packed, lambda x, j: F.coalesce(same(x, j + 1), F.lit(False)) | ((j > 0) & same(x, j - 1)))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1
-        at = F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
+    def covered(at: Column) -> Column:
         start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-3).cast("long").alias("last"))
-        return F.aggregate(at, start, lambda state, i: F.struct(
+        return F.aggregate(F.sort_array(at), start, lambda state, i: F.struct(
             (state["words"] + F.least(F.lit(3), i - state["last"])).alias("words"), i.alias("last")),
             lambda state: state["words"])
 
@@ -115,7 +118,8 @@ def rule_votes(f: Column) -> dict[str, Column]:
         "repeated_words": vote(f["counted"]["n_repeat_words"] / words, 0.1, 0.2),
         "capitals": vote(f["marks"]["n_upper"] / chars, 0.15, 0.3),
         "shouting": vote(f["marks"]["n_shouts"] / words, 0.02, 0.1),
-        "function_words": F.when(function_share >= 0.15, 1).when(function_share < 0.05, 0),
+        # Few of these words say nothing about a text: it may be in another language.
+        "function_words": F.when(function_share >= 0.15, 1),
         "word_length": F.when(mean_length.between(4, 8), 1).when(~mean_length.between(3, 10), 0),
     }
 

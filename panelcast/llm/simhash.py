@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import row_key
+from panelcast.llm.columns import new_name, row_key
 from panelcast.llm.components import connected_components
 from panelcast.session import materialize
 
@@ -151,7 +151,8 @@ def drop_near_duplicates(df: DataFrame, shingle: int = 4, distance: int = 4, id_
     Rows are told apart by id and text, so unlike texts under one id are all kept.
     """
     key = F.struct(row_key(id_column, text_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    keyed = df.withColumn("_row_key", key)
-    docs = keyed.select(F.col("_row_key").alias("key"), fingerprint(F.col(text_column), shingle).alias("bits"))
-    kept = name_groups(docs, distance).where("key = component_id").select(F.col("key").alias("_row_key")).distinct()
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    name = new_name(df, "_row_key")
+    keyed = df.withColumn(name, key)
+    docs = keyed.select(F.col(name).alias("key"), fingerprint(F.col(text_column), shingle).alias("bits"))
+    kept = name_groups(docs, distance).where("key = component_id").select(F.col("key").alias(name)).distinct()
+    return keyed.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

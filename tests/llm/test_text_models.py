@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm import language_id, lm_scoring, quality, queries, warc
@@ -42,6 +43,14 @@ def test_quality_counts_equal_brute_force(spark, sample):
     assert quality.judge_quality(sample.limit(0)).count() == 0
 
 
+def test_repeats_in_very_long_texts_are_exact(spark):
+    # Numbers as words: all windows differ but for six words that come twice.
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2_999_999)), lambda i: F.when(
+        (i >= 2_000_000) & (i < 2_000_003), i - 1_000_000).otherwise(i).cast("string")), " ")
+    found = spark.range(2).select(quality.repeated_words(F.split(F.concat(text, F.lit(" "), F.col("id").cast("string")), " ")))
+    assert [r[0] for r in found.collect()] == [6, 6]
+
+
 def test_quality_plan_stays_in_the_jvm(sample):
     plan = quality.text_features(sample)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
@@ -108,7 +117,8 @@ def test_context_probabilities_sum_to_one():
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 200
     rows = [(1, "http://www.b.org/x#top", long), (5, "https://b.org/x", long), (3, None, long), (4, "http://a.org", None),
-            (7, "a b\r\nc", "short"), (8, "http://a.org:8080/Q?x=1", "short"), (-2, "http://[bad", long + "!"), (None, "u", "\r\n\r\n" + long)]
+            (7, "a b\r\nc", "short"), (8, "http://a.org:8080/Q?x=1", "short"), (-2, "http://[bad", long + "!"), (None, "u", "\r\n\r\n" + long),
+            *((10 + i, "http://a.org/" + c * 5000, "short") for i, c in enumerate("az"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     folder = tempfile.mkdtemp(prefix="warc-test-")
     got = warc.index_archives(warc.write_archives(pages, folder), folder).collect()
@@ -130,7 +140,9 @@ def test_loser_tree_merges_any_number_of_runs():
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sample, data_root):
     clean = sample.orderBy("doc_id").first()
     odd = [(9001, None, None, None, None), (9002, "123 456", "en", "s", 7), (9003, clean.text, "en", "s", 1), (9003, clean.text, "en", "s", 1)]
-    docs = sample.select(*(f.split()[0] for f in SCHEMA.split(", "))).union(spark.createDataFrame(odd, SCHEMA))
+    odd.append((clean.doc_id, "junk # " * 9, "en", "s", 1))
+    docs = sample.select(*(f.split()[0] for f in SCHEMA.split(", "))).union(spark.createDataFrame(odd, SCHEMA)).select(
+        "*", F.lit(1).alias("_row_key"), F.lit(2).alias("_Language"))
     folder = tempfile.mkdtemp(prefix="pipeline-test-")
     sizes = []
     for name, stage in corpus_pipeline.STAGES:
@@ -138,6 +150,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sample, data_ro
         result = spark.read.parquet(f"{folder}/{name}")
         if name != "packing":
             assert result.columns == docs.columns
+            assert name == "language" or result.where("text like 'junk #%'").isEmpty()
             sizes.append(result.count())
         docs = result
     assert sizes == sorted(sizes, reverse=True)
