@@ -12,21 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import row_key
+from panelcast.llm.columns import POSITION_BITS, at_position, hash_of, position_of, row_key
 from panelcast.llm.quality import WORD_BREAK, let
 
 K = 2
 SELECTED = 2
 #: The bins are the values of a hash's top bits.
 BIN_BITS = 6
-#: Numbers under 2 to this power tell the repeats of one k-mer apart.
-OCCURRENCE_BITS = 30
 RANGE_ROWS = 100_000
 RANGES_PER_CORE = 16
 
 
 def numbered_kmers(text: Column, k: int) -> Column:
-    """Array of structs: the hash of each k-mer with the number of its earlier occurrences, and its position.
+    """Array with the hash of each k-mer and the number of its earlier occurrences, at its position.
 
     Sorting makes equal k-mers neighbours in text order. How many of them come before
     one is found by doubling steps backwards, which only repeated k-mers take. A text
@@ -36,36 +34,37 @@ def numbered_kmers(text: Column, k: int) -> Column:
 
     def kmers(found: Column) -> Column:
         whole = F.slice(found, F.lit(1), F.greatest(F.size(found) - (k - 1), F.least(F.size(found), F.lit(1))))
-        return F.sort_array(F.transform(whole, lambda word, i: F.struct(
-            F.xxhash64(word, *(F.get(found, i + n) for n in range(1, k))).alias("kmer"), i.alias("at"))))
+        return F.sort_array(F.transform(whole, lambda word, i: at_position(
+            F.xxhash64(word, *(F.get(found, i + n) for n in range(1, k))), i)))
 
     def number(ordered: Column) -> Column:
         def earlier(item: Column, i: Column) -> Column:
-            same = lambda back: F.coalesce(F.get(ordered, i - back)["kmer"] == item["kmer"], F.lit(False))
-            steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(OCCURRENCE_BITS))))
+            same = lambda back: F.coalesce(hash_of(F.get(ordered, i - back)) == hash_of(item), F.lit(False))
+            steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(POSITION_BITS))))
             return F.when(same(F.lit(1)), F.aggregate(steps, F.lit(0), lambda found, step: F.when(
                 (found + step <= i) & same(found + step), found + step).otherwise(found))).otherwise(F.lit(0))
 
-        return F.transform(ordered, lambda item, i: F.struct(
-            F.xxhash64(item["kmer"], earlier(item, i)).alias("hash"), item["at"].alias("at")))
+        return F.transform(ordered, lambda item, i: at_position(F.xxhash64(hash_of(item), earlier(item, i)), position_of(item)))
 
     return let(let(words, kmers), number)
 
 
 def order_minhash(text: Column, k: int = K, selected: int = SELECTED, bin_bits: int = BIN_BITS) -> Column:
     """Signature of a text: for each bin a number from 0 to 65535, or null if no k-mer falls in it."""
-    bin_of = lambda item: F.shiftright(item["hash"], 64 - bin_bits)
+    bin_of = lambda item: F.shiftright(item, 64 - bin_bits)
     bins = F.sequence(F.lit(-(1 << bin_bits - 1)), F.lit((1 << bin_bits - 1) - 1))
 
     def sketch(ordered: Column) -> Column:
         def entry(item: Column, i: Column) -> Column:
             smallest = F.filter(F.slice(ordered, i + 1, F.lit(selected)), lambda other: bin_of(other) == bin_of(item))
-            in_order = F.sort_array(F.transform(smallest, lambda other: F.struct(other["at"], other["hash"])))
+            in_order = F.sort_array(F.transform(smallest, lambda other: F.struct(
+                position_of(other).alias("at"), hash_of(other).alias("hash"))))
             return F.struct(bin_of(item).cast("int").alias("bin"), F.shiftrightunsigned(
-                F.xxhash64(F.transform(in_order, lambda other: other["hash"])), 48).cast("int").alias("value"))
+                F.xxhash64(in_order["hash"]), 48).cast("int").alias("value"))
 
-        firsts = F.filter(F.transform(ordered, lambda item, i: F.when(
-            (i == 0) | (bin_of(F.get(ordered, i - 1)) != bin_of(item)), entry(item, i))), lambda found: found.isNotNull())
+        firsts = F.transform(F.filter(F.transform(ordered, lambda item, i: F.when(
+            (i == 0) | (bin_of(F.get(ordered, i - 1)) != bin_of(item)), i)), lambda i: i.isNotNull()),
+            lambda i: entry(F.get(ordered, i), i))
         return let(F.map_from_entries(firsts), lambda found: F.transform(bins, lambda number: F.try_element_at(found, number)))
 
     return let(F.sort_array(numbered_kmers(text, k)), sketch)

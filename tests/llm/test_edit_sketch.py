@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.llm import edit_sketch as es
+from panelcast.llm.columns import POSITION_BITS
 
 
 def texts(n, seed, words=40):
@@ -21,11 +22,12 @@ def exploded_signatures(df, k, selected, bin_bits):
     by_text = Window.partitionBy("id").orderBy("at")
     hashes = [F.lead(F.xxhash64("word"), i).over(by_text) for i in range(k)]
     size = F.count("*").over(Window.partitionBy("id"))
-    kmers = words.select("id", "at", F.xxhash64(*hashes).alias("kmer"), size.alias("n")).where(
+    kmers = words.select("id", "at", F.shiftright(F.xxhash64(*hashes), POSITION_BITS).alias("kmer"), size.alias("n")).where(
         (F.col("at") + k <= F.col("n")) | (F.col("at") == 0))
     earlier = (F.row_number().over(Window.partitionBy("id", "kmer").orderBy("at")) - 1).cast("int")
-    numbered = kmers.select("id", "at", F.xxhash64("kmer", earlier).alias("hash")).withColumn("bin", F.shiftright("hash", 64 - bin_bits))
-    place = F.row_number().over(Window.partitionBy("id", "bin").orderBy("hash"))
+    numbered = kmers.select("id", "at", F.xxhash64("kmer", earlier).alias("h")).select(
+        "id", "at", F.shiftright("h", POSITION_BITS).alias("hash"), F.shiftright("h", 64 - bin_bits).alias("bin"))
+    place = F.row_number().over(Window.partitionBy("id", "bin").orderBy("hash", "at"))
     chosen = numbered.withColumn("place", place).where(F.col("place") <= selected)
     tuples = chosen.groupBy("id", "bin").agg(F.sort_array(F.collect_list(F.struct("at", "hash")))["hash"].alias("hashes"))
     return tuples.select("id", "bin", F.shiftrightunsigned(F.xxhash64("hashes"), 48).alias("value"))
