@@ -38,13 +38,14 @@ def t_two_sided_p_array(t: np.ndarray, df: np.ndarray | float) -> np.ndarray:
     return np.array([t_two_sided_p(a, b) for a, b in zip(t.ravel(), df.ravel())]).reshape(t.shape)
 
 
-def ols(x: np.ndarray, y: np.ndarray):
+def ols(x: np.ndarray, y: np.ndarray, n_obs: int | None = None):
     """Least squares of ``y`` on the columns of ``x``.
 
     Returns ``(coef, std_error, rss, df)`` or ``None`` when ``x`` is rank
-    deficient or there are no residual degrees of freedom.
+    deficient or there are no residual degrees of freedom. ``n_obs`` is the number
+    of observations if ``x`` and ``y`` are a triangular factor that stands for them.
     """
-    n, m = x.shape
+    n, m = n_obs or x.shape[0], x.shape[1]
     if m == 0 or n <= m:
         return None
     q, r = np.linalg.qr(x)

@@ -65,19 +65,79 @@ def select_order(y: np.ndarray, lag_max: int, deterministic: str = "both", seaso
         if u is None:
             out.append((p, math.nan, math.nan, math.nan, math.nan))
             continue
-        det = np.linalg.det(u.T @ u / tt)
-        if det <= 0:
-            out.append((p, math.nan, math.nan, math.nan, math.nan))
-            continue
-        ld = math.log(det)
-        aic = ld + 2.0 * q / tt
-        hq = ld + 2.0 * q * math.log(math.log(tt)) / tt
-        sc = ld + q * math.log(tt) / tt
-        fpe = ((tt + m) / (tt - m)) ** k * det
-        out.append((p, aic, hq, sc, fpe))
+        out.append((p, *order_criteria(np.linalg.det(u.T @ u / tt), tt, m, k, q)))
     return out
 
 
+def order_criteria(det: float, tt: int, m: int, k: int, q: int) -> tuple[float, float, float, float]:
+    """AIC, HQ, SC and FPE from the determinant of the residual covariance; NaN where it vanishes."""
+    if not det > 0:
+        return (math.nan,) * 4
+    ld = math.log(det)
+    return (ld + 2.0 * q / tt, ld + 2.0 * q * math.log(math.log(tt)) / tt, ld + q * math.log(tt) / tt,
+            ((tt + m) / (tt - m)) ** k * det)
+
+
+def deterministic_block(t: np.ndarray, deterministic: str, season: int | None = None) -> np.ndarray:
+    """Constant and trend, if any, and seasonal indicators for positions ``t``."""
+    parts = [np.ones(len(t)), t.astype(float)] if deterministic == "both" else []
+    block = np.column_stack(parts) if parts else np.zeros((len(t), 0))
+    return np.column_stack([block, seasonal_dummy_block(t, season)]) if season else block
+
+
+class Reduced:
+    """A VAR's least-squares problem for every order up to ``lag_max``, held as a triangular factor.
+
+    ``factor`` is the R of a QR decomposition of the rows t > lag_max of [all lags,
+    constant, trend, seasonal indicators, targets]. It has as many rows as columns
+    however long the series are; factors of separate blocks of rows merge into that of
+    all their rows. ``head`` holds the first ``lag_max`` observations, which lower
+    orders use as targets too.
+    """
+
+    def __init__(self, head: np.ndarray, lag_max: int, deterministic: str = "both", season: int | None = None):
+        self.head, self.lag_max, self.deterministic, self.season = head, lag_max, deterministic, season
+        self.k = head.shape[1]
+        self.factor, self.rows = None, 0
+
+    def merge(self, factor: np.ndarray, rows: int) -> None:
+        """Take in a further block: its factor, or its rows as they are."""
+        self.factor = np.linalg.qr(factor if self.factor is None else np.vstack([self.factor, factor]), mode="r")
+        self.rows += rows
+
+    def block(self, y: np.ndarray, first: int) -> np.ndarray:
+        """Rows of the problem for consecutive observations ``y``, the first at position ``first``; the
+        first ``lag_max`` serve as lags only."""
+        x, targets, t, _ = design(y, self.lag_max, "none")
+        return np.hstack([x, deterministic_block(t + first - 1, self.deterministic, self.season), targets])
+
+    def columns(self, p: int) -> np.ndarray:
+        """Positions of the regressors of a model of order ``p``."""
+        return np.r_[:p * self.k, self.lag_max * self.k:self.factor.shape[1] - self.k]
+
+    def criteria(self) -> list[tuple]:
+        """Rows (p, aic, hq, sc, fpe) for every order, all over the rows t > lag_max."""
+        out = []
+        for p in range(1, self.lag_max + 1):
+            columns, k = self.columns(p), self.k
+            m = len(columns)
+            r = np.linalg.qr(np.hstack([self.factor[:, columns], self.factor[:, -k:]]), mode="r")
+            size = np.abs(np.diag(r))
+            if self.rows <= m or len(size) < m + k or size[:m].min() <= 1e-9 * max(size[:m].max(), 1.0):
+                out.append((p, *(math.nan,) * 4))
+                continue
+            det = float(np.prod(size[m:] ** 2 / self.rows))
+            out.append((p, *order_criteria(det, self.rows, m, k, p * k * k + k * (m - p * k))))
+        return out
+
+    def system(self, p: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Regressors, targets and number of observations of a fit of order ``p`` on all rows t > p."""
+        x, y, t, _ = design(self.head, p, "none")
+        x = np.hstack([x, deterministic_block(t, self.deterministic, self.season)])
+        return (np.vstack([x, self.factor[:, self.columns(p)]]), np.vstack([y, self.factor[:, -self.k:]]),
+                self.rows + len(t))
+
+
 def best_order(criteria, index: int = 1) -> int | None:
     """Smallest p minimizing the criterion at ``index`` (1 = AIC); None if all are NaN."""
     best, best_p = math.inf, None
@@ -91,8 +151,8 @@ def best_order(criteria, index: int = 1) -> int | None:
 class Fit:
     """Equation-wise least-squares fit with an optional mask of kept regressors."""
 
-    def __init__(self, x, yy, mask=None, pvalues: bool = True):
-        tt, m = x.shape
+    def __init__(self, x, yy, mask=None, pvalues: bool = True, n_obs: int | None = None):
+        tt, m = n_obs or x.shape[0], x.shape[1]
         k = yy.shape[1]
         self.m = m
         self.n_obs = tt
@@ -101,7 +161,7 @@ class Fit:
         self.se = np.full((k, m), np.nan)
         self.tval = np.full((k, m), np.nan)
         self.pval = np.full((k, m), np.nan)
-        self.resid = np.zeros((tt, k))
+        self.resid = np.zeros((len(x), k))
         self.status = "ok"
         for j in range(k):
             keep = np.where(self.mask[j])[0]
@@ -111,7 +171,7 @@ class Fit:
             if tt <= len(keep):
                 self.status = "too_short"
                 return
-            fit = ols(x[:, keep], yy[:, j])
+            fit = ols(x[:, keep], yy[:, j], n_obs)
             if fit is None:
                 self.status = "singular"
                 return
@@ -131,13 +191,13 @@ class Fit:
         return self.status == "ok"
 
 
-def prune_by_threshold(x, yy, threshold: float = 1.65):
+def prune_by_threshold(x, yy, threshold: float = 1.65, n_obs: int | None = None):
     """Per equation, drop the weakest term and refit until every |t| >= threshold.
 
     Ties on the smallest |t| drop the first term in regressor order. Returns the
     kept mask (k x m) and a status ('ok', 'empty_equation', or a fit failure).
     """
-    tt, m = x.shape
+    tt, m = n_obs or x.shape[0], x.shape[1]
     k = yy.shape[1]
     mask = np.ones((k, m), dtype=bool)
     for j in range(k):
@@ -147,7 +207,7 @@ def prune_by_threshold(x, yy, threshold: float = 1.65):
                 break
             if tt <= len(keep):
                 return mask, "too_short"
-            fit = ols(x[:, keep], yy[:, j])
+            fit = ols(x[:, keep], yy[:, j], n_obs)
             if fit is None:
                 return mask, "singular"
             with np.errstate(divide="ignore", invalid="ignore"):
@@ -203,9 +263,21 @@ def forecast(y: np.ndarray, coef: np.ndarray, p: int, deterministic: str, steps:
 
     Returns ``(yhat, half_width)``, each ``steps x k``.
     """
-    n, k = y.shape
-    hist = [row for row in y]
-    yhat = np.zeros((steps, k))
+    k = y.shape[1]
+    yhat = project(y, coef, p, deterministic, steps, len(y))
+    phi = phi_matrices(lag_matrices(coef, k, p), k, steps)
+    mse = np.zeros((k, k))
+    half = np.zeros((steps, k))
+    for h in range(1, steps + 1):
+        mse = mse + phi[h - 1] @ sigma_u @ phi[h - 1].T
+        half[h - 1] = z * np.sqrt(np.maximum(np.diag(mse), 0.0))
+    return yhat, half
+
+
+def project(latest: np.ndarray, coef: np.ndarray, p: int, deterministic: str, steps: int, n: int) -> np.ndarray:
+    """Recursive forecasts from the ``latest`` observations, at least ``p``, the last at position ``n``."""
+    hist = [row for row in latest]
+    yhat = np.zeros((steps, latest.shape[1]))
     for h in range(1, steps + 1):
         reg = []
         for lag in range(1, p + 1):
@@ -215,10 +287,4 @@ def forecast(y: np.ndarray, coef: np.ndarray, p: int, deterministic: str, steps:
         v = coef[:, : len(reg)] @ np.asarray(reg)
         yhat[h - 1] = v
         hist.append(v)
-    phi = phi_matrices(lag_matrices(coef, k, p), k, steps)
-    mse = np.zeros((k, k))
-    half = np.zeros((steps, k))
-    for h in range(1, steps + 1):
-        mse = mse + phi[h - 1] @ sigma_u @ phi[h - 1].T
-        half[h - 1] = z * np.sqrt(np.maximum(np.diag(mse), 0.0))
-    return yhat, half
+    return yhat

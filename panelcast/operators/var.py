@@ -1,10 +1,10 @@
 """Vector autoregressions for every panel at once.
 
-The aligned training panel of each court is tagged with the model
-specifications to fit (an exploded literal list of specs, a few dozen rows at
-most) and grouped by ``(by, model)``: each group is one court's panel (months x
-K values) and one spec, so fits run in parallel across courts and specs. The
-grouped function returns one wide model row holding coefficients, residuals,
+Model specifications are rows: either the same few for every panel, or a table
+that gives each panel its own. The aligned training panel of each court is joined
+to its specifications and grouped by ``(by, model)``: each group is one court's
+panel (months x K values) and one spec, so fits run in parallel across courts and
+specs. The grouped function returns one wide model row holding coefficients, residuals,
 criteria, forecasts and impulse responses as arrays; the result tables are
 plain explodes and aggregates of those rows in the JVM.
 """
@@ -14,11 +14,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field, fields
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import var_math as vm
@@ -36,7 +36,8 @@ class Spec:
     """One model to fit per panel.
 
     kind: 'fixed' (order p), 'auto' (order by AIC up to lag_max), 'threshold'
-    (auto, then pruned by |t|), 'mask' (order p keeping only ``lags``).
+    (auto, then pruned by |t|), 'mask' (order p keeping only ``lags``), 'terms'
+    (order p keeping only ``terms``: equation, regressor and lag).
     ``season`` adds centred seasonal dummies to the order selection only.
     """
     model: str
@@ -46,6 +47,11 @@ class Spec:
     season: int = 0
     deterministic: str = "both"
     lags: tuple = field(default_factory=tuple)
+    terms: tuple = field(default_factory=tuple)
+
+
+SPEC_SCHEMA = """model string, kind string, p int, lag_max int, season int, deterministic string, lags array<int>,
+terms array<struct<equation: string, regressor: string, lag: int>>"""
 
 
 def fixed(p: int = 1, deterministic: str = "both") -> Spec:
@@ -68,6 +74,21 @@ def mask(lags: Sequence[int], p: int = 12) -> Spec:
 
 COMPARED = (auto(12, name="plain_12"), threshold(12), mask((1, 3, 6, 12)), mask((1, 3, 6)), mask((1, 3)))
 
+def spec_table(spark: SparkSession, specs: Sequence[Spec]) -> DataFrame:
+    """Specifications as rows, to be joined to the panels that they are for."""
+    return spark.createDataFrame([astuple(s) for s in specs], SPEC_SCHEMA)
+
+
+def term_specs(terms: DataFrame, p: int, *, by: Sequence[str] = BY) -> DataFrame:
+    """Specifications that keep the given terms only, from rows of (by, model, equation, regressor, lag).
+
+    'const' and 'trend' have lag 0. A panel has at most K * (K * p + 2) terms a model.
+    """
+    return terms.groupBy(*by, "model").agg(F.collect_list(F.struct("equation", "regressor", "lag")).alias("terms")).select(
+        *by, "model", F.lit("terms").alias("kind"), F.lit(p).alias("p"), F.lit(0).alias("lag_max"), F.lit(0).alias("season"),
+        F.lit("both").alias("deterministic"), F.array().cast("array<int>").alias("lags"), "terms")
+
+
 MODEL_SCHEMA = """model string, kind string, series array<string>, p int, lag_max int, season int,
 deterministic string, n_obs int, m int, n_coef int, regressors array<string>, reg_lags array<int>,
 coef array<array<double>>, std_error array<array<double>>, t_value array<array<double>>,
@@ -100,10 +121,21 @@ def _choose_order(y, spec: Spec):
     return vm.best_order(crit, 1)
 
 
-def fit_spec(y: np.ndarray, spec: Spec):
+def kept_terms(spec: Spec, series: Sequence[str], names: list[tuple]) -> np.ndarray | None:
+    """Which regressors each equation keeps (K x m), or None for all; ``names`` as in ``var_math.design``."""
+    if spec.kind == "mask":
+        return np.tile([isinstance(r, str) or lag in spec.lags for r, lag in names], (len(series), 1))
+    if spec.kind == "terms":
+        kept = {tuple(term) for term in spec.terms}
+        return np.array([[(equation, r if isinstance(r, str) else series[r], lag) in kept for r, lag in names]
+                         for equation in series])
+    return None
+
+
+def fit_spec(y: np.ndarray, spec: Spec, series: Sequence[str]):
     """Fit one spec on the panel ``y`` (n x K). Returns (p, design, Fit or None, status)."""
     n, k = y.shape
-    if spec.kind == "fixed" or spec.kind == "mask":
+    if spec.kind in ("fixed", "mask", "terms"):
         p = spec.p
     else:
         # Orders that the panel is too short for have no criterion and are passed over.
@@ -115,14 +147,11 @@ def fit_spec(y: np.ndarray, spec: Spec):
     if n - p <= 0:
         return p, None, None, "too_short"
     x, yy, t, names = vm.design(y, p, det)
-    keep = None
+    keep = kept_terms(spec, series, names)
     if spec.kind == "threshold":
         keep, status = vm.prune_by_threshold(x, yy, THRESHOLD)
         if status not in ("ok", "empty_equation"):
             return p, (x, yy, t, names), None, status
-    elif spec.kind == "mask":
-        keep_cols = np.array([(isinstance(r, str)) or (lag in spec.lags) for r, lag in names])
-        keep = np.tile(keep_cols, (k, 1))
     fit = vm.Fit(x, yy, keep)
     return p, (x, yy, t, names), fit, fit.status
 
@@ -138,7 +167,7 @@ def model_row(key: dict, spec: Spec, series: list[str], y: np.ndarray, ds: list,
     for c in EMPTY_ARRAYS:
         row[c] = None
     row["series"] = series
-    p, des, fit, status = fit_spec(y, spec)
+    p, des, fit, status = fit_spec(y, spec, series)
     row["p"], row["status"] = p, status
     if des is not None:
         row["n_obs"] = int(des[1].shape[0])
@@ -192,27 +221,39 @@ def _panel_matrix(pdf: pd.DataFrame):
     return series, wide.to_numpy(dtype=float), [d for _, d in wide.index]
 
 
-def fit_models(panel: DataFrame, specs: Sequence[Spec], *, by: Sequence[str] = BY,
+def fit_models(panel: DataFrame, specs: Sequence[Spec] | DataFrame, *, by: Sequence[str] = BY,
                horizon: int = HORIZON, irf_steps: int = IRF_STEPS) -> DataFrame:
     """Model table: one row per panel and spec.
 
     ``panel`` holds ``(by, series, s_idx, ds, t, value)``: complete aligned
-    series, ``s_idx`` fixing the order of the series in every array.
+    series, ``s_idx`` fixing the order of the series in every array. ``specs`` are
+    fit to every panel, or, as a table with the panel's key and the columns of
+    ``spec_table``, each to its own panel; panels without a spec have no rows.
     """
-    by = list(by)
-    lookup = {s.model: s for s in specs}
-    spec_col = F.explode(F.array(*[F.lit(s.model) for s in specs])).alias("model")
-    tagged = panel.select(*by, "series", "s_idx", "ds", "t", "value", spec_col)
+    by, names = list(by), [f.name for f in fields(Spec)]
+    rows = panel.select(*by, "series", "s_idx", "ds", "t", "value")
+    if isinstance(specs, DataFrame):
+        tagged = rows.join(specs.select(*by, F.col("model"), F.struct(*names).alias("spec")), by)
+        lookup = None
+    else:
+        lookup = {s.model: s for s in specs}
+        tagged = rows.select("*", F.explode(F.array(*[F.lit(s.model) for s in specs])).alias("model"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {c: pdf[c].iloc[0] for c in by}
-        spec = lookup[pdf["model"].iloc[0]]
+        spec = read_spec(pdf["spec"].iloc[0]) if lookup is None else lookup[pdf["model"].iloc[0]]
         series, y, ds = _panel_matrix(pdf)
         return pd.DataFrame([model_row(key, spec, series, y, ds, horizon, irf_steps)])
 
     return spread(tagged, *by, "model").groupBy(*by, "model").applyInPandas(run, f"{key_schema(panel, by)}, {MODEL_SCHEMA}")
 
 
+def read_spec(row: dict) -> Spec:
+    """A Spec from its row, whose terms come as dictionaries."""
+    terms = tuple((t["equation"], t["regressor"], int(t["lag"])) for t in row["terms"])
+    return Spec(**{**row, "lags": tuple(int(lag) for lag in row["lags"]), "terms": terms})
+
+
 def select_order_table(panel: DataFrame, lag_maxes: Sequence[int] = (1, 3, 6, 12), season: int = 0,
                        *, by: Sequence[str] = BY) -> DataFrame:
     """Criteria of every order up to each maximum, on the common sample, with the picks."""
@@ -234,7 +275,11 @@ def select_order_table(panel: DataFrame, lag_maxes: Sequence[int] = (1, 3, 6, 12
         out = pd.DataFrame(rows, columns=by + ["lag_max", "p", "aic", "hq", "sc", "fpe"])
         return out.replace([np.inf, -np.inf], np.nan)
 
-    crit = spread(tagged, *by, "lag_max").groupBy(*by, "lag_max").applyInPandas(run, schema)
+    return mark_best(spread(tagged, *by, "lag_max").groupBy(*by, "lag_max").applyInPandas(run, schema), by=by)
+
+
+def mark_best(crit: DataFrame, *, by: Sequence[str] = BY) -> DataFrame:
+    """Criteria by order, NaN as null, with a flag for the order that each criterion picks."""
     crit = crit.select(*by, "lag_max", "p", *[F.nanvl(c, F.lit(None).cast("double")).alias(c)
                                              for c in ("aic", "hq", "sc", "fpe")])
     w = Window.partitionBy(*by, "lag_max")
@@ -376,7 +421,7 @@ def bootstrap_responses(panel: DataFrame, specs: Sequence[Spec], runs: int = 100
         block = int(pdf["block"].iloc[0])
         series, y, _ = _panel_matrix(pdf)
         n, k = y.shape
-        p, des, fit, status = fit_spec(y, spec)
+        p, des, fit, status = fit_spec(y, spec, series)
         cols = by + ["model", "replicate", "impulse", "response", "h", "value", "cumulative"]
         if fit is None or not fit.ok:
             return pd.DataFrame(columns=cols)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import decompose as dc
 from panelcast.operators import evaluate as ev
-from panelcast.operators import profile as pf
 from panelcast.operators import reshape as rs
+from panelcast.operators import rolling as rl
 from panelcast.operators import var as vr
 from panelcast.plans.feeds import TRAIN_CUTOFF, day_panel, month_panel
 from panelcast.plans.sql import DAY_PANEL_SQL, MONTH_PANEL_SQL
@@ -24,39 +24,48 @@ LAG_MAXES = (1, 3, 6, 12)
 SEASONS = (6, 12)
 
 
+def largest_series(panel: DataFrame, k: int = K, by: str = "court_id") -> DataFrame:
+    """Each panel's ``k`` series with the largest totals, ties by name, and their order index ``s_idx`` from 0."""
+    w = Window.partitionBy(by).orderBy(F.desc("total"), F.asc("series"))
+    return (panel.groupBy(by, "series").agg(F.sum("value").alias("total"))
+            .withColumn("s_idx", (F.row_number().over(w) - 1).cast("int"))
+            .where(F.col("s_idx") < k).select(by, "series", "s_idx"))
+
+
 def var_series(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    """Each court's ``k`` largest daily series with their order index ``s_idx`` (0-based)."""
-    totals = pf.series_totals(day_panel(spark, data_dir))
-    w = Window.partitionBy("court_id").orderBy(F.desc("total"), F.asc("series"))
-    return (totals.withColumn("s_idx", (F.row_number().over(w) - 1).cast("int"))
-            .where(F.col("s_idx") < k).select("court_id", "series", "s_idx"))
+    """The series of each court's models: its ``k`` largest of the daily feed.
 
+    Kept once computed, as a panel and its held-out values both start from them.
+    """
+    return materialize(largest_series(day_panel(spark, data_dir), k))
 
-def var_panel(spark: SparkSession, data_dir: str, k: int = K, cutoff: str = TRAIN_CUTOFF,
-              train_only: bool = True) -> DataFrame:
-    """Aligned, filled monthly panel of each court's top ``k`` series: ``(court_id, series, s_idx, ds, t, value)``.
 
-    Courts with fewer than ``k`` aligned series are left out.
+def model_panel(months: DataFrame, chosen: DataFrame, k: int = K, by: str = "court_id") -> DataFrame:
+    """Aligned, gap-filled months of each panel's ``chosen`` series: ``(by, series, s_idx, ds, t, value)``.
+
+    Panels with fewer than ``k`` such series are left out.
     """
-    chosen = var_series(spark, data_dir, k)
-    months = month_panel(spark, data_dir).join(chosen.select("court_id", "series"), ["court_id", "series"], "left_semi")
-    aligned = rs.align_series(months)
-    regular = aligned.withColumn("t", F.row_number().over(
-        Window.partitionBy("court_id", "series").orderBy("ds")).cast("int"))
-    filled = dc.impute_seasonal(regular, "linear", 12).select("court_id", "series", "ds", "value")
-    if train_only:
-        filled = filled.where(F.col("ds") <= F.lit(cutoff).cast("date"))
-    full = (filled.join(chosen, ["court_id", "series"])
-            .withColumn("n_series", F.size(F.collect_set("series").over(Window.partitionBy("court_id"))))
-            .where(F.col("n_series") == k).drop("n_series"))
-    t = F.dense_rank().over(Window.partitionBy("court_id").orderBy("ds")).cast("int")
-    return full.withColumn("t", t).select("court_id", "series", "s_idx", "ds", "t", "value")
-
-
-def test_values(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
-    """Observed test months (after ``cutoff``) of each court's VAR series, from the month panel."""
-    chosen = var_series(spark, data_dir).select("court_id", "series")
-    return (month_panel(spark, data_dir).join(chosen, ["court_id", "series"], "left_semi")
+    aligned = rs.align_series(months.join(chosen.select(by, "series"), [by, "series"], "left_semi"), by=[by])
+    regular = aligned.withColumn("t", F.row_number().over(Window.partitionBy(by, "series").orderBy("ds")).cast("int"))
+    filled = dc.impute_seasonal(regular, "linear", 12, by=[by]).select(by, "series", "ds", "t", "value")
+    return (filled.join(chosen, [by, "series"])
+            .withColumn("n_series", F.size(F.collect_set("series").over(Window.partitionBy(by))))
+            .where(F.col("n_series") == k).select(by, "series", "s_idx", "ds", "t", "value"))
+
+
+def until(panel: DataFrame, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
+    return panel.where(F.col("ds") <= F.lit(cutoff).cast("date"))
+
+
+def var_panel(spark: SparkSession, data_dir: str, chosen: DataFrame | None = None) -> DataFrame:
+    """Training months of each court's VAR panel."""
+    chosen = var_series(spark, data_dir) if chosen is None else chosen
+    return until(model_panel(month_panel(spark, data_dir), chosen))
+
+
+def test_values(months: DataFrame, chosen: DataFrame, cutoff: str = TRAIN_CUTOFF, by: str = "court_id") -> DataFrame:
+    """Observed months after ``cutoff`` of the chosen series."""
+    return (months.join(chosen.select(by, "series"), [by, "series"], "left_semi")
             .where(F.col("ds") > F.lit(cutoff).cast("date")))
 
 
@@ -122,27 +131,32 @@ def var_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return vr.coefficients(models_of(spark, data_dir, COEFFICIENT_MODELS))
 
 
-RESIDUAL_MODELS = COEFFICIENT_MODELS + vr.COMPARED
+def all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models of the coefficient table and the five compared ones; 'auto_12' and 'plain_12' are one fit."""
+    first, *others = vr.COMPARED
+    models = models_of(spark, data_dir, [*COEFFICIENT_MODELS, *others])
+    same = F.when(F.col("model") == COEFFICIENT_MODELS[0].model, F.array("model", F.lit(first.model)))
+    return models.withColumn("model", F.explode(same.otherwise(F.array("model"))))
 
 
 def var_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted values and residuals of every equation of every fitted model."""
-    return vr.residuals(models_of(spark, data_dir, RESIDUAL_MODELS))
+    return vr.residuals(all_models(spark, data_dir))
 
 
 def var_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual covariance and correlation, and companion-root moduli, per fitted model."""
-    return vr.diagnostics(models_of(spark, data_dir, RESIDUAL_MODELS))
+    return vr.diagnostics(all_models(spark, data_dir))
 
 
 def residual_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual autocorrelation and partial autocorrelation of every equation."""
-    return vr.correlogram(models_of(spark, data_dir, RESIDUAL_MODELS))
+    return vr.correlogram(all_models(spark, data_dir))
 
 
 def var_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood, AIC and BIC of every fitted system, restricted ones included."""
-    return vr.model_criteria(models_of(spark, data_dir, RESIDUAL_MODELS))
+    return vr.model_criteria(all_models(spark, data_dir))
 
 
 def var_restrict_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +236,9 @@ def response_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out monthly values beside each compared model's forecast."""
-    return ev.actual_vs_forecast(var_forecast(spark, data_dir), test_values(spark, data_dir))
+    chosen = var_series(spark, data_dir)
+    models = materialize(vr.fit_models(var_panel(spark, data_dir, chosen), vr.COMPARED))
+    return ev.actual_vs_forecast(vr.forecasts(models), test_values(month_panel(spark, data_dir), chosen))
 
 
 def score_mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,11 +261,16 @@ def score_mase(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_mase(actual_vs_forecast(spark, data_dir), 12)
 
 
+def compare_models(panel: DataFrame, held_out: DataFrame, specs, by: str = "court_id") -> DataFrame:
+    """Fit ``specs`` to every panel and rank them by their errors on the held-out months."""
+    models = materialize(vr.fit_models(panel, specs, by=[by]))
+    return ev.leaderboard(models, ev.actual_vs_forecast(vr.forecasts(models, by=[by]), held_out, by=[by]), by=[by])
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five compared models of each court with AIC, BIC, held-out errors and rank by RMSE."""
-    models = compared_models(spark, data_dir)
-    avf = ev.actual_vs_forecast(vr.forecasts(models), test_values(spark, data_dir))
-    return ev.leaderboard(models, avf)
+    chosen, months = var_series(spark, data_dir), month_panel(spark, data_dir)
+    return compare_models(until(model_panel(months, chosen)), test_values(months, chosen), vr.COMPARED)
 
 
 def equation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,9 +280,9 @@ def equation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed months beside the plain model's forecast of each series, joined on date."""
-    chosen = var_series(spark, data_dir).select("court_id", "series")
-    observed = month_panel(spark, data_dir).join(chosen, ["court_id", "series"], "left_semi")
-    plain = vr.forecasts(models_of(spark, data_dir, [vr.COMPARED[0]]))
+    chosen = var_series(spark, data_dir)
+    observed = month_panel(spark, data_dir).join(chosen.select("court_id", "series"), ["court_id", "series"], "left_semi")
+    plain = vr.forecasts(materialize(vr.fit_models(var_panel(spark, data_dir, chosen), [vr.COMPARED[0]])))
     return ev.history_with_forecast(observed, plain)
 
 
@@ -317,22 +338,40 @@ SELECT court_id, CAST(season AS INTEGER) AS season, t, CAST(j AS INTEGER) AS j,
 FROM cells"""
 
 
-def daily_var_panel(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    """Daily panel of each court's ``k`` largest series: each series put on its own full calendar and
-    gap-filled (weekly season), then aligned on the union of days with absent days as 0."""
-    chosen = var_series(spark, data_dir, k)
-    days = day_panel(spark, data_dir).join(chosen.select("court_id", "series"), ["court_id", "series"], "left_semi")
-    filled = dc.impute_seasonal(rs.regularize(days, "day"), "linear", 7)
-    rows = filled.select("court_id", "series", "ds", F.col("value").alias("count"))
-    aligned = rs.align_zero_fill(rows).join(chosen, ["court_id", "series"])
-    complete = (aligned.withColumn("n_series", F.size(F.collect_set("series").over(Window.partitionBy("court_id"))))
-                .where(F.col("n_series") == k).drop("n_series"))
-    t = F.dense_rank().over(Window.partitionBy("court_id").orderBy("ds")).cast("int")
-    return complete.withColumn("t", t).select("court_id", "series", "s_idx", "ds", "t", "value")
+def daily_var_panel(days: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each court's chosen series on every day from the first to the last of any of them.
+
+    Gaps within a series' own span are filled with a weekly season; days outside it are 0.
+    """
+    days = days.join(chosen.select("court_id", "series"), ["court_id", "series"], "left_semi")
+    filled = dc.impute_seasonal(rs.regularize(days, "day"), "linear", 7).select("court_id", "series", "ds", "value")
+    spans = days.groupBy("court_id").agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
+    calendar = chosen.join(spans, "court_id").select(
+        "court_id", "series", "s_idx", "first", F.explode(F.sequence("first", "last")).alias("ds"))
+    return calendar.join(filled, ["court_id", "series", "ds"], "left").select(
+        "court_id", "series", "s_idx", "ds", rs.position_between(F.col("first"), F.col("ds"), "day").alias("t"),
+        F.coalesce("value", F.lit(0.0)).alias("value"))
+
+
+def daily_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Daily panels of the courts with enough series, and the other courts."""
+    days = materialize(day_panel(spark, data_dir))
+    chosen = materialize(largest_series(days))
+    enough = chosen.groupBy("court_id").count()
+    full = chosen.join(enough.where(F.col("count") == K), "court_id", "left_semi")
+    return materialize(daily_var_panel(days, full)), enough.where(F.col("count") < K).select("court_id")
 
 
 def var_daily_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order selection of a daily VAR per court: orders 1..10 with constant, trend and weekly
     (period 7) seasonal dummies on a common sample; best_sc marks the Schwarz criterion's pick."""
-    panel = materialize(daily_var_panel(spark, data_dir))
-    return vr.select_order_table(panel, (10,), season=7)
+    return rl.select_order_by_blocks(daily_panels(spark, data_dir)[0], 10, season=7)
+
+
+def daily_var_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of a daily VAR per court, its order from 1 to 10 picked by the Schwarz criterion, whole and
+    pruned to significant terms: which case types' recent days tell tomorrow's volumes."""
+    panel, short = daily_panels(spark, data_dir)
+    failed = short.select("court_id", F.explode(F.array(F.lit("plain"), F.lit("pruned"))).alias("version"),
+                          F.lit("failed").alias("status"))
+    return rl.fit_by_blocks(panel, 10).unionByName(failed, allowMissingColumns=True)
