@@ -1,152 +1,111 @@
 """Keep a table of current decisions, and their daily counts, from a stream of judgments.
 
-Each micro-batch is applied by ``foreachBatch``:
-
-1. invalid rows go to ``quarantine/batch=<id>`` and the batch's distinct valid
-   rows to ``log/batch=<id>/bucket=<b>``, where ``b`` hashes the decision id; the
-   log keeps the columns the target needs plus a 96-bit fingerprint of the
-   whole record, so resends are recognized without storing long texts twice;
-   both writes overwrite their own batch folder, so replaying a batch after a
-   restart writes the same files again;
-2. for the buckets the batch touched, the current version of every decision
-   is recomputed from the whole log of that bucket (validity, resends,
-   corrections and conflicts as in the batch ingest) and written to
-   ``target/batch=<id>/bucket=<b>``; so are the daily counts of those decisions
-   (``day_counts``) and the rows of decisions in conflict
-   (``quarantine_conflicts``). ``refreshed/batch=<id>`` lists the buckets, and
-   readers take each bucket from the newest batch that lists it, so a bucket that
-   lost its last decision or conflict reads as empty.
-
-A record older than the stored version never wins, a late correction always
-does, and a batch cut short by a failure is replayed by the stream's
-checkpoint and rewrites the same buckets. Partition pruning on ``bucket``
-limits each batch to the log of the buckets it touched.
+Three streaming queries run one after the other, each with its own saved progress:
+
+1. invalid records go whole to ``quarantine``;
+2. valid records go to ``log``, with the columns that the target needs and a 96-bit
+   fingerprint that stands for the rest;
+3. the log is read as a stream into keyed state. Records are de-duplicated by decision
+   and fingerprint, which spreads the versions of one decision over all partitions, and
+   each decision then keeps a few values: its newest version, the number of versions, and
+   whether several share the newest receipt time. Decisions that a batch changed are
+   written to ``changes/batch=<id>``.
+
+So a batch costs as much as its own rows: no earlier row is read or written again.
+Batches that run again after a failure replace their own files. Readers take the latest
+change of each decision. State lives in Spark's state store; for more decisions than fit
+in the executors' memory, set the store's provider to RocksDB.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.operators import versions as vs
 from panelcast.sources.tables import JUDGMENTS
 
-BUCKETS = 64
-
-# What the log keeps of each distinct valid record: enough to resolve versions and fill the target,
-# plus a fingerprint of the whole record that stands in for its long text.
-LOG_COLUMNS = ["judgment_id", "court_id", "case_type", "judged_at", "recorded_at", "outcome", "fingerprint"]
-LOG_SCHEMA = T.StructType([
-    T.StructField("judgment_id", T.LongType()), T.StructField("court_id", T.LongType()),
-    T.StructField("case_type", T.StringType()), T.StructField("judged_at", T.TimestampType()),
-    T.StructField("recorded_at", T.TimestampType()), T.StructField("outcome", T.StringType()),
-    T.StructField("fingerprint", T.StringType()), T.StructField("batch", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-
-
-def bucket_of(col: str = "judgment_id", buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-class UpsertSink:
-    """``foreachBatch`` handler that maintains the log, target and counts under ``root``."""
-
-    def __init__(self, root: str, buckets: int = BUCKETS):
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.withColumn("reason", vs.rejection_reason())
-        (tagged.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(self.path(f"quarantine/batch={batch_id}")))
-        valid = tagged.where(F.col("reason").isNull()).drop("reason")
-        narrow = (valid.select(*LOG_COLUMNS[:-1], vs.row_fingerprint(valid).alias("fingerprint"))
-                  .dropDuplicates().withColumn("bucket", bucket_of(buckets=self.buckets)).persist())
-        try:
-            # At most ``buckets`` small integers come back to the driver.
-            touched = sorted(r.bucket for r in narrow.select("bucket").distinct().collect())
-            if not touched:
-                return
-            narrow.write.mode("overwrite").partitionBy("bucket").parquet(self.path(f"log/batch={batch_id}"))
-        finally:
-            narrow.unpersist()
-        self.refresh(spark, touched, batch_id)
-
-    def refresh(self, spark: SparkSession, touched: list[int], batch_id: int) -> None:
-        """Recompute current versions, conflicts and day counts of the touched buckets from the log."""
-        log = (spark.read.schema(LOG_SCHEMA).parquet(self.path("log"))
-               .where(F.col("bucket").isin(touched)).drop("batch", "bucket"))
-        # A resend replayed in a later batch is logged again, so the log is de-duplicated first.
-        current, conflicted = vs.split_versions(log.dropDuplicates())
-        conflicts = (conflicted.select(*LOG_COLUMNS)
-                     .withColumn("reason", F.lit("conflict"))
-                     .withColumn("bucket", bucket_of(buckets=self.buckets)))
-        conflicts.write.mode("overwrite").parquet(self.path(f"quarantine_conflicts/batch={batch_id}"))
-        clean = current.select(
-            "judgment_id", "court_id", vs.repair_label("case_type").alias("type"),
-            F.to_date("judged_at").alias("judgment_date"), "recorded_at", vs.clean_outcome().alias("outcome"),
-            "n_versions", bucket_of(buckets=self.buckets).alias("bucket"))
-        clean.write.mode("overwrite").parquet(self.path(f"target/batch={batch_id}"))
-        counts = (spark.read.parquet(self.path(f"target/batch={batch_id}"))
-                  .groupBy("bucket", "court_id", "type", "judgment_date").agg(F.count(F.lit(1)).alias("n")))
-        counts.write.mode("overwrite").parquet(self.path(f"day_counts/batch={batch_id}"))
-        # Written last: until then readers see the buckets as they were before this batch.
-        (spark.createDataFrame([(bucket,) for bucket in touched], "bucket int").coalesce(1)
-         .write.mode("overwrite").parquet(self.path(f"refreshed/batch={batch_id}")))
-
-
-def run_upserts(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,
-                buckets: int = BUCKETS, glob: str | None = None) -> None:
+QUARANTINE = T.StructType([*JUDGMENTS.fields, T.StructField("reason", T.StringType())])
+LOG = ("judgment_id long, court_id long, case_type string, judged_at timestamp, recorded_at timestamp, outcome string, "
+       "fingerprint string")
+CHANGES = ("judgment_id long, court_id long, type string, judgment_date date, recorded_at timestamp, outcome string, "
+           "n_versions int, conflict boolean")
+
+
+def newest_versions(records: DataFrame) -> DataFrame:
+    """State of every decision from its distinct valid records, in aggregates that a stream can keep.
+
+    The records at the newest receipt time are one if the largest and the smallest hash
+    among them agree. The smallest is found as the largest complement.
+    """
+    number = F.xxhash64("fingerprint")
+    version = F.struct("recorded_at", number.alias("number"), "court_id", "case_type", "judged_at", "outcome")
+    states = records.groupBy("judgment_id").agg(
+        F.max(version).alias("newest"), F.max(F.struct("recorded_at", F.bitwise_not(number).alias("number"))).alias("lowest"),
+        F.count(F.lit(1)).cast("int").alias("n_versions"))
+    return states.select(
+        "judgment_id", "newest.court_id", vs.repair_label("newest.case_type").alias("type"),
+        F.to_date("newest.judged_at").alias("judgment_date"), "newest.recorded_at",
+        vs.clean_outcome("newest.outcome").alias("outcome"), "n_versions",
+        (F.col("newest.number") != F.bitwise_not(F.col("lowest.number"))).alias("conflict"))
+
+
+def finish(writer: DataStreamWriter, root: str, name: str) -> None:
+    """Run one query over all rows available now, from its saved progress."""
+    writer.queryName(name).option("checkpointLocation", f"{root}/_progress/{name}").trigger(availableNow=True).start().awaitTermination()
+
+
+def run_upserts(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None) -> None:
     """Run the stream over the files available under ``source`` until they are all applied.
 
-    ``root`` holds the stream's checkpoint and every table; running again with
-    the same ``root`` resumes from the saved progress.
+    ``root`` holds the saved progress and every table; running again with the same
+    ``root`` resumes from there. A source without rows leaves empty tables.
     """
+    root = root.rstrip("/")
+    for name, schema in (("quarantine", QUARANTINE), ("log", LOG), ("changes/batch=-1", CHANGES)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/{name}")
+
     reader = spark.readStream.schema(JUDGMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source)
-    sink = UpsertSink(root, buckets)
-    query = (stream.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", f"{root.rstrip('/')}/_stream_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def read_newest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table's rows as of the newest batch that refreshed each bucket."""
-    root = root.rstrip("/")
-    newest = spark.read.parquet(f"{root}/refreshed").groupBy("bucket").agg(F.max("batch").alias("batch"))
-    return spark.read.parquet(f"{root}/{name}").join(newest, ["bucket", "batch"], "left_semi")
+    rows = reader.parquet(source).withColumn("reason", vs.rejection_reason())
+    finish(rows.where("reason is not null").writeStream.format("parquet").option("path", f"{root}/quarantine"), root, "quarantine")
+    valid = rows.where("reason is null").drop("reason")
+    log = valid.select("judgment_id", "court_id", "case_type", "judged_at", "recorded_at", "outcome",
+                       vs.row_fingerprint(valid).alias("fingerprint"))
+    finish(log.writeStream.format("parquet").option("path", f"{root}/log"), root, "log")
+
+    def write_changes(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{root}/changes/batch={batch}")
+
+    records = spark.readStream.schema(LOG).parquet(f"{root}/log").dropDuplicates(["judgment_id", "fingerprint"])
+    finish(newest_versions(records).writeStream.outputMode("update").foreachBatch(write_changes), root, "changes")
+
+
+def read_states(spark: SparkSession, root: str) -> DataFrame:
+    """The latest change of every decision, those in conflict included."""
+    changes = spark.read.schema(f"{CHANGES}, batch long").parquet(f"{root.rstrip('/')}/changes")
+    columns = [c for c in changes.columns if c not in ("judgment_id", "batch")]
+    return changes.groupBy("judgment_id").agg(F.max_by(F.struct(*columns), "batch").alias("state")).select("judgment_id", "state.*")
 
 
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     """The current decisions kept by the stream."""
-    return (read_newest(spark, root, "target")
-            .select("judgment_id", "court_id", "type", "judgment_date", "recorded_at", "outcome",
-                    F.col("n_versions").cast("int")))
+    return read_states(spark, root).where("not conflict").drop("conflict")
 
 
 def read_day_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts of current decisions per court and type, summed over buckets."""
-    return (read_newest(spark, root, "day_counts")
-            .groupBy("court_id", "type", "judgment_date").agg(F.sum("n").alias("n")))
-
+    """Daily counts of current decisions per court and type."""
+    return vs.count_decisions(read_target(spark, root), "court_id", "type", "judgment_date")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records: whole invalid rows, and the logged form (with fingerprint) of rows of
     decisions in conflict."""
     root = root.rstrip("/")
-    invalid = spark.read.parquet(f"{root}/quarantine").select(*JUDGMENTS.fieldNames(), "reason")
-    conflicts = read_newest(spark, root, "quarantine_conflicts").select(*LOG_COLUMNS, "reason")
-    return invalid.unionByName(conflicts, allowMissingColumns=True)
+    invalid = spark.read.schema(QUARANTINE).parquet(f"{root}/quarantine")
+    conflicts = spark.read.schema(LOG).parquet(f"{root}/log").dropDuplicates(["judgment_id", "fingerprint"]).join(
+        read_states(spark, root).where("conflict").select("judgment_id"), "judgment_id", "left_semi")
+    return invalid.unionByName(conflicts.withColumn("reason", F.lit("conflict")), allowMissingColumns=True)

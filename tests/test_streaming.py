@@ -56,15 +56,15 @@ def test_stream_batches_and_restart_match_batch_ingest(spark):
     add(0)
     add(1)
     flat()
-    run_upserts(spark, source, root, max_files_per_trigger=1, buckets=4)
+    run_upserts(spark, source, root, max_files_per_trigger=1)
     first = read_target(spark, root).toPandas()
     assert sorted(first.judgment_id) == [1, 2]
     add(2)
     add(3)
     flat()
-    run_upserts(spark, source, root, max_files_per_trigger=1, buckets=4)
+    run_upserts(spark, source, root, max_files_per_trigger=1)
     # Running again with nothing new changes nothing.
-    run_upserts(spark, source, root, max_files_per_trigger=1, buckets=4)
+    run_upserts(spark, source, root, max_files_per_trigger=1)
 
     everything = spark.createDataFrame([r for b in batches for r in b], JUDGMENTS)
     clean, quarantine = current_judgments(everything)
@@ -196,9 +196,39 @@ def test_conflicts_that_come_and_go_leave_no_stale_rows(spark):
     for i in range(len(steps)):
         # The table is a folder of part files, as a cluster writes it.
         spark.createDataFrame(steps[i], JUDGMENTS).coalesce(1).write.mode("append").parquet(source)
-        run_upserts(spark, source + "*", root, buckets=4)
+        run_upserts(spark, source + "*", root)
         clean, quarantine = current_judgments(spark.createDataFrame([r for s in steps[:i + 1] for r in s], JUDGMENTS))
         ok, msg = frames_match(read_target(spark, root).toPandas(), clean.select(*COLUMNS).toPandas())
         assert ok, msg
         assert (read_day_counts(spark, root).agg(F.sum("n")).first()[0] or 0) == clean.count() == [1, 0, 1][i]
         assert read_quarantine(spark, root).count() == quarantine.count() == [0, 2, 0][i]
+
+
+def test_no_rows_give_empty_tables_and_later_rows_arrive(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    source, root = f"{scratch}/judgments.parquet", f"{scratch}/state"
+    spark.createDataFrame([], JUDGMENTS).write.parquet(source)
+    run_upserts(spark, source + "*", root)
+    assert read_target(spark, root).columns == COLUMNS
+    assert [read(spark, root).count() for read in (read_target, read_day_counts, read_quarantine)] == [0, 0, 0]
+    d = dt.datetime
+    rows = [row(1, 1, "Agravo", d(2010, 1, 4), d(2010, 1, 5), "provido"), row(2, 1, None, d(2010, 1, 4), d(2010, 1, 5), "provido")]
+    spark.createDataFrame(rows, JUDGMENTS).write.mode("append").parquet(source)
+    run_upserts(spark, source + "*", root)
+    assert [read(spark, root).count() for read in (read_target, read_day_counts, read_quarantine)] == [1, 1, 1]
+
+
+def test_a_batch_writes_only_the_decisions_that_it_changed(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    source, root = f"{scratch}/judgments.parquet", f"{scratch}/state"
+    d = dt.datetime
+    batches = [[row(i, 1, "Agravo", d(2010, 1, 4), d(2010, 1, 5), "provido") for i in range(50)],
+               # Resends of all, one correction and one new decision.
+               [row(i, 1, "Agravo", d(2010, 1, 4), d(2010, 1, 5), "provido") for i in range(51)]
+               + [row(7, 1, "Agravo", d(2010, 1, 4), d(2010, 3, 5), "extinto")]]
+    for rows in batches:
+        spark.createDataFrame(rows, JUDGMENTS).coalesce(1).write.mode("append").parquet(source)
+        run_upserts(spark, source + "*", root)
+    changes = spark.read.parquet(f"{root}/changes")
+    assert {r.batch: r["count"] for r in changes.groupBy("batch").count().collect()} == {0: 50, 1: 2}
+    assert {r.judgment_id for r in changes.where("batch = 1").collect()} == {7, 50}
