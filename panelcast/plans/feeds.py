@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators import gaps as gp
 from panelcast.operators import panel as pn
 from panelcast.operators import profile as pf
 from panelcast.operators import reshape as rs
@@ -373,6 +374,27 @@ SELECT court_id, series, ds, value, CAST(dayofweek(ds) + 1 AS INTEGER) AS dow,
 FROM ({DAY_PANEL_SQL})"""
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more business days without a row of a daily series, with signs of an outage."""
+    return gp.silent_stretches(materialize(day_panel(spark, data_dir)), read_table(spark, data_dir, "holidays"))
+
+
+FEED_OUTAGES_SQL = f"""
+WITH p AS ({DAY_PANEL_SQL}),
+open_days AS (SELECT CAST(d AS DATE) AS d FROM (SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS d FROM p)
+              WHERE dayofweek(d) BETWEEN 1 AND 5 AND d NOT IN (SELECT holiday_date FROM holidays WHERE scope = 'nacional')),
+g AS (SELECT court_id, series, ds AS last_seen, lead(ds) OVER (PARTITION BY court_id, series ORDER BY ds) AS next_seen FROM p),
+n AS (SELECT g.*, CAST(count(*) AS INTEGER) AS business_days FROM g JOIN open_days ON d > last_seen AND d < next_seen GROUP BY ALL),
+s AS (SELECT court_id, series, count(*) FILTER (WHERE seen) / count(*) AS share FROM (
+        SELECT r.court_id, r.series, d, EXISTS (SELECT 1 FROM p WHERE p.court_id = r.court_id AND p.series = r.series AND p.ds = d) AS seen
+        FROM (SELECT court_id, series, min(ds) AS a, max(ds) AS b FROM p GROUP BY ALL) r JOIN open_days ON d BETWEEN a AND b)
+      GROUP BY ALL)
+SELECT court_id, series, last_seen, next_seen, business_days,
+  (SELECT count(*) FROM p WHERE p.court_id = n.court_id AND p.ds > last_seen AND p.ds < next_seen) AS others,
+  share, pow(1 - share, business_days) AS chance
+FROM n JOIN s USING (court_id, series) WHERE business_days >= 5"""
+
+
 def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each court's past months of the totals series plus three yearly future dates."""
     return rs.future_calendar(totals_panel(spark, data_dir), 3, 12)

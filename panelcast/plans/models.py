@@ -82,7 +82,10 @@ def compared_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_design(spark: SparkSession, data_dir: str, p: int = 12) -> DataFrame:
     """VAR design rows per court: values at t, then lag-major lags 1..p, constant and trend."""
-    panel = var_panel(spark, data_dir)
+    return design_rows(var_panel(spark, data_dir), p)
+
+
+def design_rows(panel: DataFrame, p: int) -> DataFrame:
     wide = (panel.groupBy("court_id", "t", "ds")
             .agg(F.array_sort(F.collect_list(F.struct("s_idx", "series", "value"))).alias("cells"))
             .select("court_id", "t", "ds", F.col("cells.series").alias("series"), F.col("cells.value").alias("y")))
