@@ -19,7 +19,7 @@ K = 2
 SELECTED = 2
 #: The bins are the values of a hash's top bits.
 BIN_BITS = 6
-RANGE_ROWS = 100_000
+RANGE_ROWS = 50_000
 RANGES_PER_CORE = 16
 
 
@@ -93,8 +93,11 @@ def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     spark = df.sparkSession
     rows = df.select(F.col(key).alias("_key"))
     ranges = max(rows.count() // RANGE_ROWS, RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
-    cuts = rows.agg(F.percentile_approx("_key", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
-    limits = F.split(F.lit(",".join(map(str, sorted(set(cuts))))), ",").cast("array<long>")
+    # Long lists go into the plan as one text, not as a literal for each number.
+    numbers = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    shares = numbers((i / ranges for i in range(1, ranges)), "double")
+    cuts = rows.agg(F.percentile_approx("_key", shares, 4 * ranges)).first()[0] or []
+    limits = numbers(sorted(set(cuts)), "long")
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))))
     number = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         F.get(limits, at + step - 1) < F.col("_key"), at + step).otherwise(at)).alias("_range")
