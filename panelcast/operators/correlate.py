@@ -3,9 +3,9 @@ correlation tests, pairwise moments and unit-root tests.
 
 Correlations, covariances and regression lines need, per ordered pair of
 series, only six sums over the dates both series share. They are computed as
-Gram matrices over blocks of consecutive dates (:func:`pair_moments`), so a
-block emits one row per pair rather than one row per pair and date, and Spark
-adds the blocks up. The lagged cross-correlation, which needs the aligned
+matrix products over blocks of consecutive dates and tiles of series
+(:func:`pair_moments`), so a block emits one row per pair rather than one row per
+pair and date, and Spark adds the blocks up. The lagged cross-correlation, which needs the aligned
 values themselves, works on one panel's dates-by-series matrix at a time.
 No step builds a row per pair and date.
 """
@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ BY = ("court_id",)
 MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
 
 
-def pair_moments(panel: DataFrame, *, by: Sequence[str] = BY, block_days: int = 4 * 366) -> DataFrame:
+def pair_moments(panel: DataFrame, *, by: Sequence[str] = BY, block_days: int = 4 * 366, tile_series: int = 256) -> DataFrame:
     """Sums over common dates for every ordered pair of distinct series.
 
     Returns ``(by, series_x, series_y, n, sx, sy, sxx, syy, sxy, cx, cy)``: for
@@ -42,45 +42,56 @@ def pair_moments(panel: DataFrame, *, by: Sequence[str] = BY, block_days: int =
     makes the sums of a series that is constant on the common dates exactly
     zero. Pairs without a common date have no row.
 
-    The panel is cut into blocks of ``block_days`` consecutive days per
-    ``by``; each block becomes a dates-by-series matrix whose Gram products
-    give the block's sums for all pairs at once, and the blocks are summed.
-    A block's size is bounded by its days times its series, however large
-    one court is.
+    The panel is cut into blocks of ``block_days`` consecutive days, and the
+    series of each ``by`` into tiles of ``tile_series``. Every two tiles of a
+    block are one group, whose matrix products give the sums of all pairs
+    between them at once; Spark adds up the blocks. No group holds more than
+    two tiles, however many series a panel has. Each pair is worked out once
+    and then given in both orders.
     """
     by = list(by)
     observed = panel.where(F.col("value").isNotNull()).select(*by, "series", "ds", F.col("value").cast("double"))
-    shifts = observed.groupBy(*by, "series").agg(F.min_by("value", "ds").alias("c"))
-    blocks = (observed.join(shifts, by + ["series"])
-              .select(*by, "series", "c", (F.col("value") - F.col("c")).alias("v"),
-                      F.floor(F.datediff("ds", F.lit("1970-01-01")) / block_days).cast("long").alias("_block"),
-                      F.datediff("ds", F.lit("1970-01-01")).alias("_day")))
+    of_panel = Window.partitionBy(*by)
+    names = (observed.groupBy(*by, "series").agg(F.min_by("value", "ds").alias("c"))
+             .withColumn("_tile", F.floor((F.row_number().over(of_panel.orderBy("series")) - 1) / tile_series))
+             .withColumn("_last", F.max("_tile").over(of_panel)))
+    day = F.datediff("ds", F.lit("1970-01-01"))
+    tiled = (observed.join(names, by + ["series"])
+             .select(*by, "series", "c", (F.col("value") - F.col("c")).alias("v"), day.alias("_day"),
+                     F.floor(day / block_days).alias("_block"), "_tile",
+                     F.explode(F.sequence(F.lit(0).cast("long"), "_last")).alias("_other"))
+             .withColumn("_a", F.least("_tile", "_other")).withColumn("_b", F.greatest("_tile", "_other")).drop("_other"))
     key_fields = [f for f in panel.schema.fields if f.name in by]
     schema = T.StructType(key_fields + [
         T.StructField("series_x", T.StringType()), T.StructField("series_y", T.StringType()),
         *[T.StructField(m, T.DoubleType()) for m in MOMENTS],
         T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())])
 
-    def gram(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = sorted(pdf["series"].unique())
-        wide = pdf.pivot_table(index="_day", columns="series", values="v", aggfunc="first").reindex(columns=names)
-        mask = wide.notna().to_numpy(dtype=float)
-        x = wide.fillna(0.0).to_numpy(dtype=float)
-        x2 = x * x
-        n = mask.T @ mask
-        sums = {"n": n, "sx": x.T @ mask, "sy": mask.T @ x, "sxx": x2.T @ mask, "syy": mask.T @ x2, "sxy": x.T @ x}
-        i, j = np.nonzero((n > 0) & ~np.eye(len(names), dtype=bool))
-        shift = pdf.groupby("series")["c"].first().reindex(names).to_numpy(dtype=float)
-        out = pd.DataFrame({"series_x": np.asarray(names, dtype=object)[i], "series_y": np.asarray(names, dtype=object)[j],
-                            **{m: sums[m][i, j] for m in MOMENTS}, "cx": shift[i], "cy": shift[j]})
+    def products(pdf: pd.DataFrame) -> pd.DataFrame:
+        series = pdf[["_tile", "series", "c"]].drop_duplicates("series").sort_values(["_tile", "series"])
+        column = pd.Index(series["series"]).get_indexer(pdf["series"])
+        days, row = np.unique(pdf["_day"], return_inverse=True)
+        x, mask = np.zeros((2, len(days), len(series)))
+        x[row, column], mask[row, column] = pdf["v"], 1.0
+        a, b = (np.flatnonzero(series["_tile"] == pdf[side].iloc[0]) for side in ("_a", "_b"))
+        xa, ma, xb, mb = x[:, a], mask[:, a], x[:, b], mask[:, b]
+        sums = {"n": ma.T @ mb, "sx": xa.T @ mb, "sy": ma.T @ xb, "sxx": (xa * xa).T @ mb, "syy": ma.T @ (xb * xb),
+                "sxy": xa.T @ xb}
+        i, j = np.nonzero((sums["n"] > 0) & (a[:, None] < b))
+        name, shift = series["series"].to_numpy(dtype=object), series["c"].to_numpy(dtype=float)
+        out = pd.DataFrame({"series_x": name[a[i]], "series_y": name[b[j]], **{m: sums[m][i, j] for m in MOMENTS},
+                            "cx": shift[a[i]], "cy": shift[b[j]]})
         for k in by:
             out.insert(0, k, pdf[k].iloc[0])
         return out[schema.fieldNames()]
 
-    pk = by + ["series_x", "series_y"]
-    partial = spread(blocks, *by, "_block").groupBy(*by, "_block").applyInPandas(gram, schema)
-    return partial.groupBy(*pk).agg(*[F.sum(m).alias(m) for m in MOMENTS],
-                                    F.first("cx").alias("cx"), F.first("cy").alias("cy"))
+    group = [*by, "_block", "_a", "_b"]
+    once = (spread(tiled, *group).groupBy(*group).applyInPandas(products, schema).groupBy(*by, "series_x", "series_y")
+            .agg(*[F.sum(m).alias(m) for m in MOMENTS], F.first("cx").alias("cx"), F.first("cy").alias("cy")))
+    columns = ["series_x", "series_y", *MOMENTS, "cx", "cy"]
+    swapped = ["series_y", "series_x", "n", "sy", "sx", "syy", "sxx", "sxy", "cy", "cx"]
+    return once.select(*by, F.inline(F.array(F.struct(*columns),
+                                             F.struct(*[F.col(c).alias(name) for c, name in zip(swapped, columns)]))))
 
 
 def comoments(moments: DataFrame) -> DataFrame:

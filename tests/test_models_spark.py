@@ -330,6 +330,23 @@ def test_block_moments_match_direct_statistics(spark):
         assert small[k][0] == large[k][0] and small[k][1] == pytest.approx(large[k][1], rel=1e-9, abs=1e-6)
 
 
+def test_pairs_of_many_series_equal_numpy_in_tiles(spark):
+    rng = np.random.default_rng(3)
+    ds, names = months(40), [f"s{i:03d}" for i in range(57)]
+    values = rng.integers(0, 500, (40, 57)).astype(float)
+    values[rng.random((40, 57)) < 0.1] = np.nan
+    values[:30, :9] = np.nan                                  # the first tile is silent in the early blocks
+    rows = [(1, s, d, None if np.isnan(v) else float(v)) for d, line in zip(ds, values) for s, v in zip(names, line)]
+    panel = spark.createDataFrame(rows, "court_id long, series string, ds date, value double")
+    got = cr.pair_moments(panel, block_days=300, tile_series=8).toPandas()
+    assert len(got) == 57 * 56
+    for r in got.itertuples():
+        x, y = values[:, names.index(r.series_x)], values[:, names.index(r.series_y)]
+        both = ~np.isnan(x) & ~np.isnan(y)
+        x, y = x[both] - r.cx, y[both] - r.cy
+        assert [r.n, r.sx, r.sy, r.sxx, r.syy, r.sxy] == [both.sum(), x.sum(), y.sum(), x @ x, y @ y, x @ y]
+
+
 def test_cross_correlation_on_gaps_nulls_constants_and_single_dates(spark):
     ds = months(30)
     rows = [(1, "a", d, float(i % 7)) for i, d in enumerate(ds)]
