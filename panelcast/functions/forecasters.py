@@ -386,151 +386,3 @@ def fit_tbats(y, lam: float, trend: str, h: int = 24, period: float = 12.0, max_
     sd = sd * math.sqrt(sigma2 / max(float(np.mean(err ** 2)), 1e-300))
     label = f"TBATS(lambda={lam:g},harmonics={k},{trend},ar1={rho != 0.0})"
     return Forecast(label, aic, *(inv_boxcox(zhat + width * sd, lam) for width in (0, -Z_90, Z_90, -Z_975, Z_975)))
-
-
-# ------------------------------------------------------------------ neural autoregression
-
-def ar_order_by_aic(y, max_p: int | None = None) -> int:
-    """Order of the best linear autoregression by AIC, searched up to floor(10 log10 n) by default.
-
-    No order over a quarter of the length is tried, so that each coefficient rests on
-    several rows; by default this shortens the search for series under 72 dates.
-    """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    if max_p is None:
-        max_p = max(1, min(n - 1, int(math.floor(10 * math.log10(max(n, 2))))))
-    max_p = min(max_p, max(1, n // 4))
-    best, best_p = np.inf, 1
-    for p in range(1, max_p + 1):
-        x = np.column_stack([np.ones(n - max_p)] + [y[max_p - i:n - i] for i in range(1, p + 1)])
-        fit = ols(x, y[max_p:])
-        if fit is None:
-            continue
-        aic = (n - max_p) * math.log(fit[2] / (n - max_p)) + 2 * (p + 1)
-        if aic < best:
-            best, best_p = aic, p
-    return best_p
-
-
-def fit_neural_ar(y, h: int = 24, seed: int = 1, networks: int = 20, iters: int = 400) -> Forecast | None:
-    """Average of ``networks`` one-hidden-layer autoregressive nets on scaled lags; point forecasts only."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    p = ar_order_by_aic(y)
-    if n <= p + 2:
-        return None
-    size = max(1, round((p + 1) / 2))
-    mu, sc = float(np.mean(y)), float(np.std(y)) or 1.0
-    z = (y - mu) / sc
-    x = np.column_stack([z[p - i:n - i] for i in range(1, p + 1)])
-    t = z[p:]
-    rng = np.random.default_rng(seed)
-    nets = []
-    for _ in range(networks):
-        w1 = rng.uniform(-0.5, 0.5, (p, size))
-        b1 = rng.uniform(-0.5, 0.5, size)
-        w2 = rng.uniform(-0.5, 0.5, size)
-        b2 = 0.0
-        params = [w1, b1, w2, np.array([b2])]
-        m = [np.zeros_like(a) for a in params]
-        v = [np.zeros_like(a) for a in params]
-        for it in range(1, iters + 1):
-            hid = np.tanh(x @ params[0] + params[1])
-            out = hid @ params[2] + params[3][0]
-            g = 2 * (out - t) / len(t)
-            gw2 = hid.T @ g
-            gb2 = np.array([g.sum()])
-            gh = np.outer(g, params[2]) * (1 - hid ** 2)
-            grads = [x.T @ gh, gh.sum(axis=0), gw2, gb2]
-            for i, gr in enumerate(grads):
-                m[i] = 0.9 * m[i] + 0.1 * gr
-                v[i] = 0.999 * v[i] + 0.001 * gr * gr
-                params[i] = params[i] - 0.02 * (m[i] / (1 - 0.9 ** it)) / (np.sqrt(v[i] / (1 - 0.999 ** it)) + 1e-8)
-        nets.append(params)
-    hist = list(z)
-    out = []
-    for _ in range(h):
-        lags = np.array(hist[-1:-p - 1:-1])
-        preds = [float(np.tanh(lags @ a[0] + a[1]) @ a[2] + a[3][0]) for a in nets]
-        val = float(np.mean(preds))
-        hist.append(val)
-        out.append(val)
-    yhat = np.array(out) * sc + mu
-    nan = np.full(h, np.nan)
-    return Forecast(f"NNAR({p},{size})", float("nan"), yhat, nan, nan, nan, nan)
-
-
-# ------------------------------------------------------------------ additive trend plus season
-
-def additive_design(days: np.ndarray, t0: float, span: float, changepoints: np.ndarray, order: int = 10):
-    t = (days - t0) / span
-    hinge = np.maximum(t[:, None] - changepoints[None, :], 0.0)
-    cols = [np.ones_like(t), t, hinge]
-    for k in range(1, order + 1):
-        ang = 2 * np.pi * k * days / 365.25
-        cols += [np.sin(ang), np.cos(ang)]
-    return np.column_stack([c if c.ndim == 2 else c[:, None] for c in cols])
-
-
-def fit_additive(days, y, future_days, n_changepoints: int = 25, prior_scale: float = 0.05,
-                 order: int = 10, interval: float = 0.8, seed: int = 0, iters: int = 3000):
-    """Piecewise-linear trend with changepoints in the first 80% of history plus yearly Fourier terms.
-
-    The changepoint slopes carry a Laplace prior (an L1 penalty of weight
-    1 / prior_scale on the scaled problem), the seasonal terms a weak Gaussian
-    prior; the fit is proximal gradient descent. Bounds at ``interval`` come
-    from simulated future slope changes plus observation noise.
-    Returns ``(yhat_history, yhat_future, lower, upper)``.
-    """
-    days = np.asarray(days, dtype=float)
-    y = np.asarray(y, dtype=float)
-    scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / scale
-    t0, span = days.min(), max(days.max() - days.min(), 1.0)
-    tn = (days - t0) / span
-    n_cp = min(n_changepoints, max(len(y) - 2, 0))
-    hist_cut = np.quantile(tn, 0.8) if len(tn) else 0.0
-    cps = np.linspace(0, hist_cut, n_cp + 2)[1:-1] if n_cp > 0 else np.zeros(0)
-    x = additive_design(days, t0, span, cps, order)
-    m = x.shape[1]
-    ncp = len(cps)
-    l1 = np.zeros(m)
-    l1[2:2 + ncp] = 1.0 / prior_scale
-    l2 = np.zeros(m)
-    l2[2 + ncp:] = 1.0 / 100.0
-    beta = np.zeros(m)
-    lipschitz = np.linalg.norm(x, 2) ** 2 / len(y) + l2.max()
-    step = 1.0 / lipschitz
-    sigma2 = max(float(np.var(ys)), 1e-6)
-    z, tk = beta.copy(), 1.0
-    for it in range(iters):
-        grad = x.T @ (x @ z - ys) / len(y) + l2 * z
-        nb = z - step * grad
-        thr = step * l1 * sigma2 / len(y)
-        nb = np.sign(nb) * np.maximum(np.abs(nb) - thr, 0.0)
-        tn1 = (1 + math.sqrt(1 + 4 * tk * tk)) / 2
-        z = nb + ((tk - 1) / tn1) * (nb - beta)
-        beta, tk = nb, tn1
-        if it % 500 == 499:
-            sigma2 = max(float(np.mean((x @ beta - ys) ** 2)), 1e-8)
-    fitted = x @ beta * scale
-    xf = additive_design(np.asarray(future_days, dtype=float), t0, span, cps, order)
-    yf = xf @ beta
-    resid_sd = math.sqrt(float(np.mean((x @ beta - ys) ** 2)))
-    rng = np.random.default_rng(seed)
-    deltas = beta[2:2 + ncp]
-    mean_abs = float(np.mean(np.abs(deltas))) if ncp else 0.0
-    rate = ncp / max(hist_cut, 1e-9)
-    tf = (np.asarray(future_days, dtype=float) - t0) / span
-    sims = np.empty((1000, len(tf)))
-    for s in range(1000):
-        extra = np.zeros(len(tf))
-        if mean_abs > 0:
-            horizon = tf.max() - 1.0 if len(tf) else 0.0
-            n_new = rng.poisson(rate * max(horizon, 0.0))
-            for cp in rng.uniform(1.0, 1.0 + max(horizon, 0.0), n_new):
-                extra += rng.laplace(0.0, mean_abs) * np.maximum(tf - cp, 0.0)
-        sims[s] = yf + extra + rng.normal(0, resid_sd, len(tf))
-    lo, hi = np.quantile(sims, [(1 - interval) / 2, 1 - (1 - interval) / 2], axis=0)
-    return fitted, yf * scale, lo * scale, hi * scale

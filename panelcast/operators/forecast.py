@@ -4,7 +4,8 @@ Each (series, candidate) pair is one group of a grouped pandas function, so
 the search over ARIMA orders and over the forms of exponential smoothing spreads
 over the cluster instead of looping inside one task; the best candidate per series and method is then chosen in
 the JVM by a window over the candidates' criteria. Groups hold one series
-(a few hundred months), bounded by the calendar.
+(a few hundred months), bounded by the calendar. Neural networks have no
+candidates to choose from; each network is a row instead.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import forecasters as fc
-from panelcast.operators.var import stable_seed
+from panelcast.operators.neural import neural_forecasts
 from panelcast.session import spread
 
 BY = ("court_id",)
-METHODS = ("arima", "ets", "tbats", "neural_ar")
+NEURAL = "neural_ar"
+METHODS = ("arima", "ets", "tbats", NEURAL)
+BOUNDS = ("yhat_lower_80", "yhat_upper_80", "yhat_lower_95", "yhat_upper_95", "criterion")
 
 
 def candidates(method: str) -> dict[str, Callable[..., fc.Forecast | None]]:
@@ -33,7 +36,7 @@ def candidates(method: str) -> dict[str, Callable[..., fc.Forecast | None]]:
         return {f"ets:{error}:{trend}": partial(fc.fit_ets, error=error, trend=trend) for error, trend in fc.ETS_FORMS}
     if method == "tbats":
         return {f"tbats:{lam:g}:{trend}": partial(fc.fit_tbats, lam=lam, trend=trend) for lam, trend in fc.TBATS_FORMS}
-    return {method: fc.fit_neural_ar}
+    raise ValueError(f"unknown method {method}")
 
 
 def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon: int | str = 24,
@@ -51,8 +54,17 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
     """
     by = list(by)
     keys = by + ["series"]
-    cands = {c: (m, fit) for m in methods for c, fit in candidates(m).items()}
     horizon_col = F.col(horizon) if isinstance(horizon, str) else F.lit(int(horizon))
+    if NEURAL in methods:
+        mine = panel.where(F.col(method_column) == NEURAL) if method_column else panel
+        forecasts = neural_forecasts(mine, horizon_col.cast("int"), by=by)
+        neural = forecasts.select(*keys, F.lit(NEURAL).alias("model"), "form", "h", F.add_months("last_ds", F.col("h")).alias("ds"),
+                                  "yhat", *[F.lit(None).cast("double").alias(c) for c in BOUNDS], "status")
+        others = [m for m in methods if m != NEURAL]
+        if not others:
+            return neural
+        return forecast_series(panel, others, horizon, method_column=method_column, by=by).unionByName(neural)
+    cands = {c: (m, fit) for m in methods for c, fit in candidates(m).items()}
     tagged = panel.select(*keys, "ds", "value", horizon_col.cast("int").alias("horizon"),
                           (F.col(method_column) if method_column else F.lit(None)).alias("only"),
                           F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("candidate"))
@@ -77,7 +89,7 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
         if len(y) < 4 or np.isnan(y).any() or h < 1:
             return none("too_short" if len(y) < 4 else "missing_values" if np.isnan(y).any() else "no_horizon")
         try:
-            res = cands[cand][1](y, h=h, **({"seed": stable_seed(1, *key)} if model == "neural_ar" else {}))
+            res = cands[cand][1](y, h=h)
         except (np.linalg.LinAlgError, ValueError, OverflowError, FloatingPointError):
             res = None
         if res is None:
@@ -97,34 +109,3 @@ def forecast_series(panel: DataFrame, methods: Sequence[str] = METHODS, horizon:
     chosen = fits.withColumn("_best", best["k"]).where(F.col("candidate") == F.col("_best"))
     return chosen.select(*keys, "model", "form", "h", F.add_months("last_ds", F.col("h")).alias("ds"), "yhat",
                          "yhat_lower_80", "yhat_upper_80", "yhat_lower_95", "yhat_upper_95", "criterion", "status")
-
-
-def additive_forecast(history: DataFrame, future: DataFrame, *, by: Sequence[str] = BY,
-                      interval: float = 0.8) -> DataFrame:
-    """Trend-plus-season fit of each series' ``history`` (ds, y), predicted on history and ``future`` dates."""
-    by = list(by)
-    keys = by + ["series"]
-    rows = (history.select(*keys, "ds", "y", F.lit(False).alias("future"))
-            .unionByName(future.select(*keys, "ds", F.lit(None).cast("double").alias("y"), F.lit(True).alias("future"))))
-    key_schema = ", ".join(f"{c} {history.schema[c].dataType.simpleString()}" for c in keys)
-    schema = f"{key_schema}, ds date, y double, yhat double, yhat_lower double, yhat_upper double, future boolean"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds").reset_index(drop=True)
-        days = pd.to_datetime(pdf["ds"]).astype("int64") // 86_400_000_000_000
-        past = ~pdf["future"].astype(bool) & pdf["y"].notna()
-        out = pdf[keys + ["ds", "y"]].copy()
-        out["yhat"] = np.nan
-        out["yhat_lower"] = np.nan
-        out["yhat_upper"] = np.nan
-        out["future"] = pdf["future"].astype(bool)
-        if past.sum() >= 3:
-            seed = stable_seed(0, *[pdf[c].iloc[0] for c in keys])
-            fitted, yf, lo, hi = fc.fit_additive(days[past].to_numpy(float), pdf.loc[past, "y"].to_numpy(float),
-                                                 days.to_numpy(float), interval=interval, seed=seed)
-            out["yhat"] = yf
-            out["yhat_lower"] = lo
-            out["yhat_upper"] = hi
-        return out
-
-    return spread(rows, *keys).groupBy(*keys).applyInPandas(run, schema)

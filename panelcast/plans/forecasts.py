@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import decompose as dc
 from panelcast.operators import forecast as fo
 from panelcast.operators import reshape as rs
+from panelcast.operators.additive import additive_forecast
 from panelcast.plans.feeds import totals_panel
 from panelcast.plans.series import combined_months, filled_months
 from panelcast.session import materialize, work_dir
@@ -53,7 +54,7 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     future = last.select("court_id", "series",
                          F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("h"), "last").select(
         "court_id", "series", F.add_months("last", F.col("h")).alias("ds"))
-    return fo.additive_forecast(history, future)
+    return additive_forecast(history, future)
 
 
 def holdout_trials(spark: SparkSession, data_dir: str, train_fraction: float = 0.9):
@@ -119,7 +120,7 @@ def additive_forecast_export(spark: SparkSession, data_dir: str, out_dir: str |
     history = totals_panel(spark, data_dir).select("court_id", "series", "ds", F.col("value").alias("y"))
     calendar = rs.future_calendar(history.withColumnRenamed("y", "value"), 3, 12)
     future = calendar.where(F.col("future")).select("court_id", F.lit("total").alias("series"), "ds")
-    fitted = fo.additive_forecast(history, future).select("court_id", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+    fitted = additive_forecast(history, future).select("court_id", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
     path = out_dir or work_dir(spark, "additive_forecast")
     text.write_table(fitted, path)
     return text.read_table(spark, path, fitted.schema)
