@@ -259,7 +259,7 @@ def test_subset_regression_matches_numpy(spark):
     # Made-up predictors; the target is an exact linear function of A and C.
     rows = [(1, float(y[i]), [float(v) for v in x[i]], names) for i in range(n)]
     wide = spark.createDataFrame(rows, "court_id long, y double, x array<double>, names array<string>")
-    fits = rg.subset_fits(rg.moments(wide, 4), 4).toPandas()
+    fits = rg.subset_fits(rg.moments(wide, 4), 4, block=5).toPandas()
     assert fits.groupby("k").size().to_dict() == {1: 4, 2: 6, 3: 4, 4: 1}
     best_pair = fits[(fits.k == 2) & (fits["rank"] == 1)].iloc[0]
     assert list(best_pair.predictors) == ["A", "C"] and best_pair.r2 == pytest.approx(1.0)
