@@ -19,9 +19,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.memo import Memo
+
 #: How texts are split before encoding; the split is part of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 1 << 20
+MAX_PAIRS = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -30,7 +32,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class Encoder(dict):
+class Encoder(Memo):
     """Maps a stretch of text that begins and ends where pieces do to the ids of its tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -67,7 +69,7 @@ class Encoder(dict):
         """Whether merging the bytes of two adjacent tokens gives back these two tokens."""
         key = (left, right)
         if key not in self._fits:
-            if len(self._fits) >= CACHE_ENTRIES:
+            if len(self._fits) >= MAX_PAIRS:
                 self._fits.clear()
             self._fits[key] = self._stay_apart(self._edge(left, True), self._edge(right, False))
         return self._fits[key]
@@ -123,9 +125,7 @@ class Encoder(dict):
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         pieces = PIECES.findall(chunk)
         ids = self.piece(chunk) if len(pieces) == 1 else tuple(i for piece in pieces for i in self[piece])
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[chunk] = ids
+        self.keep(chunk, ids)
         return ids
 
     def encode(self, text: str) -> list[int]:

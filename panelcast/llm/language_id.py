@@ -37,15 +37,18 @@ def gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         every, place = np.unique(np.concatenate([found, codes]), return_inverse=True)
         return every, np.bincount(place, np.concatenate([counts, times]), len(every)).astype(np.int64)
 
-    for text in texts:
+    for text in map(str.lower, texts):
+        before = np.array([SPACE])
         for at in range(0, len(text), BLOCK):
-            points = np.frombuffer(text[at:at + BLOCK].lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-            letters = np.concatenate([[SPACE], np.where(_letters()[points], points, SPACE), [SPACE]])
+            points = np.frombuffer(text[at:at + BLOCK].encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+            end = [SPACE] if at + BLOCK >= len(text) else []
+            letters = np.concatenate([before, np.where(_letters()[points], points, SPACE), end]).astype(np.int64)
             letters = letters[np.concatenate([[True], (letters[1:] != SPACE) | (letters[:-1] != SPACE)])]
-            if len(letters) > 2:
-                pairs = letters[:-1] << 21 | letters[1:]
-                waiting += [letters[letters != SPACE], pairs, pairs[:-1] << 21 | letters[2:]]
-                size += 3 * len(letters)
+            # Blocks share their last two letters, so that n-grams across a border count once.
+            new, pairs = letters[len(before):], letters[:-1] << 21 | letters[1:]
+            waiting += [new[new != SPACE], pairs[len(before) - 1:], pairs[:-1] << 21 | letters[2:]]
+            size += 3 * len(letters)
+            before = letters[-2:]
             if size > 4 * BLOCK:
                 found, counts = settled()
                 waiting, size = [], 0
@@ -70,7 +73,8 @@ def learn_profiles(labelled: DataFrame, text_column: str = "text", lang_column:
     rows = labelled.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text")).dropna()
     totals = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    return totals.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size).select("lang", "gram", "rank")
+    first = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
+    return first.select("lang", "gram", (F.col("place") - 1).alias("rank"))
 
 
 class Profiles:

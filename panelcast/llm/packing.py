@@ -130,7 +130,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, size: int = 4096, end_id:
     narrow = df.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     placed = materialize(narrow.mapInArrow(first, PLACED_DDL))
     groups = placed.rdd.getNumPartitions() // MERGE_FACTOR + 1
-    loose = placed.where("open").repartition(groups, F.floor(F.col("part") / MERGE_FACTOR)).select(PIECE.names)
+    loose = placed.where("open").repartitionById(groups, F.floor(F.col("part") / MERGE_FACTOR).cast("int")).select(PIECE.names)
     packed = (placed.where("not open").withColumn("packing", F.lit(0))
               .union(materialize(loose.mapInArrow(again, PLACED_DDL)).withColumn("packing", F.lit(1))))
     counts = packed.groupBy("packing", "part").agg((F.max("window") + 1).alias("windows"))

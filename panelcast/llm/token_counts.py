@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections import deque
+from itertools import chain
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.memo import Memo
+
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHE_ENTRIES = 1 << 20
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -22,7 +25,7 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
             if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
 
 
-class PieceCounter(dict):
+class PieceCounter(Memo):
     """Maps a word to the number of pieces in its best segmentation.
 
     A segmentation is scored by the sum of its pieces' scores. A character
@@ -37,25 +40,29 @@ class PieceCounter(dict):
         for piece, score in vocabulary:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
+        self.longest = max((len(piece) for piece, _ in vocabulary), default=1)
         self.unknown = min((score for _, score in vocabulary), default=0.0) - UNKNOWN_PENALTY
         self.breaks_lines = any("\n" in piece for piece, _ in vocabulary)
 
     def count(self, word: str) -> int:
-        best, pieces = [0.0], [0]
-        found: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self.matches.iter(word):
-            found[end].append(match)
-        for end, char in enumerate(word, 1):
-            top, number = -math.inf, 0
-            ending = sorted(found[end - 1], reverse=True)
+        """Pieces of a word, holding only as many positions as the longest piece spans."""
+        best, pieces = deque([0.0], self.longest), deque([0], self.longest)
+        matches = chain(self.matches.iter(word), [(len(word), None)])
+        at, match = next(matches)
+        for end, char in enumerate(word):
+            top, number, ending = -math.inf, 0, []
+            while at == end:
+                ending.append(match)
+                at, match = next(matches)
+            ending.sort(reverse=True)
             for length, score in ending:
-                total = best[end - length] + score
+                total = best[-length] + score
                 if total > top:
-                    top, number = total, pieces[end - length] + 1
+                    top, number = total, pieces[-length] + 1
             if not ending or ending[-1][0] > 1:
-                total = best[end - 1] + self.unknown
+                total = best[-1] + self.unknown
                 if total > top:
-                    top, number = total, pieces[end - 1] + len(char.encode("utf-8", "replace"))
+                    top, number = total, pieces[-1] + len(char.encode("utf-8", "replace"))
             best.append(top)
             pieces.append(number)
         return pieces[-1]
@@ -67,9 +74,7 @@ class PieceCounter(dict):
             number = len(lines) - 1 + sum(self[line] for line in lines if line)
         else:
             number = self.count(word)
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[word] = number
+        self.keep(word, number)
         return number
 
     def count_text(self, text: str) -> int:

@@ -95,6 +95,8 @@ def read_token_files(parts: DataFrame, with_ids: bool = False) -> DataFrame:
                                       data if with_ids else None))
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), READ)], schema=READ)
 
-    spread = parts.repartition(F.col("part"))
+    # Each part is a task of its own, however little the table of parts holds.
+    last = parts.agg(F.max("part")).first()[0] or 0
+    spread = parts.repartitionById(last + 1, F.col("part").cast("int"))
     read_back = spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
     return read_back if with_ids else read_back.drop("ids")

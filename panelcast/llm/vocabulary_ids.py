@@ -12,7 +12,8 @@ import os
 import unicodedata
 from struct import pack
 
-CACHE_ENTRIES = 1 << 20
+from panelcast.llm.memo import Memo
+
 TRAILING = frozenset(b".,;:!?|)")
 LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
 LATIN_END = "\u0250"
@@ -32,7 +33,7 @@ def byte_symbols() -> list[str]:
 SYMBOLS = dict(enumerate(byte_symbols()))
 
 
-class ChunkIds(dict):
+class ChunkIds(Memo):
     """Maps an ASCII-lower-cased chunk of UTF-8 text to its ids as little-endian unsigned 32-bit bytes.
 
     Needs a tokenizer that lower-cases, splits at white space, parts letters
@@ -62,9 +63,7 @@ class ChunkIds(dict):
         else:
             found = self._ids(chunk.decode("utf-8", "replace"))
             ids = pack(f"<{len(found)}I", *found)
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[chunk] = ids
+        self.keep(chunk, ids)
         return ids
 
     def encode(self, text: bytes) -> bytes:

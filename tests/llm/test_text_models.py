@@ -72,6 +72,36 @@ def test_language_on_held_out_documents(spark, data_root):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def ranked(texts, size):
+    """The most frequent runs of one to three letters, spaces at word edges included."""
+    found = Counter()
+    for text in texts:
+        line = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        found.update(line[i:i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1) if line[i:i + n] != " ")
+    code = lambda gram: sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram)))
+    return sorted(found, key=lambda gram: (-found[gram], code(gram)))[:size]
+
+
+@pytest.mark.parametrize("block", [3, 1 << 20])
+def test_out_of_place_distance_equals_brute_force(monkeypatch, block):
+    monkeypatch.setattr(language_id, "BLOCK", block)
+    known = {"de": ["der Hund, die Katze und das Haus", "und nun?"], "en": ["the cat and the dog -- in the house"]}
+    rows = []
+    for lang, texts in known.items():
+        codes, n = language_id.gram_counts(texts)
+        assert len(codes) == len(ranked(texts, 10 ** 6))
+        rows += [(lang, int(codes[i]), rank) for rank, i in enumerate(np.argsort(-n, kind="stable")[:40])]
+    profiles = language_id.Profiles(rows, 40)
+    for text in ("the 3 dogs and   cats", "Haus  und\nHof", "x", "a1b"):
+        own = ranked([text], 40)
+        far = {}
+        for lang, texts in known.items():
+            place = {gram: i for i, gram in enumerate(ranked(texts, 40))}
+            far[lang] = sum(abs(place.get(gram, 40) - i) for i, gram in enumerate(own))
+        best = min(far, key=lambda lang: (far[lang], lang))
+        assert profiles.predict(text) == (best, pytest.approx(1 - far[best] / (40 * len(own))))
+
+
 def test_language_of_odd_texts(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "text", None)]
     profiles = language_id.learn_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))

@@ -1,5 +1,6 @@
 """Tokenization, packing, token files and token counts against the tokenizer libraries."""
 
+import hashlib
 import os
 import random
 import tempfile
@@ -10,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from panelcast.llm import byte_bpe, packing, token_counts, token_files
+from panelcast.llm import byte_bpe, memo, packing, token_counts, token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS, RANKS, PIECES = (f"{FOLDER}/{name}" for name in (
@@ -103,6 +104,28 @@ def test_byte_bpe_equals_the_library(docs):
     assert all(bytes(r.decoded).decode() == (r.text or "") for r in rows)
 
 
+def test_round_trip_digests_equal_the_library(docs):
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.encoder(RANKS).ranks,
+                                special_tokens={})
+    for r in byte_bpe.round_trip_digests(docs, RANKS).collect():
+        ids = library.encode_ordinary(r.text or "")
+        assert tuple(r.tokens) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                                   hashlib.sha256((r.text or "").encode()).hexdigest())
+
+
+def test_long_texts_without_spaces_leave_little_in_memory():
+    # Made-up text: letters in random order, so that no stretch comes again.
+    text = "".join(random.Random(6).choices("漢字かなabcé", k=300_000))
+    counter = token_counts.PieceCounter(token_counts.read_vocabulary(PIECES))
+    assert counter.count_text(text) > 100_000 and not counter
+    encoder = byte_bpe.Encoder(byte_bpe.encoder(RANKS).ranks)
+    assert encoder.decode(encoder.encode(text[:3000])).decode() == text[:3000] and encoder.chars <= memo.LONGEST
+    kept = memo.Memo()
+    for i in range(memo.MAX_CHARS // 8 + 2):
+        kept.keep(f"{i:08d}", i)
+    assert len(kept) == 2
+
+
 def test_prefix_table_extends_and_survives_edits():
     encoder = byte_bpe.encoder(RANKS)
     data = "unbelievable stories".encode()
