@@ -17,9 +17,10 @@ the feed does not end up in a single task:
   spreads the versions of a hot key over many partitions, and adaptive
   execution splits whatever skew remains.
 
-In the full-row ingest, the long text columns are shuffled once: the rows are
-de-duplicated on ``(key, fingerprint)`` and every later join is on those same
-columns, so only narrow flag tables move to meet them.
+The full-row ingest decides on narrow columns, too. Nearly every decision has one
+record, so only the places of rows whose decision has several are written down.
+The long text columns are then read once and filtered by that short list, which
+Spark broadcasts if it is small enough and otherwise joins by shuffling.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.labels import repair_label
+from panelcast.session import materialize, work_dir
+
+#: A row's file and its number there, which don't change from one read to the next.
+FILE_PLACE = ("_metadata.file_path", "_metadata.row_index")
 
 REASONS = ("null_judged_at", "judged_after_recorded", "null_type", "conflict")
 
@@ -70,26 +75,47 @@ def split_versions(rows: DataFrame, key: str = "judgment_id",
     return current, conflicted
 
 
-def current_judgments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repeated_decisions(valid: DataFrame) -> DataFrame:
+    """What becomes of the valid rows whose decision has more than one row.
+
+    Columns: _place, n_versions (0 for rows that are left out: copies, older versions
+    and conflicts) and conflict, true for one row of each distinct record in conflict.
+    """
+    rows = valid.select("judgment_id", "recorded_at", "_place", row_fingerprint(valid.drop("_place")).alias("_fp"))
+    several = rows.groupBy("judgment_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("judgment_id")
+    rows = materialize(rows.join(several, "judgment_id", "left_semi"))
+    # Rows with one fingerprint are identical, so the first of them stands for the group.
+    distinct_rows = rows.groupBy("judgment_id", "recorded_at", "_fp").agg(F.min("_place").alias("_place"))
+    current, conflicted = split_versions(distinct_rows)
+    chosen = current.select("_place", "n_versions", F.lit(False).alias("conflict")).unionByName(
+        conflicted.select("_place", F.lit(0).alias("n_versions"), F.lit(True).alias("conflict")))
+    return rows.select("_place").join(chosen, "_place", "left").select(
+        "_place", F.coalesce("n_versions", F.lit(0)).alias("n_versions"), F.coalesce("conflict", F.lit(False)).alias("conflict"))
+
+
+def current_judgments(raw: DataFrame, place: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw judgments into the clean current versions and the quarantined rows.
 
     Returns ``(clean, quarantine)``. ``quarantine`` holds the raw columns plus
     ``reason``: invalid rows with the first failing rule, and every distinct
     valid row of a key in conflict with reason ``conflict``.
+
+    ``place`` names each row in the same way whenever the table is read, such as
+    ``FILE_PLACE`` for Parquet files. Without it the table is numbered and written once.
     """
-    raw_cols = raw.columns
-    tagged = raw.withColumn("reason", rejection_reason())
-    invalid = tagged.where(F.col("reason").isNotNull())
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    ids = ["judgment_id", "_fp"]
-    fingerprinted = valid.withColumn("_fp", row_fingerprint(valid))
-    # Rows with one fingerprint are identical, so any of them stands for the group.
-    distinct_rows = (fingerprinted.groupBy(*ids)
-                     .agg(*[F.any_value(c).alias(c) for c in raw_cols if c != "judgment_id"]))
-    current_ids, conflicted_ids = split_versions(fingerprinted.select(*ids, "recorded_at").dropDuplicates())
-    current = distinct_rows.join(current_ids.select(*ids, "n_versions"), ids)
-    conflicts = (distinct_rows.join(conflicted_ids.select(*ids), ids, "left_semi")
+    spark, raw_cols = raw.sparkSession, raw.columns
+    placed = (materialize(raw.withColumn("_place", F.monotonically_increasing_id())) if place is None
+              else raw.withColumn("_place", place))
+    invalid = placed.drop("_place").withColumn("reason", rejection_reason()).where("reason is not null")
+    valid = placed.where(rejection_reason().isNull() & F.col("judgment_id").isNotNull())
+    repeated, path = repeated_decisions(valid), work_dir(spark, "repeated_decisions")
+    # Written as files, whose sizes tell Spark whether to broadcast; the few conflicts have files of their own.
+    repeated.write.partitionBy("conflict").parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
+    conflicts = (valid.join(repeated.where("conflict"), "_place", "left_semi")
                  .select(*raw_cols).withColumn("reason", F.lit("conflict")))
+    current = valid.join(repeated.drop("conflict"), "_place", "left").withColumn(
+        "n_versions", F.coalesce("n_versions", F.lit(1))).where("n_versions > 0")
     clean = current.select(
         "judgment_id", "court_id", repair_label("case_type").alias("type"), "judged_at",
         F.to_date("judged_at").alias("judgment_date"), "recorded_at", "chamber", "rapporteur_code",

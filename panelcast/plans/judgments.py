@@ -12,7 +12,7 @@ from panelcast.sources import read_table
 
 
 def current_judgments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return vs.current_judgments(read_table(spark, data_dir, "judgments"))
+    return vs.current_judgments(read_table(spark, data_dir, "judgments"), F.struct(*vs.FILE_PLACE))
 
 
 def write_ingest(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> tuple[str, str]:

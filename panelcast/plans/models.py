@@ -159,7 +159,7 @@ def residual_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def var_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood, AIC and BIC of every fitted system, restricted ones included."""
-    return vr.model_criteria(all_models(spark, data_dir))
+    return vr.model_criteria(all_models(spark, data_dir).where("status = 'ok'"))
 
 
 def var_restrict_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,18 @@ def test_ingest_does_not_depend_on_row_order_or_partitions(spark, sf_dir):
     assert a_clean.count() == a_clean.select("judgment_id").distinct().count()
 
 
+def test_texts_of_a_stored_table_are_neither_sorted_nor_shuffled(spark, sf_dir):
+    from panelcast.plans import judgments
+    from panelcast.sources import read_table
+    clean, quarantine = judgments.current_judgments(spark, sf_dir)
+    numbered, others = current_judgments(read_table(spark, sf_dir, "judgments"))
+    assert clean.exceptAll(numbered).isEmpty() and numbered.exceptAll(clean).isEmpty()
+    assert quarantine.exceptAll(others).isEmpty() and others.exceptAll(quarantine).isEmpty()
+    for table in (clean, quarantine):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Sort" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_conflicts_that_come_and_go_leave_no_stale_rows(spark):
     d = dt.datetime
     alone = row(1, 1, "Agravo", d(2010, 1, 4), d(2010, 1, 5), "provido")
