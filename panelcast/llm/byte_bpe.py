@@ -154,7 +154,10 @@ def encoder(path: str) -> Encoder:
 
 
 def encode_texts(df: DataFrame, ranks_path: str, text_column: str = "text", output: str = "token_ids") -> DataFrame:
-    """Add the token ids of each whole text; a null text has the ids of an empty one, none."""
+    """Add the token ids of each whole text; a null text has the ids of an empty one, none.
+
+    Every row stays, repeated ones too; an empty table gives no rows.
+    """
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
@@ -180,7 +183,8 @@ def round_trip_digests(df: DataFrame, ranks_path: str, text_column: str = "text"
 
     ``output`` is a struct of n_tokens, ids_sha256 (of the decimal ids joined by
     commas) and decoded_sha256. Encoding and decoding share one pass, so ids don't
-    travel between Python and the JVM. Null texts count as empty.
+    travel between Python and the JVM. Null texts count as empty; every row stays,
+    repeated ones too, and an empty table gives no rows.
     """
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")

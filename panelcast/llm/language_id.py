@@ -108,7 +108,8 @@ def predict_language(df: DataFrame, profiles: DataFrame, text_column: str = "tex
     rank in the language's profile, or to ``size`` if it isn't there. ``output`` is a struct
     of lang and score, 1 at distance zero and 0 at the largest distance. A text that is null or
     has no letter gets 'und' and 0, as do all texts if no language was learned. Equally
-    close languages resolve to the first by name. A profile has ``size`` rows a language,
+    close languages resolve to the first by name. Every row stays, repeated ones too; an
+    empty table gives no rows. A profile has ``size`` rows a language,
     which bounds what is sent to the executors.
     """
     learned = Profiles([tuple(row) for row in profiles.select("lang", "gram", "rank").collect()], size)

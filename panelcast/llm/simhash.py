@@ -135,7 +135,7 @@ def near_duplicates(df: DataFrame, shingle: int = 4, distance: int = 4, id_colum
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     component_id is the smallest id reachable by links. Returns doc_id,
     fingerprint (16 hex digits), component_id. Null, empty and wordless texts share
-    fingerprint zero; repeated rows are returned each. A row without an id goes by a
+    fingerprint zero; repeated rows are returned each; an empty table gives no rows. A row without an id goes by a
     large number made from its text in component_id, which any real id precedes.
     """
     docs = df.select(F.col(id_column).cast("long").alias("doc_id"), row_key(id_column, text_column).alias("key"),

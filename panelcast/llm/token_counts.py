@@ -103,8 +103,8 @@ def count_tokens(df: DataFrame, model_path: str, text_column: str = "text", outp
     The vocabulary is matched with an Aho-Corasick automaton; dynamic programming
     carries the best score and its piece count from one character to the next.
     White space separates words, so each distinct word is worked out once per
-    Python worker. Null and empty texts have no tokens; all rows and columns stay,
-    and a column already named ``output`` is replaced.
+    Python worker. Null and empty texts have no tokens; all rows, repeated ones
+    too, and columns stay; an empty table gives no rows; and a column already named ``output`` is replaced.
     """
 
     @F.pandas_udf("long")

@@ -41,7 +41,8 @@ def write_token_files(df: DataFrame, folder: str, tokenizer_path: str, end_id: i
     Returns the parts table: part, path (without ending), width (bytes an id),
     docs, tokens and base (tokens in all parts before it). A task that runs again
     writes new files, and the table names only those of the run that counted.
-    Rows without an id come first; repeated rows are written each time.
+    Rows without an id come first; repeated rows are written each time; an empty
+    table gives no files and no parts.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,6 +108,8 @@ def test_language_of_odd_texts(spark):
     texts = spark.createDataFrame([(None,), ("",), ("12 !?",), ("THE DOG",), ("und der",)], "text string")
     got = [r.language.lang for r in language_id.predict_language(texts.coalesce(1), profiles).collect()]
     assert got == ["und", "und", "und", "en", "de"]
+    assert language_id.predict_language(texts.limit(0), profiles).collect() == []
+    assert len(language_id.predict_language(texts.union(texts), profiles).collect()) == 2 * len(got)
     assert language_id.predict_language(texts, profiles.limit(0)).where("language.lang != 'und'").count() == 0
 
 

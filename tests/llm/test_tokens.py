@@ -113,6 +113,13 @@ def test_round_trip_digests_equal_the_library(docs):
                                    hashlib.sha256((r.text or "").encode()).hexdigest())
 
 
+def test_empty_tables_and_repeated_rows_keep_their_number(docs):
+    twice = docs.union(docs)
+    for add in (lambda df: byte_bpe.encode_texts(df, RANKS), lambda df: byte_bpe.round_trip_digests(df, RANKS, output="digests"),
+                lambda df: token_counts.count_tokens(df, PIECES)):
+        assert add(docs.limit(0)).count() == 0 and len(add(twice).collect()) == 2 * len(TEXTS)
+
+
 def test_long_texts_without_spaces_leave_little_in_memory():
     # Made-up text: letters in random order, so that no stretch comes again.
     text = "".join(random.Random(6).choices("漢字かなabcé", k=300_000))
