@@ -49,3 +49,14 @@ def test_stationary_means_all_roots_outside_the_circle():
     for ar in rng.uniform(-1.2, 1.2, (300, 3)):
         assert fc._stationary(ar) == bool((np.abs(np.roots([*-ar[::-1], 1.0])) > 1 + 1e-6).all())
     assert fc._stationary([]) and not fc._stationary([1.0]) and not fc._stationary([np.nan])
+
+
+def test_smoothing_forms_share_their_loops(monkeypatch):
+    forms = [partial(fc.fit_tbats, lam=lam, trend=trend) for lam, trend in ((0.0, "N"), (1.0, "A"), (0.5, "Ad"))]
+    check(monkeypatch, "_ets_errors", forms + [partial(fc.fit_ets, error="M", trend="Ad"), partial(fc.fit_ets, error="A", trend="A")])
+    many = [(_, "M" if i % 2 else "A", trend, 0.4, 0.1, 0.9, 250.0, -8.0 * i) for i, (_, trend) in
+            enumerate((wandering(i, 30), trend) for i in range(3) for trend in ("N", "A", "Ad"))]
+    for question, (fitted, err) in zip(many, fc._ets_errors(many)):
+        want = fc._ets_filter(*question)
+        assert (err is None) == (want[1] is None)
+        assert err is None or (np.array_equal(fitted, want[0]) and np.array_equal(err, want[1]))
