@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from panelcast.functions import var_math as vm
 from panelcast.operators import forecast as fo
 from panelcast.operators import var
 from panelcast.session import materialize
@@ -108,3 +109,27 @@ def test_a_series_is_forecast_by_its_own_method_and_best_form(panel, values):
     best = min(forms, key=lambda form: form.criterion)
     assert {r.form for r in rows if r.series == "a"} == {best.label}
     assert [r.yhat for r in sorted(rows, key=lambda r: r.h) if r.series == "a"] == pytest.approx(best.yhat)
+
+
+def test_bands_from_arrays_equal_those_from_rows(panel):
+    options = dict(runs=9, blocks=2, by=["region"], irf_steps=3)
+    specs = [var.fixed(2), var.threshold(2), var.mask((1, 3), p=3)]
+    cells = materialize(var.bootstrap_responses(panel, specs, by_cell=True, **options))
+    assert cells.count() == cells.select("region", "model", "impulse", "response", "h").distinct().count()
+    rows = {tuple(r[:5]): r for r in var.response_bands(var.bootstrap_responses(panel, specs, **options), by=["region"]).collect()}
+    bands = var.response_bands(cells, by=["region"]).collect()
+    assert len(bands) == len(rows) == cells.count()
+    for band in bands:
+        want = rows[tuple(band[:5])]
+        assert band.runs == want.runs == 9
+        assert tuple(band[6:]) == pytest.approx(tuple(want[6:]), abs=1e-12)
+
+
+def test_refits_of_many_problems_equal_single_fits():
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(4, 30, 5)), rng.normal(size=(4, 30, 3))
+    x[2, :, 1] = x[2, :, 0]
+    mask = np.array([[1, 1, 0, 1, 0], [1, 1, 0, 1, 0], [0, 0, 1, 1, 0]], dtype=bool)
+    coef, ok = vm.refit(x, y, mask)
+    assert ok.tolist() == [True, True, False, True] == [vm.Fit(a, b, mask).ok for a, b in zip(x, y)]
+    assert coef == pytest.approx(np.stack([vm.Fit(a, b, mask).coef for a, b in zip(x[ok], y[ok])]))
